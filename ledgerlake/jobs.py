@@ -12,12 +12,15 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import session
-from ledgerlake.operators import cleaning, fact as fact_ops, rollups
-from ledgerlake.plans import metrics
+from ledgerlake.operators import cleaning, rollups
+from ledgerlake.operators import fact as fact_ops
+from ledgerlake.plans import metrics, reports, store
 from ledgerlake.schemas import RAW_TABLES
-from ledgerlake.sources import fact_store, raw as raw_io
+from ledgerlake.sources import fact_store, lake
+from ledgerlake.sources import raw as raw_io
 
 # The refresh time stamped on stored metric items by the jobs below, fixed so
 # that reruns over the same input give the same store.
@@ -178,3 +181,142 @@ def highest_refund_category(spark: SparkSession, source: str) -> DataFrame:
     return metrics.highest_refund_category(
         metrics.refund_rate_by_category(curated_fact(spark, source))
     )
+
+
+# ---------------------------------------------------------------------------
+# Lake catalog and CSV landing
+# ---------------------------------------------------------------------------
+
+
+def raw_schema_catalog(spark: SparkSession, source: str) -> DataFrame:
+    return lake.raw_schema_catalog(spark, source)
+
+
+def land_raw_csv(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    root = root or session.new_run_dir(spark, "raw_zone")
+    return lake.land_raw_csv(raw_tables(spark, source).by_name(), root)
+
+
+def register_lake_tables(spark: SparkSession, source: str) -> DataFrame:
+    warehouse = f"{session.work_root(spark)}/warehouse"
+    return lake.register_lake_tables(spark, source, written_fact_path(spark, source), warehouse)
+
+
+def rebuild_fact_month(
+    spark: SparkSession, source: str, year: int = 2026, month: int = 3, target: str | None = None
+) -> DataFrame:
+    """Rebuild one year-month partition of a written fact from all raw rows.
+
+    Without ``target`` a fresh copy of the fact is written first, so the
+    shared curated fact is never modified by this job.
+    """
+    if target is None:
+        target = session.new_run_dir(spark, "fact_sales")
+        fact_store.write_fact_partitioned(fact_ops.build_fact(raw_tables(spark, source)), target)
+    month_rows = fact_ops.build_fact(raw_tables(spark, source)).where(
+        (F.col("order_year") == year) & (F.col("order_month") == month)
+    )
+    fact_store.overwrite_fact_month(month_rows, target, year, month)
+    return (
+        fact_store.read_fact_partitioned(spark, target)
+        .where((F.col("order_year") == year) & (F.col("order_month") == month))
+        .select(
+            "order_id", "order_item_id", "customer_id", "region", "order_date", "order_status",
+            "product_id", "category", "quantity", "line_item_revenue", "recognized_revenue",
+            "is_refunded",
+        )
+    )
+
+
+# ---------------------------------------------------------------------------
+# Metric store
+# ---------------------------------------------------------------------------
+
+SECOND_REFRESH_TIME = _dt.datetime(2027, 1, 2, 0, 0, 0, tzinfo=_dt.timezone.utc)
+
+
+def _store_location(spark: SparkSession, source: str) -> str:
+    return _fact_location(spark, source).replace("fact_sales-", "metric_store-")
+
+
+def written_store_path(spark: SparkSession, source: str) -> str:
+    """The metric store refreshed at the default time from ``source``'s fact."""
+    target = _store_location(spark, source)
+    marker = f"{target}/_REFRESHED"
+    if session.read_marker(spark, marker) is None:
+        store.refresh_metric_store(curated_fact(spark, source), target, DEFAULT_REFRESH_TIME)
+        session.write_marker(spark, marker, DEFAULT_REFRESH_TIME.isoformat())
+    return target
+
+
+def metric_store(spark: SparkSession, source: str) -> DataFrame:
+    return store.read_metric_store(spark, written_store_path(spark, source))
+
+
+def refresh_metric_store(spark: SparkSession, source: str) -> DataFrame:
+    """Refresh all seven metric groups from the fact into a store; return the store."""
+    target = session.new_run_dir(spark, "metric_store")
+    store.refresh_metric_store(curated_fact(spark, source), target, DEFAULT_REFRESH_TIME)
+    return store.read_metric_store(spark, target)
+
+
+def replace_metric_group(spark: SparkSession, source: str) -> DataFrame:
+    """Refresh a store, then replace its top_products group with the top 3 at a later time."""
+    target = session.new_run_dir(spark, "metric_store")
+    fact = curated_fact(spark, source)
+    store.refresh_metric_store(fact, target, DEFAULT_REFRESH_TIME)
+    items = store.metric_items(metrics.top_products(fact, 3), "top_products", SECOND_REFRESH_TIME)
+    store.replace_metric_group(items, target, "top_products")
+    return store.read_metric_store(spark, target)
+
+
+def get_metric_item(spark: SparkSession, source: str) -> DataFrame:
+    return store.get_metric_item(metric_store(spark, source), "summary", "latest")
+
+
+def get_metric_group(spark: SparkSession, source: str) -> DataFrame:
+    return store.get_metric_group(metric_store(spark, source), "monthly_revenue")
+
+
+def export_metrics_json(spark: SparkSession, source: str) -> DataFrame:
+    return store.export_metrics_json(metric_store(spark, source))
+
+
+def metric_store_consistency_check(spark: SparkSession, source: str) -> DataFrame:
+    return store.consistency_checks(metric_store(spark, source))
+
+
+def nightly_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Rebuild the fact from the raw tables, then refresh the store from the written fact.
+
+    The store is refreshed only after the fact write has completed; a stop
+    before that leaves the store as it was, and a rerun rewrites both.
+    """
+    run = session.new_run_dir(spark, "nightly")
+    fact_path = f"{run}/fact_sales"
+    fact_store.write_fact_partitioned(fact_ops.build_fact(raw_tables(spark, source)), fact_path)
+    store_path = f"{run}/metric_store"
+    store.refresh_metric_store(
+        fact_store.read_fact_partitioned(spark, fact_path), store_path, DEFAULT_REFRESH_TIME
+    )
+    return store.read_metric_store(spark, store_path)
+
+
+# ---------------------------------------------------------------------------
+# Reports
+# ---------------------------------------------------------------------------
+
+
+def dashboard_series(spark: SparkSession, source: str) -> DataFrame:
+    fact = curated_fact(spark, source)
+    return reports.dashboard_series(
+        metrics.monthly_revenue(fact),
+        metrics.revenue_by_category(fact),
+        metrics.orders_by_region(fact),
+        metrics.top_products(fact, 10),
+        metrics.refund_rate_by_category(fact),
+    )
+
+
+def format_report(spark: SparkSession, source: str) -> DataFrame:
+    return reports.format_report(metrics.top_products(curated_fact(spark, source), 10))

@@ -63,16 +63,16 @@ def read_raw_tables(spark: SparkSession, source: str) -> RawTables:
 def write_raw_csv(df: DataFrame, root: str, table: str) -> str:
     """Land a table as header-first CSV in ``root/table``, replacing earlier content.
 
-    NULL is written as an empty unquoted field and an empty string as ``""``,
-    so a reader can tell them apart; text with commas, quotes or line breaks
-    is quoted. Timestamps keep microseconds and an explicit UTC offset.
+    NULL and empty text are both written as an empty field (and so read back
+    as NULL); text with commas, quotes or line breaks is quoted. Timestamps
+    keep microseconds and an explicit UTC offset.
     """
     path = f"{root.rstrip('/')}/{table}"
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("emptyValue", "")
         .option("quoteAll", False)
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
