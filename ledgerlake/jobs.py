@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake import session
 from ledgerlake.operators import cleaning, rollups
 from ledgerlake.operators import fact as fact_ops
-from ledgerlake.plans import metrics, reports, store
+from ledgerlake.plans import customers, metrics, payments, reports, sales, store
 from ledgerlake.schemas import RAW_TABLES
 from ledgerlake.sources import fact_store, lake
 from ledgerlake.sources import raw as raw_io
@@ -320,3 +320,98 @@ def dashboard_series(spark: SparkSession, source: str) -> DataFrame:
 
 def format_report(spark: SparkSession, source: str) -> DataFrame:
     return reports.format_report(metrics.top_products(curated_fact(spark, source), 10))
+
+
+# ---------------------------------------------------------------------------
+# Customer, sales and payment analytics
+# ---------------------------------------------------------------------------
+
+
+def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_rfm(curated_fact(spark, source))
+
+
+def top_customers(spark: SparkSession, source: str) -> DataFrame:
+    return customers.top_customers(curated_fact(spark, source), 100)
+
+
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    return customers.cohort_retention(curated_fact(spark, source))
+
+
+def new_vs_returning_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return customers.new_vs_returning_revenue(curated_fact(spark, source))
+
+
+def signup_to_first_order(spark: SparkSession, source: str) -> DataFrame:
+    return customers.signup_to_first_order(curated_fact(spark, source), clean_customers(spark, source))
+
+
+def average_order_value_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return sales.average_order_value_by_month(curated_fact(spark, source))
+
+
+def month_over_month_growth(spark: SparkSession, source: str) -> DataFrame:
+    return sales.month_over_month_growth(metrics.monthly_revenue(curated_fact(spark, source)))
+
+
+def revenue_running_total(spark: SparkSession, source: str) -> DataFrame:
+    return sales.revenue_running_total(metrics.daily_revenue(curated_fact(spark, source)))
+
+
+def category_share_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return sales.category_share_by_month(curated_fact(spark, source))
+
+
+def top_products_per_category(spark: SparkSession, source: str) -> DataFrame:
+    return sales.top_products_per_category(curated_fact(spark, source), 3)
+
+
+def basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
+    return sales.basket_size_distribution(curated_fact(spark, source))
+
+
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    return sales.sales_cube(curated_fact(spark, source))
+
+
+def product_sales_velocity(spark: SparkSession, source: str) -> DataFrame:
+    return sales.product_sales_velocity(curated_fact(spark, source))
+
+
+def daily_revenue_anomalies(spark: SparkSession, source: str) -> DataFrame:
+    return sales.daily_revenue_anomalies(metrics.daily_revenue(curated_fact(spark, source)))
+
+
+def median_order_value_by_region(spark: SparkSession, source: str) -> DataFrame:
+    return sales.median_order_value_by_region(curated_fact(spark, source))
+
+
+def orders_missing_payment(spark: SparkSession, source: str) -> DataFrame:
+    return sales.orders_missing_payment(curated_fact(spark, source))
+
+
+def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
+    return payments.payment_method_mix(clean_payments(spark, source))
+
+
+def refund_reason_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    return payments.refund_reason_breakdown(clean_refunds(spark, source))
+
+
+def refund_lag_distribution(spark: SparkSession, source: str) -> DataFrame:
+    return payments.refund_lag_distribution(clean_refunds(spark, source), clean_orders(spark, source))
+
+
+def order_status_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return payments.order_status_by_month(clean_orders(spark, source))
+
+
+def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return payments.payment_reconciliation(
+        clean_orders(spark, source), order_totals(spark, source), clean_payments(spark, source)
+    )
+
+
+def price_deviation_report(spark: SparkSession, source: str) -> DataFrame:
+    return payments.price_deviation_report(clean_order_items(spark, source), clean_products(spark, source))
