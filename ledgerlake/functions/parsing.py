@@ -41,3 +41,8 @@ def is_numeric_text(text: Column) -> Column:
     """True when trimmed text is a plain decimal number."""
     trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
     return trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), ts))

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import session
-from ledgerlake.operators import cleaning, rollups
+from ledgerlake.operators import cleaning, history, rollups
 from ledgerlake.operators import fact as fact_ops
-from ledgerlake.plans import customers, metrics, payments, reports, sales, store
+from ledgerlake.plans import customers, metrics, payments, quality, reports, sales, store
 from ledgerlake.schemas import RAW_TABLES
 from ledgerlake.sources import fact_store, lake
 from ledgerlake.sources import raw as raw_io
@@ -415,3 +415,53 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 def price_deviation_report(spark: SparkSession, source: str) -> DataFrame:
     return payments.price_deviation_report(clean_order_items(spark, source), clean_products(spark, source))
+
+
+# ---------------------------------------------------------------------------
+# Load validation and histories
+# ---------------------------------------------------------------------------
+
+
+def data_quality_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.data_quality_report(raw_tables(spark, source).by_name())
+
+
+def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.duplicate_key_report(raw_tables(spark, source).by_name())
+
+
+def quarantine_bad_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the quarantine table (and the passing rows) and return the quarantine read back."""
+    raw = raw_tables(spark, source)
+    target = target or session.new_run_dir(spark, "quarantine")
+    quality.quarantine_rules(raw.orders, raw.order_items).write.mode("overwrite").parquet(
+        f"{target}/quarantine"
+    )
+    good_orders, good_items = quality.passing_rows(raw.orders, raw.order_items)
+    good_orders.write.mode("overwrite").parquet(f"{target}/raw_orders")
+    good_items.write.mode("overwrite").parquet(f"{target}/raw_order_items")
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def referential_integrity_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.referential_integrity_report(
+        clean_orders(spark, source),
+        clean_order_items(spark, source),
+        clean_products(spark, source),
+        clean_customers(spark, source),
+        clean_payments(spark, source),
+        clean_refunds(spark, source),
+    )
+
+
+def late_arrival_report(spark: SparkSession, source: str) -> DataFrame:
+    raw = raw_tables(spark, source)
+    return quality.late_arrival_report(raw.orders, raw.order_items, clean_orders(spark, source))
+
+
+def customer_profile_history(spark: SparkSession, source: str) -> DataFrame:
+    return history.customer_profile_history(raw_io.read_raw_table(spark, source, "raw_customers"))
+
+
+def product_price_history(spark: SparkSession, source: str) -> DataFrame:
+    return history.product_price_history(raw_io.read_raw_table(spark, source, "raw_products"))
