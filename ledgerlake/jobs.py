@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake import session
 from ledgerlake.operators import cleaning, history, rollups
 from ledgerlake.operators import fact as fact_ops
-from ledgerlake.plans import customers, metrics, payments, quality, reports, sales, store
+from ledgerlake.plans import baskets, customers, metrics, payments, quality, reports, sales, store
 from ledgerlake.schemas import RAW_TABLES
 from ledgerlake.sources import fact_store, lake
 from ledgerlake.sources import raw as raw_io
@@ -465,3 +465,24 @@ def customer_profile_history(spark: SparkSession, source: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, source: str) -> DataFrame:
     return history.product_price_history(raw_io.read_raw_table(spark, source, "raw_products"))
+
+
+# ---------------------------------------------------------------------------
+# Market-basket analysis
+# ---------------------------------------------------------------------------
+
+
+def product_copurchase_pairs(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.product_copurchase_pairs(curated_fact(spark, source), 5)
+
+
+def frequent_itemsets(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.frequent_itemsets(curated_fact(spark, source), 0.002)
+
+
+def association_rules(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.association_rules(curated_fact(spark, source), 0.002, 0.1)
+
+
+def product_affinity_components(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.product_affinity_components(curated_fact(spark, source), 5)
