@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake import session
 from ledgerlake.operators import cleaning, history, rollups
 from ledgerlake.operators import fact as fact_ops
-from ledgerlake.plans import baskets, customers, metrics, payments, quality, reports, sales, store
+from ledgerlake.plans import approx, baskets, customers, metrics, models, payments, quality, reports, sales, store
 from ledgerlake.schemas import RAW_TABLES
 from ledgerlake.sources import fact_store, lake
 from ledgerlake.sources import raw as raw_io
@@ -486,3 +486,36 @@ def association_rules(spark: SparkSession, source: str) -> DataFrame:
 
 def product_affinity_components(spark: SparkSession, source: str) -> DataFrame:
     return baskets.product_affinity_components(curated_fact(spark, source), 5)
+
+
+# ---------------------------------------------------------------------------
+# Sketches, samples and models
+# ---------------------------------------------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(curated_fact(spark, source))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(curated_fact(spark, source))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(curated_fact(spark, source))
+
+
+def sampled_order_audit(spark: SparkSession, source: str) -> DataFrame:
+    return approx.sampled_order_audit(curated_fact(spark, source), 0.01)
+
+
+def refund_propensity_model(spark: SparkSession, source: str) -> DataFrame:
+    return models.refund_propensity_model(curated_fact(spark, source))
+
+
+def category_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return models.category_demand_forecast(curated_fact(spark, source))
+
+
+def customer_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
+    return models.customer_segments_kmeans(customers.customer_rfm(curated_fact(spark, source)))
