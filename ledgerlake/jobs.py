@@ -17,10 +17,24 @@ from pyspark.sql import functions as F
 from ledgerlake import session
 from ledgerlake.operators import cleaning, history, rollups
 from ledgerlake.operators import fact as fact_ops
-from ledgerlake.plans import approx, baskets, customers, metrics, models, payments, quality, reports, sales, store
+from ledgerlake.plans import (
+    approx,
+    baskets,
+    customers,
+    incremental,
+    metrics,
+    models,
+    payments,
+    quality,
+    reports,
+    sales,
+    store,
+    upserts,
+)
 from ledgerlake.schemas import RAW_TABLES
 from ledgerlake.sources import fact_store, lake
 from ledgerlake.sources import raw as raw_io
+from ledgerlake.streaming import bronze, daily_sales, summary
 
 # The refresh time stamped on stored metric items by the jobs below, fixed so
 # that reruns over the same input give the same store.
@@ -519,3 +533,52 @@ def category_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
     return models.customer_segments_kmeans(customers.customer_rfm(curated_fact(spark, source)))
+
+
+# ---------------------------------------------------------------------------
+# Incremental maintenance
+# ---------------------------------------------------------------------------
+
+
+def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4) -> DataFrame:
+    """Build the fact through ``batches`` landing-time batches; return the final fact."""
+    raw = raw_tables(spark, source).by_name()
+    refresher = incremental.IncrementalFact(spark, session.new_run_dir(spark, "incremental"))
+    for cutoff in incremental.landing_cutoffs(raw, batches):
+        refresher.run_until(raw, cutoff)
+    return refresher.fact()
+
+
+def upsert_latest_orders(spark: SparkSession, source: str, days_per_commit: int = 31) -> DataFrame:
+    """Merge every landing day of raw orders into a current-orders table; return it."""
+    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "current_orders"))
+    table.catch_up(raw_io.read_raw_table(spark, source, "raw_orders"), days_per_commit)
+    return table.read()
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+
+def stream_bronze_order_items(spark: SparkSession, source: str) -> DataFrame:
+    """Stream raw order lines into a bronze table until caught up; return the table."""
+    run = session.new_run_dir(spark, "bronze")
+    bronze.ingest_bronze_order_items(spark, source, f"{run}/bronze_order_items", f"{run}/_checkpoint")
+    return bronze.read_bronze(spark, f"{run}/bronze_order_items")
+
+
+def stream_daily_sales_late_aware(spark: SparkSession, source: str) -> DataFrame:
+    """Stream raw order lines into per-date units with late lines apart; return the result."""
+    run = session.new_run_dir(spark, "daily_sales_stream")
+    job = daily_sales.DailySalesStream(spark, source, run)
+    job.run(f"{run}/_checkpoint")
+    return job.result()
+
+
+def stream_summary_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Stream all six raw tables into an incrementally kept fact and KPI row; return the row."""
+    run = session.new_run_dir(spark, "summary_stream")
+    job = summary.SummaryStream(spark, source, run)
+    job.run(f"{run}/_checkpoint")
+    return job.result()

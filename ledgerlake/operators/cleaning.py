@@ -14,9 +14,9 @@ from ledgerlake.functions.parsing import parse_decimal_id, parse_iso_date
 from ledgerlake.operators.dedup import latest_per_key
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """customer_id, customer_name, email, customer_state, signup_date, landed_at."""
-    return latest_per_key(raw, "customer_id").select(
+def type_customers(df: DataFrame) -> DataFrame:
+    """Type and rename raw customer rows (no deduplication)."""
+    return df.select(
         "customer_id",
         "customer_name",
         "email",
@@ -26,9 +26,14 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """product_id, product_name, category, catalog_price, landed_at; text kept exactly."""
-    return latest_per_key(raw, "product_id").select(
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """customer_id, customer_name, email, customer_state, signup_date, landed_at."""
+    return type_customers(latest_per_key(raw, "customer_id"))
+
+
+def type_products(df: DataFrame) -> DataFrame:
+    """Rename raw product rows; names and categories are kept exactly."""
+    return df.select(
         "product_id",
         "product_name",
         "category",
@@ -37,6 +42,11 @@ def clean_products(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_products(raw: DataFrame) -> DataFrame:
+    """product_id, product_name, category, catalog_price, landed_at; text kept exactly."""
+    return type_products(latest_per_key(raw, "product_id"))
+
+
 def type_orders(df: DataFrame) -> DataFrame:
     """Type and normalise raw order rows (no deduplication)."""
     return df.select(
@@ -64,16 +74,21 @@ def filter_positive_quantity(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity") > 0)
 
 
-def clean_order_items(raw: DataFrame) -> DataFrame:
-    """Current line versions with a positive quantity; orphans and unknown products kept."""
-    return filter_positive_quantity(latest_order_items(raw)).select(
+def type_order_items(df: DataFrame) -> DataFrame:
+    """Keep current line versions with a positive quantity, columns unchanged."""
+    return filter_positive_quantity(df).select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "landed_at"
     )
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
-    """One row per payment; method and status lower-cased, amount renamed."""
-    return latest_per_key(raw, "payment_id").select(
+def clean_order_items(raw: DataFrame) -> DataFrame:
+    """Current line versions with a positive quantity; orphans and unknown products kept."""
+    return type_order_items(latest_order_items(raw))
+
+
+def type_payments(df: DataFrame) -> DataFrame:
+    """Lower-case method and status and rename the amount of raw payment rows."""
+    return df.select(
         "payment_id",
         "order_id",
         F.lower("payment_method").alias("payment_method"),
@@ -83,9 +98,14 @@ def clean_payments(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_refunds(raw: DataFrame) -> DataFrame:
-    """One row per refund; date parsed, reason lower-cased."""
-    return latest_per_key(raw, "refund_id").select(
+def clean_payments(raw: DataFrame) -> DataFrame:
+    """One row per payment; method and status lower-cased, amount renamed."""
+    return type_payments(latest_per_key(raw, "payment_id"))
+
+
+def type_refunds(df: DataFrame) -> DataFrame:
+    """Parse the date and lower-case the reason of raw refund rows."""
+    return df.select(
         "refund_id",
         "order_id",
         parse_iso_date(F.col("refund_date")).alias("refund_date"),
@@ -95,6 +115,11 @@ def clean_refunds(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_refunds(raw: DataFrame) -> DataFrame:
+    """One row per refund; date parsed, reason lower-cased."""
+    return type_refunds(latest_per_key(raw, "refund_id"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the raw tables as views) used by the
 # tests to check the cleaners independently of Spark.

@@ -93,3 +93,10 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             f"{p}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode()
         )
     return digest.hexdigest()[:16]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created earlier in the same run."""
+    jpath, fs = _hadoop_fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
