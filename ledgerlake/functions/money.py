@@ -1,9 +1,12 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic and exactly rounded ratios.
 
 Money columns are doubles, as in the raw export. Summing doubles gives results
 that depend on row order, so totals are accumulated as decimals (exact and
 order-independent) and only the final figure is turned back into a double.
-Rounding is half up, away from zero, on the decimal value.
+
+Ratios are rounded half up (away from zero) with integer arithmetic on
+counts and cents, so a value that lies exactly on a rounding boundary is
+never first rounded at some intermediate decimal scale.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 CENTS = "decimal(38,2)"
 # Amounts whose cents are not guaranteed (raw payment and refund amounts).
 FINE = "decimal(38,6)"
+_INT = "decimal(38,0)"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,14 +42,38 @@ def rounded_sum(c: Column | str, places: int = 2) -> Column:
     return to_double(money_sum(c), places)
 
 
+def to_cents(money: Column) -> Column:
+    """A decimal money amount with at most 2 places as an integer number of cents."""
+    return (money.cast(CENTS) * F.lit(100)).cast(_INT)
+
+
+def _half_up_div(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half away from zero, for integers with ``den > 0``; NULL if ``den`` is 0."""
+    den = F.nullif(den.cast(_INT), F.lit(0).cast(_INT))
+    num = num.cast(_INT)
+    q = F.call_function("div", F.abs(num) * F.lit(2) + den, den * F.lit(2))
+    return F.when(num < 0, -q).otherwise(q)
+
+
+def exact_ratio(num: Column, den: Column, multiplier: int = 1, places: int = 2) -> Column:
+    """``multiplier * num / den`` for integer ``num`` and ``den``, rounded half up, as a double."""
+    scale = 10**places
+    units = _half_up_div(num.cast(_INT) * F.lit(multiplier * scale), den)
+    return (units.cast(_INT) / F.lit(scale)).cast("double")
+
+
 def percent(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """``100 * n / d`` rounded half up; NULL when ``d`` is 0 or NULL."""
-    ratio = F.try_divide(numerator.cast("decimal(38,10)") * F.lit(100), denominator.cast("decimal(38,10)"))
-    return F.round(ratio, places).cast("double")
+    """``100 * n / d`` for counts, rounded half up; NULL when ``d`` is 0 or NULL."""
+    return exact_ratio(numerator, denominator, 100, places)
+
+
+def money_percent(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """``100 * a / b`` for cent amounts (decimals with 2 places), rounded half up."""
+    return exact_ratio(to_cents(numerator), to_cents(denominator), 100, places)
 
 
-def ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """``n / d`` computed in decimal, rounded half up; NULL when ``d`` is 0 or NULL."""
-    return F.round(
-        F.try_divide(numerator.cast("decimal(38,10)"), denominator.cast("decimal(38,10)")), places
-    ).cast("double")
+def ratio(money: Column, count: Column, places: int = 2) -> Column:
+    """A cent amount divided by a count, rounded half up; NULL when the count is 0."""
+    scale = 10**places
+    units = _half_up_div(to_cents(money) * F.lit(scale), count.cast(_INT) * F.lit(100))
+    return (units.cast(_INT) / F.lit(scale)).cast("double")

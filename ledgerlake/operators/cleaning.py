@@ -136,11 +136,11 @@ def _latest_sql(table: str, key: str, others: list[str]) -> str:
     )
 
 
-def _date_sql(col: str) -> str:
+def parse_date_sql(col: str) -> str:
     return f"try_cast(NULLIF(regexp_extract({col}, '{_DATE_RE}', 1), '') AS DATE)"
 
 
-def _id_sql(col: str) -> str:
+def parse_id_sql(col: str) -> str:
     text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"CASE WHEN regexp_matches({text}, '^[+-]?(\\d+\\.?\\d*|\\.\\d+)$') "
@@ -150,7 +150,7 @@ def _id_sql(col: str) -> str:
 
 CLEAN_CUSTOMERS_SQL = f"""
 SELECT customer_id, customer_name, email, state AS customer_state,
-       {_date_sql('signup_date')} AS signup_date, landed_at
+       {parse_date_sql('signup_date')} AS signup_date, landed_at
 FROM {_latest_sql('raw_customers', 'customer_id', ['customer_name', 'email', 'state', 'signup_date'])}
 """
 
@@ -160,7 +160,7 @@ FROM {_latest_sql('raw_products', 'product_id', ['product_name', 'category', 'pr
 """
 
 CLEAN_ORDERS_SQL = f"""
-SELECT order_id, {_id_sql('customer_id')} AS customer_id, {_date_sql('order_date')} AS order_date,
+SELECT order_id, {parse_id_sql('customer_id')} AS customer_id, {parse_date_sql('order_date')} AS order_date,
        lower(order_status) AS order_status, lower(region) AS region, landed_at
 FROM {_latest_sql('raw_orders', 'order_id', ['customer_id', 'order_date', 'order_status', 'region'])}
 """
@@ -179,7 +179,7 @@ FROM {_latest_sql('raw_payments', 'payment_id', ['order_id', 'payment_method', '
 """
 
 CLEAN_REFUNDS_SQL = f"""
-SELECT refund_id, order_id, {_date_sql('refund_date')} AS refund_date, refund_amount,
+SELECT refund_id, order_id, {parse_date_sql('refund_date')} AS refund_date, refund_amount,
        lower(refund_reason) AS refund_reason, landed_at
 FROM {_latest_sql('raw_refunds', 'refund_id', ['order_id', 'refund_date', 'refund_amount', 'refund_reason'])}
 """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import FINE, to_double
+from ledgerlake.operators.cleaning import CLEAN_ORDERS_SQL, CLEAN_PAYMENTS_SQL, LATEST_ORDER_ITEMS_SQL
 
 
 def payments_by_order(payments: DataFrame) -> DataFrame:
@@ -61,3 +62,21 @@ def refunded_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
         .join(orders.select("order_id", "order_date"), "order_id", "inner")
         .select("payment_id", "order_id", "payment_amount", "order_date")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+# ---------------------------------------------------------------------------
+
+ORDER_TOTALS_SQL = f"""
+SELECT order_id, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(round(greatest(COALESCE(sum(CAST(quantity AS DECIMAL(38,0)) * CAST(unit_price AS DECIMAL(38,6))), 0), 0), 2) AS DOUBLE)
+         AS amount_due
+FROM ({LATEST_ORDER_ITEMS_SQL}) GROUP BY order_id
+"""
+
+REFUNDED_PAYMENTS_SQL = f"""
+SELECT p.payment_id, p.order_id, p.payment_amount, o.order_date
+FROM ({CLEAN_PAYMENTS_SQL}) p JOIN ({CLEAN_ORDERS_SQL}) o USING (order_id)
+WHERE p.payment_status = 'refunded'
+"""

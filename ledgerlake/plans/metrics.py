@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import CENTS, money_sum, percent, ratio, to_double
+from ledgerlake.functions.reference_sql import REV as REV_SQL
+from ledgerlake.functions.reference_sql import cents, cents_ratio, money, pct
 
 REVENUE = "recognized_revenue"
 
@@ -248,60 +250,58 @@ def fact_partition_counts(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over ``fact_sales``; wrap with
 # ``ledgerlake.operators.fact.over_fact_sql`` to run it on the raw tables.
-# Decimal arithmetic keeps the rounding half up and exact.
 # ---------------------------------------------------------------------------
 
-_REV = "sum(CAST(recognized_revenue AS DECIMAL(38,2)))"
+_REV = REV_SQL
 _REFUNDED = "count(CASE WHEN is_refunded THEN 1 END)"
 
 SUMMARY_METRICS_SQL = f"""
-SELECT 'latest' AS metric_key, CAST(round({_REV}, 2) AS DOUBLE) AS total_revenue,
+SELECT 'latest' AS metric_key, {money(_REV)} AS total_revenue,
        CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
-       CAST(round({_REV} / NULLIF(count(DISTINCT order_id), 0), 2) AS DOUBLE) AS avg_order_value,
-       CAST(round(CAST({_REFUNDED} AS DECIMAL(38,10)) * 100 / NULLIF(count(*), 0), 2) AS DOUBLE)
-         AS refund_rate_percent
+       {cents_ratio(cents(_REV), 'count(DISTINCT order_id)')} AS avg_order_value,
+       {pct(_REFUNDED, 'count(*)')} AS refund_rate_percent
 FROM fact_sales
 """
 
 MONTHLY_REVENUE_SQL = f"""
 SELECT lpad(CAST(order_year AS VARCHAR), 4, '0') || '-' || lpad(CAST(order_month AS VARCHAR), 2, '0') AS metric_key,
        CAST(order_year AS INTEGER) AS order_year, CAST(order_month AS INTEGER) AS order_month,
-       CAST(round({_REV}, 2) AS DOUBLE) AS revenue
+       {money(_REV)} AS revenue
 FROM fact_sales GROUP BY order_year, order_month
 ORDER BY order_year NULLS LAST, order_month NULLS LAST
 """
 
 REVENUE_BY_CATEGORY_SQL = f"""
-SELECT category AS metric_key, category, CAST(round({_REV}, 2) AS DOUBLE) AS revenue
+SELECT category AS metric_key, category, {money(_REV)} AS revenue
 FROM fact_sales GROUP BY category ORDER BY revenue DESC NULLS LAST, category NULLS LAST
 """
 
 REFUND_RATE_BY_CATEGORY_SQL = f"""
 SELECT category AS metric_key, category, CAST(count(*) AS BIGINT) AS line_items,
        CAST({_REFUNDED} AS BIGINT) AS refunded_line_items,
-       CAST(round(CAST({_REFUNDED} AS DECIMAL(38,10)) * 100 / count(*), 2) AS DOUBLE) AS refund_rate_percent
+       {pct(_REFUNDED, 'count(*)')} AS refund_rate_percent
 FROM fact_sales GROUP BY category ORDER BY refund_rate_percent DESC NULLS LAST, category NULLS LAST
 """
 
 ORDERS_BY_REGION_SQL = f"""
 SELECT region AS metric_key, region, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
-       CAST(round({_REV}, 2) AS DOUBLE) AS revenue
+       {money(_REV)} AS revenue
 FROM fact_sales GROUP BY region ORDER BY revenue DESC NULLS LAST, region NULLS LAST
 """
 
 DAILY_REVENUE_SQL = f"""
-SELECT order_date, CAST(round({_REV}, 2) AS DOUBLE) AS daily_revenue
+SELECT order_date, {money(_REV)} AS daily_revenue
 FROM fact_sales GROUP BY order_date ORDER BY order_date NULLS LAST
 """
 
 REVENUE_BY_MONTH_OF_YEAR_SQL = f"""
-SELECT CAST(order_month AS INTEGER) AS order_month, CAST(round({_REV}, 2) AS DOUBLE) AS revenue
+SELECT CAST(order_month AS INTEGER) AS order_month, {money(_REV)} AS revenue
 FROM fact_sales WHERE order_year = 2026 GROUP BY order_month ORDER BY order_month
 """
 
 TOP_PRODUCTS_SQL = f"""
 SELECT lpad(CAST(row_number() OVER (ORDER BY rev DESC NULLS LAST, product_name NULLS LAST, category NULLS LAST) AS VARCHAR), 3, '0') AS metric_key,
-       product_name, category, units_sold, CAST(round(rev, 2) AS DOUBLE) AS revenue
+       product_name, category, units_sold, {money('rev')} AS revenue
 FROM (SELECT product_name, category, CAST(sum(quantity) AS BIGINT) AS units_sold, {_REV} AS rev
       FROM fact_sales GROUP BY product_name, category)
 ORDER BY rev DESC NULLS LAST, product_name NULLS LAST, category NULLS LAST
@@ -312,25 +312,31 @@ FACT_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM fact_sal
 
 FACT_PARTITION_COUNTS_SQL = f"""
 SELECT order_year, order_month, CAST(count(*) AS BIGINT) AS lines,
-       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(round({_REV}, 2) AS DOUBLE) AS revenue
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, {money(_REV)} AS revenue
 FROM fact_sales GROUP BY order_year, order_month ORDER BY order_year NULLS LAST, order_month NULLS LAST
 """
 
 REVENUE_BY_STATE_SQL = f"""
-SELECT customer_state, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
-       CAST(round({_REV}, 2) AS DOUBLE) AS revenue
+SELECT customer_state, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders, {money(_REV)} AS revenue
 FROM fact_sales GROUP BY customer_state ORDER BY revenue DESC NULLS LAST, customer_state NULLS LAST
 """
 
 REFUND_RATE_BY_REGION_SQL = f"""
 SELECT region, CAST(count(*) AS BIGINT) AS line_items, CAST({_REFUNDED} AS BIGINT) AS refunded_line_items,
-       CAST(round(CAST({_REFUNDED} AS DECIMAL(38,10)) * 100 / count(*), 2) AS DOUBLE) AS refund_rate_percent
+       {pct(_REFUNDED, 'count(*)')} AS refund_rate_percent
 FROM fact_sales GROUP BY region ORDER BY refund_rate_percent DESC NULLS LAST, region NULLS LAST
 """
 
 REFUND_OVERVIEW_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_line_items, CAST({_REFUNDED} AS BIGINT) AS total_refunded_line_items,
-       COALESCE(CAST(round(CAST({_REFUNDED} AS DECIMAL(38,10)) * 100 / NULLIF(count(*), 0), 2) AS DOUBLE), 0.0)
-         AS overall_refund_rate
+       COALESCE({pct(_REFUNDED, 'count(*)')}, 0.0) AS overall_refund_rate
 FROM fact_sales
 """
+
+HIGHEST_REFUND_CATEGORY_SQL = f"""
+WITH r AS ({REFUND_RATE_BY_CATEGORY_SQL}),
+     best AS (SELECT category, refund_rate_percent FROM r
+              ORDER BY refund_rate_percent DESC NULLS LAST, category NULLS LAST LIMIT 1)
+SELECT CASE WHEN (SELECT count(*) FROM r) = 0 THEN 'N/A' ELSE (SELECT category FROM best) END AS category,
+       (SELECT refund_rate_percent FROM best) AS refund_rate_percent
+"""

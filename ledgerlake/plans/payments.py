@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import FINE, percent, to_double
+from ledgerlake.functions.money import FINE, exact_ratio, percent, to_cents, to_double
+from ledgerlake.functions.reference_sql import pct
+from ledgerlake.operators.cleaning import (
+    CLEAN_ORDER_ITEMS_SQL,
+    CLEAN_ORDERS_SQL,
+    CLEAN_PAYMENTS_SQL,
+    CLEAN_PRODUCTS_SQL,
+    CLEAN_REFUNDS_SQL,
+)
+from ledgerlake.operators.rollups import ORDER_TOTALS_SQL
 
 
 def _share_of_all(count_col: str) -> F.Column:
@@ -111,15 +120,95 @@ def price_deviation_report(lines: DataFrame, products: DataFrame) -> DataFrame:
             "inner",
         )
     )
-    discount = (
-        (F.col("catalog_price").cast("decimal(20,6)") - F.col("unit_price").cast("decimal(20,6)"))
-        * 100
-        / F.col("catalog_price").cast("decimal(20,6)")
-    )
-    return priced.groupBy("product_id", "catalog_price").agg(
+    # The catalog price is one value per product, so the mean of the per-line
+    # discount percentages is 100 * (lines * catalog - sum of prices) / (lines * catalog),
+    # computed exactly in cents.
+    per = priced.groupBy("product_id", "catalog_price").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count(F.when(F.col("unit_price") < F.col("catalog_price"), 1)).cast("bigint").alias("discounted_lines"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
-        F.round(F.avg(discount), 2).cast("double").alias("avg_discount_percent"),
+        F.sum(to_cents(F.col("unit_price"))).alias("_paid_cents"),
+    )
+    listed = to_cents(F.col("catalog_price")) * F.col("lines")
+    return per.select(
+        "product_id",
+        "catalog_price",
+        "lines",
+        "discounted_lines",
+        "min_unit_price",
+        "max_unit_price",
+        exact_ratio(listed - F.col("_paid_cents"), listed, 100, 2).alias("avg_discount_percent"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+# ---------------------------------------------------------------------------
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH s AS (SELECT payment_method, payment_status, CAST(count(*) AS BIGINT) AS payments,
+                  CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+                  CAST(sum(CAST(payment_amount AS DECIMAL(38,6))) AS DOUBLE) AS amount
+           FROM ({CLEAN_PAYMENTS_SQL}) GROUP BY ALL)
+SELECT *, {pct('payments', 'sum(payments) OVER ()')} AS share_percent FROM s
+ORDER BY payment_method NULLS LAST, payment_status NULLS LAST
+"""
+
+REFUND_REASON_BREAKDOWN_SQL = f"""
+WITH s AS (SELECT refund_reason, CAST(count(*) AS BIGINT) AS refunds, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+                  CAST(sum(CAST(refund_amount AS DECIMAL(38,6))) AS DOUBLE) AS refund_amount
+           FROM ({CLEAN_REFUNDS_SQL}) GROUP BY ALL)
+SELECT *, {pct('refunds', 'sum(refunds) OVER ()')} AS share_percent FROM s
+ORDER BY refunds DESC, refund_reason NULLS LAST
+"""
+
+REFUND_LAG_DISTRIBUTION_SQL = f"""
+WITH l AS (SELECT CAST(date_diff('day', o.order_date, r.refund_date) AS INTEGER) AS lag_days, r.refund_amount
+           FROM ({CLEAN_REFUNDS_SQL}) r JOIN ({CLEAN_ORDERS_SQL}) o USING (order_id)
+           WHERE r.refund_date IS NOT NULL AND o.order_date IS NOT NULL),
+s AS (SELECT lag_days, CAST(count(*) AS BIGINT) AS refunds,
+             CAST(sum(CAST(refund_amount AS DECIMAL(38,6))) AS DOUBLE) AS refund_amount FROM l GROUP BY lag_days)
+SELECT lag_days, refunds, refund_amount,
+       {pct('sum(refunds) OVER (ORDER BY lag_days)', 'sum(refunds) OVER ()')} AS cumulative_percent
+FROM s ORDER BY lag_days
+"""
+
+ORDER_STATUS_BY_MONTH_SQL = f"""
+WITH s AS (SELECT strftime(order_date, '%Y-%m') AS month, order_status, CAST(count(*) AS BIGINT) AS orders
+           FROM ({CLEAN_ORDERS_SQL}) GROUP BY ALL)
+SELECT *, {pct('orders', 'sum(orders) OVER (PARTITION BY month)')} AS share_percent FROM s
+ORDER BY month NULLS LAST, order_status NULLS LAST
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH t AS ({ORDER_TOTALS_SQL}),
+p AS (SELECT order_id, max(CASE WHEN payment_status = 'paid' THEN 1 ELSE 0 END) AS has_paid,
+             sum(CASE WHEN payment_status = 'paid' THEN CAST(payment_amount AS DECIMAL(38,6)) END) AS paid
+      FROM ({CLEAN_PAYMENTS_SQL}) GROUP BY order_id),
+j AS (SELECT o.order_id, t.amount_due, p.has_paid,
+             round(COALESCE(p.paid, 0), 2) AS paid_amount
+      FROM ({CLEAN_ORDERS_SQL}) o JOIN t USING (order_id) LEFT JOIN p USING (order_id))
+SELECT order_id, amount_due, CAST(paid_amount AS DOUBLE) AS paid_amount,
+       CAST(round(paid_amount - CAST(amount_due AS DECIMAL(38,2)), 2) AS DOUBLE) AS difference,
+       CASE WHEN COALESCE(has_paid, 0) = 0 THEN 'unpaid'
+            WHEN abs(paid_amount - CAST(amount_due AS DECIMAL(38,2))) < 0.005 THEN 'matched'
+            WHEN paid_amount - CAST(amount_due AS DECIMAL(38,2)) < 0 THEN 'underpaid'
+            ELSE 'overpaid' END AS reconciliation_status
+FROM j
+"""
+
+PRICE_DEVIATION_REPORT_SQL = f"""
+WITH l AS (SELECT i.product_id, i.unit_price, p.catalog_price
+           FROM ({CLEAN_ORDER_ITEMS_SQL}) i JOIN ({CLEAN_PRODUCTS_SQL}) p USING (product_id)
+           WHERE p.catalog_price > 0 AND i.unit_price IS NOT NULL),
+s AS (SELECT product_id, catalog_price, CAST(count(*) AS BIGINT) AS lines,
+             CAST(count(CASE WHEN unit_price < catalog_price THEN 1 END) AS BIGINT) AS discounted_lines,
+             min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price,
+             sum(CAST(CAST(unit_price AS DECIMAL(38,2)) * 100 AS HUGEINT)) AS paid_cents
+      FROM l GROUP BY product_id, catalog_price)
+SELECT product_id, catalog_price, lines, discounted_lines, min_unit_price, max_unit_price,
+       {pct('lines * CAST(CAST(catalog_price AS DECIMAL(38,2)) * 100 AS HUGEINT) - paid_cents', 'lines * CAST(CAST(catalog_price AS DECIMAL(38,2)) * 100 AS HUGEINT)')}
+         AS avg_discount_percent
+FROM s
+"""

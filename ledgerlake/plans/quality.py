@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import is_numeric_text, parse_decimal_id, parse_iso_date, utc_date
-from ledgerlake.schemas import RAW_DATE_COLUMNS, RAW_KEYS
+from ledgerlake.operators.cleaning import (
+    CLEAN_CUSTOMERS_SQL,
+    CLEAN_ORDER_ITEMS_SQL,
+    CLEAN_ORDERS_SQL,
+    CLEAN_PAYMENTS_SQL,
+    CLEAN_PRODUCTS_SQL,
+    CLEAN_REFUNDS_SQL,
+    parse_date_sql,
+    parse_id_sql,
+)
+from ledgerlake.schemas import RAW_DATE_COLUMNS, RAW_KEYS, RAW_SCHEMAS
 
 VALID_STATUSES = ("completed", "cancelled", "pending")
 
@@ -209,3 +219,128 @@ def late_arrival_report(raw_orders: DataFrame, raw_items: DataFrame, clean_order
         F.count(F.when(F.col("_event").isNull(), 1)).cast("bigint").alias("unknown_event_rows"),
         F.max("_delay").cast("int").alias("max_delay_days"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+# ---------------------------------------------------------------------------
+
+
+def _data_quality_sql() -> str:
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        key = RAW_KEYS[table]
+        cols = schema.fieldNames()
+        parts.append(f"SELECT '{table}', 'rows', count(*) FROM {table}")
+        parts.append(
+            f"SELECT '{table}', 'repeated_rows', (SELECT count(*) FROM {table}) - "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
+        )
+        parts.append(
+            f"SELECT '{table}', 'versioned_key_rows', COALESCE((SELECT sum(n) FROM "
+            f"(SELECT {key}, count(*) AS n FROM {table} GROUP BY {key}) a JOIN "
+            f"(SELECT {key} FROM (SELECT DISTINCT * FROM {table}) GROUP BY {key} HAVING count(*) > 1) b "
+            f"USING ({key})), 0)"
+        )
+        for c in cols:
+            parts.append(f"SELECT '{table}', 'null_{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {table}")
+        if table in RAW_DATE_COLUMNS:
+            c = RAW_DATE_COLUMNS[table]
+            parts.append(
+                f"SELECT '{table}', 'bad_date_{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND {parse_date_sql(c)} IS NULL) FROM {table}"
+            )
+        if table == "raw_orders":
+            parts.append(
+                f"SELECT '{table}', 'bad_customer_id', count(*) FILTER (WHERE customer_id IS NOT NULL AND "
+                f"({parse_id_sql('customer_id')}) IS NULL) FROM {table}"
+            )
+        if table == "raw_order_items":
+            parts.append(
+                f"SELECT '{table}', 'bad_quantity', count(*) FILTER (WHERE NOT COALESCE(quantity > 0, false)) FROM {table}"
+            )
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT col0 AS table_name, col1 AS check_name, CAST(col2 AS BIGINT) AS failed_rows FROM ({body}) AS t(col0, col1, col2)"
+
+
+DATA_QUALITY_REPORT_SQL = _data_quality_sql()
+
+
+def _duplicate_key_sql() -> str:
+    parts = []
+    for table in RAW_SCHEMAS:
+        key = RAW_KEYS[table]
+        parts.append(
+            f"SELECT '{table}' AS table_name, CAST(r.{key} AS BIGINT) AS key_value, r.row_count, "
+            f"v.distinct_versions, r.first_landed_at, r.last_landed_at FROM "
+            f"(SELECT {key}, CAST(count(*) AS BIGINT) AS row_count, min(landed_at) AS first_landed_at, "
+            f"max(landed_at) AS last_landed_at FROM {table} GROUP BY {key} HAVING count(*) > 1) r JOIN "
+            f"(SELECT {key}, CAST(count(*) AS BIGINT) AS distinct_versions FROM (SELECT DISTINCT * FROM {table}) "
+            f"GROUP BY {key}) v USING ({key})"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+DUPLICATE_KEY_REPORT_SQL = _duplicate_key_sql()
+
+_NUMERIC_RE = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+_TRIMMED_ID = r"regexp_replace(customer_id, '^\s+|\s+$', '', 'g')"
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT 'raw_orders' AS table_name, order_id AS row_key, 'bad_order_date' AS reason, landed_at
+FROM raw_orders WHERE {parse_date_sql('order_date')} IS NULL
+UNION ALL
+SELECT 'raw_orders', order_id, 'bad_customer_id', landed_at
+FROM raw_orders WHERE NOT COALESCE(regexp_matches({_TRIMMED_ID}, '{_NUMERIC_RE}'), false)
+UNION ALL
+SELECT 'raw_orders', order_id, 'bad_status', landed_at
+FROM raw_orders WHERE NOT COALESCE(lower(order_status) IN ('completed', 'cancelled', 'pending'), false)
+UNION ALL
+SELECT 'raw_order_items', order_item_id, 'bad_quantity', landed_at
+FROM raw_order_items WHERE NOT COALESCE(quantity > 0, false)
+UNION ALL
+SELECT 'raw_order_items', order_item_id, 'missing_price', landed_at
+FROM raw_order_items WHERE unit_price IS NULL
+UNION ALL
+SELECT 'raw_order_items', order_item_id, 'orphan_order', landed_at
+FROM raw_order_items i WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = i.order_id)
+"""
+
+
+def _integrity_sql() -> str:
+    rels = [
+        ("order_items.order_id", CLEAN_ORDER_ITEMS_SQL, "order_id", CLEAN_ORDERS_SQL, "order_id"),
+        ("order_items.product_id", CLEAN_ORDER_ITEMS_SQL, "product_id", CLEAN_PRODUCTS_SQL, "product_id"),
+        ("orders.customer_id", CLEAN_ORDERS_SQL, "customer_id", CLEAN_CUSTOMERS_SQL, "customer_id"),
+        ("payments.order_id", CLEAN_PAYMENTS_SQL, "order_id", CLEAN_ORDERS_SQL, "order_id"),
+        ("refunds.order_id", CLEAN_REFUNDS_SQL, "order_id", CLEAN_ORDERS_SQL, "order_id"),
+    ]
+    parts = []
+    for name, child, ref, parent, pkey in rels:
+        parts.append(
+            f"SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS child_rows, "
+            f"CAST(count(*) FILTER (WHERE p.k IS NULL) AS BIGINT) AS orphan_rows, "
+            f"CAST(count(DISTINCT CASE WHEN p.k IS NULL THEN c.r END) AS BIGINT) AS orphan_keys "
+            f"FROM (SELECT {ref} AS r FROM ({child}) WHERE {ref} IS NOT NULL) c "
+            f"LEFT JOIN (SELECT {pkey} AS k FROM ({parent})) p ON c.r = p.k"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = _integrity_sql()
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH u AS (
+  SELECT 'raw_orders' AS table_name, landed_at, {parse_date_sql('order_date')} AS ev FROM raw_orders
+  UNION ALL
+  SELECT 'raw_order_items', r.landed_at, c.order_date FROM raw_order_items r LEFT JOIN ({CLEAN_ORDERS_SQL}) c USING (order_id)),
+d AS (SELECT table_name, CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, ev FROM u)
+SELECT table_name, landed_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE date_diff('day', ev, landed_date) > 2) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE ev IS NULL) AS BIGINT) AS unknown_event_rows,
+       CAST(max(date_diff('day', ev, landed_date)) AS INTEGER) AS max_delay_days
+FROM d GROUP BY table_name, landed_date
+"""
+
+RAW_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in RAW_SCHEMAS
+)

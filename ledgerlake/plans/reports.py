@@ -10,6 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import money_percent
+from ledgerlake.functions.reference_sql import cents, pct
+from ledgerlake.plans.metrics import (
+    MONTHLY_REVENUE_SQL,
+    ORDERS_BY_REGION_SQL,
+    REFUND_RATE_BY_CATEGORY_SQL,
+    REVENUE_BY_CATEGORY_SQL,
+    TOP_PRODUCTS_SQL,
+)
+
 
 def _series(df: DataFrame, name: str, label: str, value: str, by_key: bool) -> DataFrame:
     return df.select(
@@ -77,9 +87,7 @@ def format_report(top: DataFrame) -> DataFrame:
         )
     )
     total = F.sum(F.col("revenue").cast("decimal(38,2)")).over(Window.partitionBy(F.lit(1)))
-    share = F.round(
-        F.try_divide(F.col("revenue").cast("decimal(38,2)") * 100, total), 2
-    ).cast("decimal(38,2)")
+    share = money_percent(F.col("revenue").cast("decimal(38,2)"), total).cast("decimal(38,2)")
     share_text = F.when(
         total.isNull() | (total == 0) | share.isNull(), F.lit("0%")
     ).otherwise(F.concat(_strip_zeros(share.cast("string")), F.lit("%")))
@@ -91,3 +99,44 @@ def format_report(top: DataFrame) -> DataFrame:
         revenue.alias("revenue_text"),
         share_text.alias("share_text"),
     ).orderBy("rank")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over ``fact_sales``.
+# ---------------------------------------------------------------------------
+
+DASHBOARD_SERIES_SQL = f"""
+WITH m AS ({MONTHLY_REVENUE_SQL}), c AS ({REVENUE_BY_CATEGORY_SQL}), r AS ({ORDERS_BY_REGION_SQL}),
+     t AS ({TOP_PRODUCTS_SQL}), f AS ({REFUND_RATE_BY_CATEGORY_SQL}),
+u AS (
+  SELECT 'monthly_revenue' AS series, metric_key AS label, revenue AS value, metric_key AS k FROM m
+  UNION ALL SELECT 'revenue_by_category', category, revenue, NULL FROM c
+  UNION ALL SELECT 'orders_by_region', region, CAST(total_orders AS DOUBLE), NULL FROM r
+  UNION ALL SELECT 'top_products', product_name, revenue, metric_key FROM t
+  UNION ALL SELECT 'refund_rate_by_category', category, refund_rate_percent, NULL FROM f)
+SELECT series,
+       CAST(row_number() OVER (PARTITION BY series ORDER BY k NULLS LAST, value DESC NULLS LAST, label NULLS LAST) AS INTEGER)
+         AS position,
+       label, value
+FROM u ORDER BY series, position
+"""
+
+FORMAT_REPORT_SQL = f"""
+WITH t AS ({TOP_PRODUCTS_SQL}),
+s AS (SELECT *, round(CAST(revenue AS DECIMAL(38,2)), 0) AS dollars,
+             sum(CAST(revenue AS DECIMAL(38,2))) OVER () AS total FROM t),
+p AS (SELECT *, CASE WHEN total IS NULL OR total = 0 OR revenue IS NULL THEN NULL
+                     ELSE CAST({pct(cents('CAST(revenue AS DECIMAL(38,2))'), cents('total'))} AS DECIMAL(38,2)) END AS share
+      FROM s)
+SELECT CAST(metric_key AS INTEGER) AS rank,
+       CASE WHEN product_name IS NULL THEN '' WHEN length(product_name) <= 18 THEN product_name
+            ELSE substr(product_name, 1, 18) || '...' END AS product_label,
+       category,
+       COALESCE(format('{{:,}}', units_sold), '0') AS units_text,
+       CASE WHEN revenue IS NULL THEN '$0'
+            ELSE (CASE WHEN dollars < 0 THEN '-' ELSE '' END) || '$' || format('{{:,}}', CAST(abs(dollars) AS BIGINT)) END
+         AS revenue_text,
+       CASE WHEN share IS NULL THEN '0%'
+            ELSE regexp_replace(CAST(share AS VARCHAR), '\\.?0+$', '') || '%' END AS share_text
+FROM p ORDER BY rank
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import CENTS, money_sum, percent, ratio, to_double
+from ledgerlake.functions.money import CENTS, exact_ratio, money_percent, money_sum, percent, ratio, to_double
+from ledgerlake.functions.reference_sql import REV, cents, cents_ratio, money, pct
 
 
 def _month(date_col: str = "order_date") -> F.Column:
@@ -48,13 +49,11 @@ def month_over_month_growth(monthly: DataFrame) -> DataFrame:
         F.add_months("_start", 1).alias("_start"), F.col("revenue").alias("previous_revenue")
     )
     growth = F.when(
-        F.col("previous_revenue").isNotNull() & (F.col("previous_revenue") != 0),
-        F.round(
-            (F.col("revenue").cast("decimal(38,2)") - F.col("previous_revenue").cast("decimal(38,2)"))
-            * 100
-            / F.col("previous_revenue").cast("decimal(38,2)"),
-            2,
-        ).cast("double"),
+        F.col("previous_revenue") != 0,
+        money_percent(
+            F.col("revenue").cast(CENTS) - F.col("previous_revenue").cast(CENTS),
+            F.col("previous_revenue").cast(CENTS),
+        ),
     )
     return (
         months.join(previous, "_start", "left")
@@ -103,7 +102,7 @@ def category_share_by_month(fact: DataFrame) -> DataFrame:
         "month",
         "category",
         to_double(F.col("_rev")).alias("revenue"),
-        F.when(month_total != 0, percent(F.col("_rev"), month_total)).alias("share_percent"),
+        F.when(month_total != 0, money_percent(F.col("_rev"), month_total)).alias("share_percent"),
     ).orderBy("month", F.asc_nulls_last("category"))
 
 
@@ -148,7 +147,7 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
     return per_size.select(
         "lines_per_order",
         "orders",
-        ratio(F.col("_u"), F.col("orders")).alias("avg_units"),
+        exact_ratio(F.col("_u"), F.col("orders")).alias("avg_units"),
         percent(F.col("orders"), all_orders).alias("share_percent"),
     ).orderBy("lines_per_order")
 
@@ -256,3 +255,108 @@ def orders_missing_payment(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         to_double(money_sum("line_item_revenue", CENTS)).alias("line_revenue"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over ``fact_sales``; see
+# ``ledgerlake.operators.fact.over_fact_sql``.
+# ---------------------------------------------------------------------------
+
+AVERAGE_ORDER_VALUE_BY_MONTH_SQL = f"""
+SELECT strftime(order_date, '%Y-%m') AS month, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       {money(REV)} AS revenue, {cents_ratio(cents(REV), 'count(DISTINCT order_id)')} AS avg_order_value
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY ALL ORDER BY month
+"""
+
+_MONTHLY_SQL = f"""
+m AS (SELECT make_date(CAST(order_year AS BIGINT), CAST(order_month AS BIGINT), 1) AS start, {REV} AS rev
+      FROM fact_sales WHERE order_year IS NOT NULL GROUP BY order_year, order_month)
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = f"""
+WITH {_MONTHLY_SQL}
+SELECT strftime(m.start, '%Y-%m') AS month, {money('m.rev')} AS revenue, {money('p.rev')} AS previous_revenue,
+       CASE WHEN round(p.rev, 2) <> 0 THEN {pct(cents('round(m.rev, 2) - round(p.rev, 2)'), cents('round(p.rev, 2)'))} END
+         AS growth_percent
+FROM m LEFT JOIN m AS p ON p.start = m.start - INTERVAL 1 MONTH
+ORDER BY month
+"""
+
+REVENUE_RUNNING_TOTAL_SQL = f"""
+WITH d AS (SELECT order_date, round({REV}, 2) AS rev FROM fact_sales WHERE order_date IS NOT NULL GROUP BY order_date)
+SELECT order_date, CAST(rev AS DOUBLE) AS daily_revenue,
+       {money('sum(COALESCE(rev, 0)) OVER (ORDER BY order_date)')} AS running_revenue,
+       {money('sum(COALESCE(rev, 0)) OVER (PARTITION BY year(order_date) ORDER BY order_date)')} AS year_to_date_revenue
+FROM d ORDER BY order_date
+"""
+
+CATEGORY_SHARE_BY_MONTH_SQL = f"""
+WITH c AS (SELECT strftime(order_date, '%Y-%m') AS month, category, {REV} AS rev
+           FROM fact_sales WHERE order_date IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, sum(rev) OVER (PARTITION BY month) AS total FROM c)
+SELECT month, category, {money('rev')} AS revenue,
+       CASE WHEN total <> 0 THEN {pct(cents('rev'), cents('total'))} END AS share_percent
+FROM t ORDER BY month, category NULLS LAST
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH p AS (SELECT category, product_id, max(product_name) AS product_name,
+                  CAST(sum(quantity) AS BIGINT) AS units_sold, {REV} AS rev
+           FROM fact_sales GROUP BY category, product_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY units_sold DESC NULLS LAST, product_id NULLS LAST) AS INTEGER) AS rank FROM p)
+SELECT category, rank, product_id, product_name, units_sold, {money('rev')} AS revenue
+FROM r WHERE rank <= 3 ORDER BY category NULLS LAST, rank
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH o AS (SELECT order_id, CAST(count(*) AS INTEGER) AS lines_per_order, sum(quantity) AS units FROM fact_sales GROUP BY order_id),
+s AS (SELECT lines_per_order, CAST(count(*) AS BIGINT) AS orders, sum(units) AS units FROM o GROUP BY lines_per_order)
+SELECT lines_per_order, orders, {cents_ratio('100 * units', 'orders')} AS avg_units,
+       {pct('orders', 'sum(orders) OVER ()')} AS share_percent
+FROM s ORDER BY lines_per_order
+"""
+
+SALES_CUBE_SQL = f"""
+SELECT region, category, grouping(region) = 1 AS region_total, grouping(category) = 1 AS category_total,
+       CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, {money(REV)} AS revenue
+FROM fact_sales GROUP BY CUBE (region, category)
+ORDER BY region_total, category_total, region NULLS LAST, category NULLS LAST
+"""
+
+PRODUCT_SALES_VELOCITY_SQL = """
+WITH d AS (SELECT product_id, order_date, CAST(sum(quantity) AS BIGINT) AS units
+           FROM fact_sales WHERE product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL)
+SELECT product_id, order_date, units,
+       CAST(sum(units) OVER w AS BIGINT) AS units_7d,
+       CAST(round(CAST(sum(units) OVER w AS DECIMAL(38,10)) / 7, 4) AS DOUBLE) AS avg_units_7d
+FROM d
+WINDOW w AS (PARTITION BY product_id ORDER BY order_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+MEDIAN_ORDER_VALUE_BY_REGION_SQL = f"""
+WITH o AS (SELECT order_id, region, CAST(COALESCE({REV}, 0) AS DOUBLE) AS v FROM fact_sales GROUP BY order_id, region)
+SELECT region, CAST(count(*) AS BIGINT) AS orders,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS p75
+FROM o GROUP BY region ORDER BY region NULLS LAST
+"""
+
+ORDERS_MISSING_PAYMENT_SQL = """
+SELECT order_id, region, order_date, bool_or(is_paid_order IS NOT NULL) AS has_payment,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(round(sum(CAST(line_item_revenue AS DECIMAL(38,2))), 2) AS DOUBLE) AS line_revenue
+FROM fact_sales WHERE is_completed_order AND NOT COALESCE(is_paid_order, false)
+GROUP BY order_id, region, order_date
+"""
+
+DAILY_REVENUE_ANOMALIES_SQL = f"""
+WITH d AS (SELECT order_date, CAST(round({REV}, 2) AS DOUBLE) AS daily_revenue
+           FROM fact_sales WHERE order_date IS NOT NULL GROUP BY order_date),
+s AS (SELECT order_date, daily_revenue, count(daily_revenue) OVER w AS n,
+             avg(daily_revenue) OVER w AS baseline_mean, stddev_samp(daily_revenue) OVER w AS baseline_stddev
+      FROM d WINDOW w AS (ORDER BY order_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT order_date, daily_revenue, baseline_mean, baseline_stddev,
+       CASE WHEN baseline_stddev <> 0 THEN (daily_revenue - baseline_mean) / baseline_stddev END AS z_score,
+       COALESCE(abs(CASE WHEN baseline_stddev <> 0 THEN (daily_revenue - baseline_mean) / baseline_stddev END) > 3, false)
+         AS is_anomaly
+FROM s WHERE n >= 14 ORDER BY order_date
+"""

@@ -293,3 +293,21 @@ def consistency_checks(store: DataFrame) -> DataFrame:
         F.col("expected") == F.col("actual")
     )
     return out.select("check_name", "expected", "actual", passed.alias("passed")).orderBy("check_name")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over ``fact_sales`` for the typed lookups of
+# a store refreshed at 2027-01-01T00:00:00Z.
+# ---------------------------------------------------------------------------
+
+GET_METRIC_ITEM_SQL = f"""
+SELECT 'summary' AS metric_name, metric_key, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS last_updated,
+       total_revenue, total_orders, avg_order_value, refund_rate_percent
+FROM ({metrics.SUMMARY_METRICS_SQL})
+"""
+
+GET_METRIC_GROUP_SQL = f"""
+SELECT COALESCE(metric_key, '{NULL_METRIC_KEY}') AS metric_key, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS last_updated,
+       order_year, order_month, revenue
+FROM ({metrics.MONTHLY_REVENUE_SQL}) ORDER BY metric_key
+"""

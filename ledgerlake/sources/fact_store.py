@@ -52,3 +52,11 @@ def overwrite_fact_month(fact_month: DataFrame, target: str, year: int, month: i
         .parquet(folder)
     )
     return folder
+
+
+# Reference SQL (DuckDB dialect) over ``fact_sales``: the rebuilt month's rows.
+REBUILD_FACT_MONTH_SQL = """
+SELECT order_id, order_item_id, customer_id, region, order_date, order_status, product_id, category,
+       quantity, line_item_revenue, recognized_revenue, is_refunded
+FROM fact_sales WHERE order_year = 2026 AND order_month = 3
+"""

@@ -104,3 +104,36 @@ def register_lake_tables(
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables as views.
+# ---------------------------------------------------------------------------
+
+_RAW_LIST = ", ".join(f"'{t}'" for t in RAW_TABLES)
+
+RAW_SCHEMA_CATALOG_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+            WHEN 'TIMESTAMP' THEN 'timestamp' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name IN ({_RAW_LIST})
+"""
+
+LAND_RAW_CSV_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, "
+    f"(SELECT string_agg(column_name, ',' ORDER BY ordinal_position) FROM information_schema.columns "
+    f"WHERE table_name = '{t}') AS header, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in RAW_TABLES
+)
+
+REGISTER_LAKE_TABLES_SQL = "\nUNION ALL ".join(
+    [
+        f"SELECT 'retail_raw' AS database_name, '{t}' AS table_name, CAST([] AS VARCHAR[]) AS partition_columns, "
+        f"CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+        for t in RAW_TABLES
+    ]
+    + [
+        "SELECT 'retail_curated', 'fact_sales', ['order_year', 'order_month'], CAST(count(*) AS BIGINT) FROM fact_sales"
+    ]
+)

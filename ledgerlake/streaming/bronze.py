@@ -58,3 +58,7 @@ def ingest_bronze_order_items(
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.parquet(bronze_path).select(*RAW_SCHEMAS[TABLE].fieldNames())
+
+
+# Reference SQL (DuckDB dialect): every distinct raw line row once.
+BRONZE_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM raw_order_items"

@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake import session
 from ledgerlake.functions.parsing import utc_date
-from ledgerlake.operators.cleaning import clean_orders, filter_positive_quantity
+from ledgerlake.operators.cleaning import (
+    CLEAN_ORDER_ITEMS_SQL,
+    CLEAN_ORDERS_SQL,
+    clean_orders,
+    filter_positive_quantity,
+)
 from ledgerlake.operators.dedup import latest_per_key
 from ledgerlake.operators.state import CurrentVersions
 from ledgerlake.schemas import RAW_SCHEMAS
@@ -97,3 +102,16 @@ class DailySalesStream:
             .start()
         )
         query.awaitTermination()
+
+
+# Reference SQL (DuckDB dialect) over the raw tables: the final per-date result.
+DAILY_SALES_LATE_AWARE_SQL = f"""
+WITH l AS (SELECT i.quantity, o.order_date,
+                  date_diff('day', o.order_date, CAST(timezone('UTC', i.landed_at) AS DATE)) > {LATE_AFTER_DAYS} AS late
+           FROM ({CLEAN_ORDER_ITEMS_SQL}) i JOIN ({CLEAN_ORDERS_SQL}) o USING (order_id)
+           WHERE o.order_date IS NOT NULL)
+SELECT order_date, CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_lines,
+       CAST(COALESCE(sum(quantity) FILTER (WHERE late), 0) AS BIGINT) AS late_units
+FROM l GROUP BY order_date
+"""
