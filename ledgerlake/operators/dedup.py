@@ -4,43 +4,27 @@ A raw key can land many times: exact repeats, and later versions with changed
 values. The current version is the one with the latest ``landed_at``; among
 rows tied there, the first by the remaining columns ascending, NULLs last.
 
-This is written as a grouped ``min_by`` rather than a ``row_number`` window:
-the aggregate runs a partial pass on the map side, so a key that holds a
-third of all rows is reduced to one row per map task before the shuffle, and
-no task ever receives a whole hot key.
+This is written as ``row_number() == 1`` over a window partitioned by the
+key. Spark plans that filter as a partial ``WindowGroupLimit`` on the map
+side, before the shuffle, so a key that holds a third of all rows reaches
+the exchange as one row per map task, and no task ever receives a whole hot
+key; the final window then picks one row among those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LONG_MAX = 9223372036854775807
-
-
-def version_order(df: DataFrame, key: str, ts: str = "landed_at") -> Column:
-    """Ordering struct whose minimum is the current version of a key.
 
-    Field 1 is the negated landing time (latest first, missing times last);
-    then, for every remaining column, a NULL flag followed by the value, which
-    sorts values ascending with NULLs last.
-    """
-    fields: list[Column] = [
-        F.coalesce(-F.unix_micros(F.col(ts)), F.lit(_LONG_MAX)).alias("_ts")
+def version_order(df: DataFrame, key: str, ts: str = "landed_at") -> list[Column]:
+    """Sort order whose first row is the current version of a key."""
+    return [F.col(ts).desc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in df.columns if c not in (key, ts)
     ]
-    for i, c in enumerate(x for x in df.columns if x not in (key, ts)):
-        fields.append(F.col(c).isNull().alias(f"_n{i}"))
-        fields.append(F.col(c).alias(f"_v{i}"))
-    return F.struct(*fields)
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str = "landed_at") -> DataFrame:
     """One row per ``key``: its current version, all columns kept in order."""
-    cols: Sequence[str] = df.columns
-    return (
-        df.groupBy(key)
-        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), version_order(df, key, ts)).alias("_v"))
-        .select(*[F.col(f"_v.{c}").alias(c) for c in cols])
-    )
+    w = Window.partitionBy(key).orderBy(*version_order(df, key, ts))
+    return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
