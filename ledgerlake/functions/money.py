@@ -37,11 +37,6 @@ def to_double(c: Column, places: int | None = 2) -> Column:
     return c.cast("double")
 
 
-def rounded_sum(c: Column | str, places: int = 2) -> Column:
-    """Sum of a money column, rounded half up to ``places``, as a double."""
-    return to_double(money_sum(c), places)
-
-
 def to_cents(money: Column) -> Column:
     """A decimal money amount with at most 2 places as an integer number of cents."""
     return (money.cast(CENTS) * F.lit(100)).cast(_INT)

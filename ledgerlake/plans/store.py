@@ -101,16 +101,6 @@ def metric_groups(
     }
 
 
-def all_metric_items(
-    fact: DataFrame, refreshed_at: dt.datetime, config: RefreshConfig | None = None
-) -> DataFrame:
-    out = None
-    for name, df in metric_groups(fact, config).items():
-        items = metric_items(df, name, refreshed_at)
-        out = items if out is None else out.unionByName(items)
-    return out
-
-
 def _group_folder(store_path: str, name: str) -> str:
     return f"{store_path.rstrip('/')}/metric_name={name}"
 

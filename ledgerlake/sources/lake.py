@@ -50,6 +50,8 @@ def read_raw_csv_text(spark: SparkSession, root: str, table: str) -> DataFrame:
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(f"{root.rstrip('/')}/{table}")
     )
 

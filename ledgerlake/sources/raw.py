@@ -64,8 +64,9 @@ def write_raw_csv(df: DataFrame, root: str, table: str) -> str:
     """Land a table as header-first CSV in ``root/table``, replacing earlier content.
 
     NULL and empty text are both written as an empty field (and so read back
-    as NULL); text with commas, quotes or line breaks is quoted. Timestamps
-    keep microseconds and an explicit UTC offset.
+    as NULL); text with commas, quotes or line breaks is quoted, and leading
+    or trailing spaces are kept. Timestamps keep microseconds and an explicit
+    UTC offset.
     """
     path = f"{root.rstrip('/')}/{table}"
     (
@@ -75,6 +76,8 @@ def write_raw_csv(df: DataFrame, root: str, table: str) -> str:
         .option("emptyValue", "")
         .option("quoteAll", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
@@ -92,6 +95,8 @@ def read_raw_csv(spark: SparkSession, root: str, table: str, typed: bool = True)
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     )
@@ -101,10 +106,6 @@ def read_raw_csv(spark: SparkSession, root: str, table: str, typed: bool = True)
     return reader.schema(text_schema).option("enforceSchema", False).csv(path)
 
 
-def csv_header(df: DataFrame) -> str:
-    return ",".join(df.columns)
-
-
 def raw_row_counts(tables: RawTables) -> DataFrame:
     """One row per raw table with its number of rows, repeats and NULLs included."""
     parts = [

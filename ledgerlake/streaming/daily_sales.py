@@ -77,9 +77,13 @@ class DailySalesStream:
         recorded, _ = self._recorded()
         batch = batch.select(*RAW_SCHEMAS["raw_order_items"].fieldNames())
         if batch_id > recorded:
-            orders = clean_orders(read_raw_table(self.spark, self.source, "raw_orders"))
             before = self.lines.lookup(batch.select("order_item_id"))
             after = latest_per_key(before.unionByName(batch), "order_item_id")
+            # Only the orders of changed lines matter; filtering raw orders by id
+            # before deduplicating them keeps each order's versions intact.
+            touched = before.select("order_id").unionByName(after.select("order_id")).distinct()
+            raw_orders = read_raw_table(self.spark, self.source, "raw_orders")
+            orders = clean_orders(raw_orders.join(touched, "order_id", "left_semi"))
             delta = self._contributions(before, orders, -1).unionByName(self._contributions(after, orders, 1))
             updated = (
                 self.result()

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import jobs, session
 from ledgerlake.plans import metrics, store
@@ -175,3 +176,31 @@ def test_format_report_rules(spark):
     assert rows[2].revenue_text == "-$3"
     assert rows[1].share_text == "0%"
     assert rows[0].share_text == "100.02%"
+
+
+def _row_key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_csv_landing_round_trips(spark, sf_small, odd_dir, which):
+    from ledgerlake.schemas import RAW_TABLES
+    from ledgerlake.sources.lake import land_raw_csv, read_landed_raw, read_raw_csv_text
+
+    root = session.new_run_dir(spark, "test-csv")
+    tables = jobs.raw_tables(spark, sf_small if which == "small" else odd_dir).by_name()
+    report = {r.table_name: r for r in land_raw_csv(tables, root).collect()}
+    assert set(report) == set(RAW_TABLES)
+    for name, df in tables.items():
+        assert report[name].header == ",".join(df.columns)
+        assert report[name].row_count == df.count()
+        # Typed read-back equals the table, empty text aside (it reads back as NULL).
+        text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        expected = df
+        for c in text_cols:
+            expected = expected.withColumn(c, F.when(F.col(c) != "", F.col(c)))
+        got = sorted(read_landed_raw(spark, root, name).collect(), key=_row_key)
+        assert got == sorted(expected.collect(), key=_row_key), name
+    # Landing again replaces the earlier content.
+    land_raw_csv(tables, root).collect()
+    assert read_raw_csv_text(spark, root, "raw_orders").count() == tables["raw_orders"].count()
