@@ -100,3 +100,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jpath, fs = _hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders matching a glob pattern (metadata only, no data read)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(jpath)
+    if statuses is None:
+        return []
+    return [st.getPath().toString() for st in statuses if st.isDirectory()]
