@@ -61,6 +61,8 @@ def duck_rows(source: str, sql: str) -> list[tuple]:
     """Run DuckDB SQL with every Parquet table of ``source`` registered as a view."""
     import duckdb
 
+    if source.startswith("file:"):
+        source = source[len("file:"):]
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in os.listdir(source):

@@ -87,3 +87,47 @@ def test_upserts_give_clean_orders_whatever_the_batching(spark, sf_small):
         table.merge_days(raw, [last])
         table.catch_up(raw, days)
         assert_same_rows(table.read().collect(), expected)
+
+
+def _write_source(spark, root, rows_by_table):
+    from ledgerlake.schemas import RAW_TABLES
+
+    for t in RAW_TABLES:
+        spark.createDataFrame(rows_by_table.get(t, []), RAW_SCHEMAS[t]).coalesce(1).write.parquet(f"{root}/{t}.parquet")
+
+
+def d(day: int, month: int = 1) -> dt.datetime:
+    return dt.datetime(2026, month, day)
+
+
+def test_moved_order_empties_its_old_month(spark):
+    # Made-up rows: one order whose later version moves it from January to March.
+    src = session.new_run_dir(spark, "tiny-src")
+    rows = {
+        "raw_customers": [(7, "Ann", "a@example.com", "CA", "2025-01-01", d(1))],
+        "raw_products": [(50, "Lamp", "Home", 10.0, d(1))],
+        "raw_orders": [
+            (1, "7.0", "2026-01-05", "completed", "north", d(5)),
+            (1, "7.0", "2026-03-02", "completed", "north", d(2, 3)),
+            (2, "7", "2026-02-10", "pending", "south", d(10, 2)),
+        ],
+        "raw_order_items": [
+            (100, 1, 50, 2, 10.0, d(5)),
+            (101, 2, 50, 1, 9.5, d(10, 2)),
+            (101, 2, 50, 0, 9.5, d(3, 3)),
+        ],
+        "raw_payments": [(900, 1, "card", "paid", 20.0, d(6))],
+        "raw_refunds": [],
+    }
+    _write_source(spark, src, rows)
+    raw = jobs.raw_tables(spark, src).by_name()
+    refresher = incremental.IncrementalFact(spark, session.new_run_dir(spark, "tiny"), buckets=2)
+    refresher.run_until(raw, dt.datetime(2026, 2, 28))
+    before = {(r.order_id, r.order_year, r.order_month) for r in refresher.fact().collect()}
+    assert before == {(1, 2026, 1), (2, 2026, 2)}
+    refresher.run_until(raw, dt.datetime(2026, 3, 31))
+    after = refresher.fact().collect()
+    # Order 1 moved to March; order 2's only line became invalid, so February is empty.
+    assert {(r.order_id, r.order_year, r.order_month) for r in after} == {(1, 2026, 3)}
+    assert refresher.fact().where("order_year = 2026 AND order_month IN (1, 2)").count() == 0
+    assert_same_rows(after, duck_rows(src, FACT_SALES_SQL))
