@@ -13,6 +13,7 @@ touched. Lookups filter on ``metric_name`` and read only that folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,8 +117,16 @@ def refresh_metric_store(
     One refresh time stamps every item. Each group is replaced on its own,
     so a group with no rows ends up empty and nothing stale survives.
     """
-    for name, df in metric_groups(fact, config).items():
-        replace_metric_group(metric_items(df, name, refreshed_at), store_path, name)
+    groups = metric_groups(fact, config)
+    # Each group is an independent job writing its own folder; submitting them
+    # from separate driver threads lets their stages share the cluster.
+    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
+        pending = [
+            pool.submit(replace_metric_group, metric_items(df, name, refreshed_at), store_path, name)
+            for name, df in groups.items()
+        ]
+        for done in pending:
+            done.result()
 
 
 def replace_metric_group(items: DataFrame, store_path: str, name: str) -> None:
