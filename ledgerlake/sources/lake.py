@@ -108,6 +108,11 @@ def register_lake_tables(
     return out
 
 
+def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Read a registered raw or curated table by name (partition filters prune the fact)."""
+    return spark.table(f"{database}.{table}")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables as views.
 # ---------------------------------------------------------------------------

@@ -87,3 +87,21 @@ def test_highest_refund_category(spark):
     only_null = spark.createDataFrame([(None, 3.0)], "category STRING, refund_rate_percent DOUBLE")
     row = metrics.highest_refund_category(only_null).first()
     assert (row.category, row.refund_rate_percent) == (None, 3.0)
+
+
+def test_metrics_survive_repartitioning(spark, sf_small):
+    fact = jobs.curated_fact(spark, sf_small)
+    for fn in (metrics.summary_metrics, metrics.monthly_revenue, metrics.orders_by_region, metrics.top_products):
+        a = fn(fact).collect()
+        b = fn(fact.repartition(7, "product_id")).collect()
+        c = fn(fact.coalesce(1)).collect()
+        assert a == b == c, fn.__name__
+
+
+def test_registered_tables_read_by_name(spark, sf_small):
+    from ledgerlake.sources.lake import scan_catalog_table
+
+    rows = {(r.database_name, r.table_name): r.row_count for r in jobs.register_lake_tables(spark, sf_small).collect()}
+    assert rows[("retail_curated", "fact_sales")] == jobs.curated_fact(spark, sf_small).count()
+    pruned = scan_catalog_table(spark, "retail_curated", "fact_sales").where("order_year = 2026")
+    assert "PartitionFilters: [isnotnull(order_year" in pruned._jdf.queryExecution().executedPlan().toString()
