@@ -427,6 +427,14 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def revenue_by_payment_method(spark: SparkSession, source: str) -> DataFrame:
+    return payments.revenue_by_payment_method(curated_fact(spark, source))
+
+
+def refund_amount_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return payments.refund_amount_by_month(clean_refunds(spark, source), curated_fact(spark, source))
+
+
 def price_deviation_report(spark: SparkSession, source: str) -> DataFrame:
     return payments.price_deviation_report(clean_order_items(spark, source), clean_products(spark, source))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import FINE, exact_ratio, percent, to_cents, to_double
-from ledgerlake.functions.reference_sql import pct
+from ledgerlake.functions.money import FINE, exact_ratio, money_percent, percent, to_cents, to_double
+from ledgerlake.functions.reference_sql import cents, pct
 from ledgerlake.operators.cleaning import (
     CLEAN_ORDER_ITEMS_SQL,
     CLEAN_ORDERS_SQL,
@@ -212,3 +212,74 @@ SELECT product_id, catalog_price, lines, discounted_lines, min_unit_price, max_u
          AS avg_discount_percent
 FROM s
 """
+
+
+def revenue_by_payment_method(fact: DataFrame) -> DataFrame:
+    """Orders, lines, paid orders and recognized revenue per payment method of the order.
+
+    The method is the order's (from its payment rollup), so orders without a
+    payment form the NULL group; revenue shows which methods actually earn.
+    """
+    per = fact.groupBy("payment_method").agg(
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_distinct(F.when(F.col("is_paid_order"), F.col("order_id"))).cast("bigint").alias("paid_orders"),
+        F.sum(F.col("recognized_revenue").cast("decimal(38,2)")).alias("_rev"),
+    )
+    return per.select(
+        "payment_method", "orders", "lines", "paid_orders", to_double(F.col("_rev")).alias("revenue")
+    ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("payment_method"))
+
+
+def refund_amount_by_month(refunds: DataFrame, fact: DataFrame) -> DataFrame:
+    """Refunded money per month of refund date beside that month's recognized revenue.
+
+    Recognized revenue is never reduced by refunds, so this puts the two side
+    by side: both are first reduced to one row per month (a bounded table),
+    then joined on the month.
+    """
+    refunded = (
+        refunds.where(F.col("refund_date").isNotNull())
+        .groupBy(F.date_format("refund_date", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("refunds"),
+            F.count_distinct("order_id").cast("bigint").alias("refunded_orders"),
+            F.sum(F.col("refund_amount").cast(FINE)).alias("_ref"),
+        )
+    )
+    earned = (
+        fact.where(F.col("order_date").isNotNull())
+        .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
+        .agg(F.sum(F.col("recognized_revenue").cast("decimal(38,2)")).alias("_rev"))
+    )
+    joined = refunded.join(earned, "month", "left")
+    ref = F.round(F.col("_ref"), 2)
+    return joined.select(
+        "month",
+        "refunds",
+        "refunded_orders",
+        ref.cast("double").alias("refund_amount"),
+        to_double(F.col("_rev")).alias("recognized_revenue"),
+        F.when(F.col("_rev") != 0, money_percent(ref, F.col("_rev"))).alias("refund_share_percent"),
+    ).orderBy("month")
+
+
+REVENUE_BY_PAYMENT_METHOD_SQL = """
+SELECT payment_method, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT CASE WHEN is_paid_order THEN order_id END) AS BIGINT) AS paid_orders,
+       CAST(round(sum(CAST(recognized_revenue AS DECIMAL(38,2))), 2) AS DOUBLE) AS revenue
+FROM fact_sales GROUP BY payment_method ORDER BY revenue DESC NULLS LAST, payment_method NULLS LAST
+"""
+
+REFUND_AMOUNT_BY_MONTH_SQL = f"""
+WITH r AS (SELECT strftime(refund_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS refunds,
+                  CAST(count(DISTINCT order_id) AS BIGINT) AS refunded_orders,
+                  round(sum(CAST(refund_amount AS DECIMAL(38,6))), 2) AS ref
+           FROM ({CLEAN_REFUNDS_SQL}) WHERE refund_date IS NOT NULL GROUP BY ALL),
+e AS (SELECT strftime(order_date, '%Y-%m') AS month, sum(CAST(recognized_revenue AS DECIMAL(38,2))) AS rev
+      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT r.month, refunds, refunded_orders, CAST(ref AS DOUBLE) AS refund_amount,
+       CAST(round(rev, 2) AS DOUBLE) AS recognized_revenue,
+       CASE WHEN rev <> 0 THEN {pct(cents('ref'), cents('rev'))} END AS refund_share_percent
+FROM r LEFT JOIN e USING (month) ORDER BY r.month
+"""

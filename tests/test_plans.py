@@ -22,7 +22,8 @@ BATCH_QUERIES = [
     "referential_integrity_report", "late_arrival_report", "customer_profile_history",
     "product_price_history", "product_copurchase_pairs", "approx_distinct_customers_by_month",
     "approx_order_value_quantiles", "approx_heavy_hitter_products", "sampled_order_audit",
-    "fact_partition_counts", "fact_row_count", "raw_row_counts",
+    "fact_partition_counts", "fact_row_count", "raw_row_counts", "revenue_by_payment_method",
+    "refund_amount_by_month",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
