@@ -28,3 +28,23 @@ def latest_per_key(df: DataFrame, key: str, ts: str = "landed_at") -> DataFrame:
     """One row per ``key``: its current version, all columns kept in order."""
     w = Window.partitionBy(key).orderBy(*version_order(df, key, ts))
     return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
+
+
+def row_fingerprint(df: DataFrame, columns: list[str] | None = None) -> list[Column]:
+    """Two 64-bit hashes that together identify a row's values (NULLs included).
+
+    Each column is hashed with its NULL flag, so NULLs in different positions
+    never look alike; the second hash starts from a different seed value.
+    Grouping by (key, fingerprint) instead of by every column lets a shuffle
+    carry 16 bytes per row rather than the whole row; two distinct rows of
+    one key are confused only if both hashes collide at once.
+    """
+    cols = columns or df.columns
+    parts: list[Column] = []
+    for c in cols:
+        parts.append(F.col(c))
+        parts.append(F.col(c).isNull())
+    return [
+        F.xxhash64(*parts).alias("_fp1"),
+        F.xxhash64(F.lit("ledgerlake-row"), *parts).alias("_fp2"),
+    ]

@@ -1,9 +1,10 @@
 """Load validation over the raw tables: profiles, duplicates, orphans, quarantine, lateness.
 
 Duplicate analysis first collapses exact repeats with a grouped count over
-all columns (which Spark pre-aggregates on the map side, so a row repeated
-millions of times becomes one row per task before the shuffle), and only
-then groups by key.
+(key, row fingerprint): a 128-bit hash of all columns stands in for the row,
+so the shuffle carries a few bytes per row instead of the whole row, and
+Spark pre-aggregates on the map side, so a row repeated millions of times
+becomes one row per task before the shuffle. Only then does it group by key.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import is_numeric_text, parse_decimal_id, parse_iso_date, utc_date
+from ledgerlake.operators.dedup import row_fingerprint
 from ledgerlake.operators.cleaning import (
     CLEAN_CUSTOMERS_SQL,
     CLEAN_ORDER_ITEMS_SQL,
@@ -57,7 +59,9 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in tables.items():
         key = RAW_KEYS[table]
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
+        counted = df.select(key, *row_fingerprint(df)).groupBy(key, "_fp1", "_fp2").agg(
+            F.count(F.lit(1)).alias("_m")
+        )
         per_key = counted.groupBy(key).agg(
             F.count(F.lit(1)).alias("_versions"), F.sum("_m").alias("_rows")
         )
@@ -95,7 +99,9 @@ def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in tables.items():
         key = RAW_KEYS[table]
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
+        counted = df.select(key, "landed_at", *row_fingerprint(df)).groupBy(key, "_fp1", "_fp2").agg(
+            F.count(F.lit(1)).alias("_m"), F.min("landed_at").alias("landed_at")
+        )
         per_key = counted.groupBy(key).agg(
             F.sum("_m").cast("bigint").alias("row_count"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),
