@@ -55,42 +55,44 @@ def _extra_checks(table: str) -> dict[str, Column]:
 
 
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table, check) with the number of failing rows; every check present."""
+    """One row per (table, check) with the number of failing rows; every check present.
+
+    One scan per table: rows are grouped by (key, row fingerprint) together
+    with their check flags (identical rows share every flag), then folded per
+    key and finally into one row of counts that is unpivoted into checks.
+    """
     parts = []
     for table, df in tables.items():
         key = RAW_KEYS[table]
-        counted = df.select(key, *row_fingerprint(df)).groupBy(key, "_fp1", "_fp2").agg(
-            F.count(F.lit(1)).alias("_m")
+        checks = {f"null_{c}": F.col(c).isNull() for c in df.columns}
+        checks.update(_extra_checks(table))
+        names = list(checks)
+        flagged = df.select(
+            key, *row_fingerprint(df), *[checks[n].cast("int").alias(f"_f{i}") for i, n in enumerate(names)]
+        )
+        counted = flagged.groupBy(key, "_fp1", "_fp2").agg(
+            F.count(F.lit(1)).alias("_m"), *[F.max(f"_f{i}").alias(f"_f{i}") for i in range(len(names))]
         )
         per_key = counted.groupBy(key).agg(
-            F.count(F.lit(1)).alias("_versions"), F.sum("_m").alias("_rows")
+            F.count(F.lit(1)).alias("_versions"),
+            F.sum("_m").alias("_rows"),
+            *[F.sum(F.col("_m") * F.col(f"_f{i}")).alias(f"_f{i}") for i in range(len(names))],
         )
-        dup = per_key.agg(
+        totals = per_key.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
-            F.coalesce(F.sum("_versions"), F.lit(0)).alias("_distinct"),
-            F.coalesce(F.sum(F.when(F.col("_versions") > 1, F.col("_rows"))), F.lit(0)).alias(
-                "versioned_key_rows"
-            ),
-        ).select(
-            F.lit(table).alias("table_name"),
-            F.stack(
-                F.lit(3),
-                F.lit("rows"), F.col("rows"),
-                F.lit("repeated_rows"), F.col("rows") - F.col("_distinct"),
-                F.lit("versioned_key_rows"), F.col("versioned_key_rows"),
-            ).alias("check_name", "failed_rows"),
+            (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_versions"), F.lit(0))).alias("repeated_rows"),
+            F.coalesce(F.sum(F.when(F.col("_versions") > 1, F.col("_rows"))), F.lit(0)).alias("versioned_key_rows"),
+            *[F.coalesce(F.sum(f"_f{i}"), F.lit(0)).alias(n) for i, n in enumerate(names)],
         )
-        checks = {f"null_{c}": F.col(c).isNull() for c in df.columns}
-        checks.update(_extra_checks(table))
-        counts = df.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()])
-        stacked = counts.select(
-            F.lit(table).alias("table_name"),
-            F.stack(
-                F.lit(len(checks)), *[x for name in checks for x in (F.lit(name), F.col(name))]
-            ).alias("check_name", "failed_rows"),
+        all_checks = ["rows", "repeated_rows", "versioned_key_rows"] + names
+        parts.append(
+            totals.select(
+                F.lit(table).alias("table_name"),
+                F.stack(
+                    F.lit(len(all_checks)), *[x for n in all_checks for x in (F.lit(n), F.col(n).cast("bigint"))]
+                ).alias("check_name", "failed_rows"),
+            )
         )
-        parts.append(dup.select("table_name", "check_name", F.col("failed_rows").cast("bigint")))
-        parts.append(stacked.select("table_name", "check_name", F.col("failed_rows").cast("bigint")))
     return _union_all(parts)
 
 
