@@ -551,7 +551,8 @@ def customer_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
 def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4) -> DataFrame:
     """Build the fact through ``batches`` landing-time batches; return the final fact."""
     raw = raw_tables(spark, source).by_name()
-    refresher = incremental.IncrementalFact(spark, session.new_run_dir(spark, "incremental"))
+    buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, t) for t in RAW_TABLES])
+    refresher = incremental.IncrementalFact(spark, session.new_run_dir(spark, "incremental"), buckets)
     for cutoff in incremental.landing_cutoffs(raw, batches):
         refresher.run_until(raw, cutoff)
     return refresher.fact()
@@ -559,7 +560,8 @@ def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4)
 
 def upsert_latest_orders(spark: SparkSession, source: str, days_per_commit: int = 31) -> DataFrame:
     """Merge every landing day of raw orders into a current-orders table; return it."""
-    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "current_orders"))
+    buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, "raw_orders")])
+    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "current_orders"), buckets)
     table.catch_up(raw_io.read_raw_table(spark, source, "raw_orders"), days_per_commit)
     return table.read()
 

@@ -111,3 +111,19 @@ def list_folders(spark: SparkSession, pattern: str) -> list[str]:
     if statuses is None:
         return []
     return [st.getPath().toString() for st in statuses if st.isDirectory()]
+
+
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Bytes stored under the given paths (metadata only)."""
+    size = 0
+    for p in paths:
+        jpath, fs = _hadoop_fs(spark, p)
+        if fs.exists(jpath):
+            size += int(fs.getContentSummary(jpath).getLength())
+    return size
+
+
+def buckets_for(spark: SparkSession, paths: list[str], bytes_per_bucket: int = 1 << 30) -> int:
+    """A hash-bucket count that keeps about ``bytes_per_bucket`` of state per bucket (8 to 4096)."""
+    want = -(-total_bytes(spark, paths) // bytes_per_bucket)
+    return int(min(4096, max(8, want)))
