@@ -581,7 +581,8 @@ def stream_bronze_order_items(spark: SparkSession, source: str) -> DataFrame:
 def stream_daily_sales_late_aware(spark: SparkSession, source: str) -> DataFrame:
     """Stream raw order lines into per-date units with late lines apart; return the result."""
     run = session.new_run_dir(spark, "daily_sales_stream")
-    job = daily_sales.DailySalesStream(spark, source, run)
+    buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, "raw_order_items")])
+    job = daily_sales.DailySalesStream(spark, source, run, buckets)
     job.run(f"{run}/_checkpoint")
     return job.result()
 
@@ -589,6 +590,7 @@ def stream_daily_sales_late_aware(spark: SparkSession, source: str) -> DataFrame
 def stream_summary_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Stream all six raw tables into an incrementally kept fact and KPI row; return the row."""
     run = session.new_run_dir(spark, "summary_stream")
-    job = summary.SummaryStream(spark, source, run)
+    buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, t) for t in RAW_TABLES])
+    job = summary.SummaryStream(spark, source, run, buckets)
     job.run(f"{run}/_checkpoint")
     return job.result()

@@ -38,12 +38,12 @@ RESULT_SCHEMA = "order_date DATE, lines BIGINT, units BIGINT, late_lines BIGINT,
 
 
 class DailySalesStream:
-    def __init__(self, spark: SparkSession, source: str, root: str) -> None:
+    def __init__(self, spark: SparkSession, source: str, root: str, buckets: int = 16) -> None:
         self.spark = spark
         self.source = source
         self.root = root.rstrip("/")
         self.lines = CurrentVersions(
-            spark, f"{self.root}/state/raw_order_items", "order_item_id", RAW_SCHEMAS["raw_order_items"]
+            spark, f"{self.root}/state/raw_order_items", "order_item_id", RAW_SCHEMAS["raw_order_items"], buckets
         )
         self.marker = f"{self.root}/_result"
 

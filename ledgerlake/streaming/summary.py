@@ -18,11 +18,11 @@ from ledgerlake.streaming.sources import all_raw_streams, split_wide_batch
 
 
 class SummaryStream:
-    def __init__(self, spark: SparkSession, source: str, root: str) -> None:
+    def __init__(self, spark: SparkSession, source: str, root: str, buckets: int = 16) -> None:
         self.spark = spark
         self.source = source
         self.root = root.rstrip("/")
-        self.fact = IncrementalFact(spark, f"{self.root}/fact")
+        self.fact = IncrementalFact(spark, f"{self.root}/fact", buckets)
         self.kpi_path = f"{self.root}/summary"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
