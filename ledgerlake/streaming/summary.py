@@ -3,7 +3,10 @@
 All six raw tables are read as one tagged stream. Every micro-batch is
 applied to an incrementally maintained fact (the same procedure as the
 landing-time batch refresh: affected orders recomputed, touched partitions
-rewritten), after which the KPI row is recomputed from the fact and stored.
+rewritten). The KPIs are sums that decompose over orders, so each
+micro-batch adds the new contribution of its affected orders and subtracts
+their old one into a one-row running-totals table; the KPI row is derived
+from those totals without rescanning the fact.
 Late rows and later versions of keys change earlier results, so the final
 row equals the batch summary over the same rows, whatever the arrival order.
 """
@@ -13,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.incremental import IncrementalFact
-from ledgerlake.plans.metrics import summary_metrics
 from ledgerlake.streaming.sources import all_raw_streams, split_wide_batch
 
 
@@ -22,12 +24,12 @@ class SummaryStream:
         self.spark = spark
         self.source = source
         self.root = root.rstrip("/")
-        self.fact = IncrementalFact(spark, f"{self.root}/fact", buckets)
+        self.fact = IncrementalFact(spark, f"{self.root}/fact", buckets, track_totals=True)
         self.kpi_path = f"{self.root}/summary"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.fact.apply(split_wide_batch(batch), f"stream-{batch_id:012d}")
-        summary_metrics(self.fact.fact()).coalesce(1).write.mode("overwrite").parquet(self.kpi_path)
+        self.fact.summary().coalesce(1).write.mode("overwrite").parquet(self.kpi_path)
 
     def run(self, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
         query = (

@@ -76,3 +76,19 @@ def test_summary_stream_ends_equal_to_batch_summary(spark, sf_small):
     job.run(f"{run}/cp")
     expected = duck_rows(sf_small, over_fact_sql(SUMMARY_METRICS_SQL))
     assert_same_rows(job.result().collect(), expected)
+
+
+def test_running_totals_match_batch_summary_for_any_boundaries(spark, sf_small):
+    from ledgerlake.plans.incremental import IncrementalFact
+
+    raw = jobs.raw_tables(spark, sf_small).by_name()
+    expected = duck_rows(sf_small, over_fact_sql(SUMMARY_METRICS_SQL))
+    refresher = IncrementalFact(spark, session.new_run_dir(spark, "totals"), buckets=4, track_totals=True)
+    assert refresher.summary().first().total_orders == 0
+    cuts = landing_cutoffs(raw, 3)
+    for c in cuts:
+        refresher.run_until(raw, c)
+    # A replayed batch leaves the totals alone.
+    window = {t: df.where(df.landed_at > cuts[1]) for t, df in raw.items()}
+    refresher.apply(window, cuts[2].strftime("%Y%m%dT%H%M%S%f"))
+    assert_same_rows(refresher.summary().collect(), expected)
