@@ -204,3 +204,45 @@ def test_csv_landing_round_trips(spark, sf_small, odd_dir, which):
     # Landing again replaces the earlier content.
     land_raw_csv(tables, root).collect()
     assert read_raw_csv_text(spark, root, "raw_orders").count() == tables["raw_orders"].count()
+
+
+def test_store_items_from_built_rows(spark):
+    # Made-up fact lines with odd values: NULL category and region, a product
+    # named like a number, a line without a price and a line without a date.
+    from ledgerlake.schemas import FACT_SCHEMA
+
+    def line(item, order, category, region, name, qty, rev, refunded, date):
+        row = {f.name: None for f in FACT_SCHEMA.fields}
+        row.update(
+            order_id=order, order_item_id=item, category=category, region=region, product_name=name,
+            quantity=qty, recognized_revenue=rev, line_item_revenue=rev, is_refunded=refunded,
+            order_date=date, order_year=date.year if date else None, order_month=date.month if date else None,
+        )
+        return tuple(row[f.name] for f in FACT_SCHEMA.fields)
+
+    d = dt.date(2026, 3, 1)
+    rows = [
+        line(1, 10, None, None, "001", 2, 12.0, True, d),
+        line(2, 10, "Toys", None, "Kite", 1, 0.0, None, d),
+        line(3, 11, "Toys", "west", "Kite", 3, None, None, None),
+    ]
+    fact = spark.createDataFrame(rows, FACT_SCHEMA)
+    path = session.new_run_dir(spark, "test-store-built")
+    store.refresh_metric_store(fact, path, T1)
+    s = store.read_metric_store(spark, path)
+    cats = _store_rows(s, "revenue_by_category")
+    assert set(cats) == {"__null__", "Toys"}
+    assert cats["__null__"] == {"revenue": 12}
+    top = _store_rows(s, "top_products")
+    assert top["001"]["product_name"] == "001" and isinstance(top["001"]["product_name"], str)
+    months = _store_rows(s, "monthly_revenue")
+    # The undated line's group keeps its key and omits the NULL revenue.
+    assert months["__null__"] == {}
+    assert months["2026-03"] == {"order_year": 2026, "order_month": 3, "revenue": 12}
+    summary = _store_rows(s, "summary")["latest"]
+    assert summary == {"total_revenue": 12, "total_orders": 2, "avg_order_value": 6, "refund_rate_percent": 33.33}
+    # An empty fact empties every metric group but the status item.
+    store.refresh_metric_store(fact.limit(0), path, T2)
+    s = store.read_metric_store(spark, path)
+    assert {r.metric_name for r in s.collect()} == {"summary", "pipeline_status"}
+    assert _store_rows(s, "summary")["latest"] == {"total_orders": 0}
