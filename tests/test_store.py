@@ -246,3 +246,18 @@ def test_store_items_from_built_rows(spark):
     s = store.read_metric_store(spark, path)
     assert {r.metric_name for r in s.collect()} == {"summary", "pipeline_status"}
     assert _store_rows(s, "summary")["latest"] == {"total_orders": 0}
+
+
+def _without_status(df):
+    return sorted(df.where("metric_name <> 'pipeline_status'").collect())
+
+
+def test_command_line_nightly_run(spark, sf_small):
+    from ledgerlake.__main__ import main
+
+    run = session.new_run_dir(spark, "test-cli")
+    assert main(["nightly", "--source", sf_small, "--target", f"{run}/fact", "--store", f"{run}/store",
+                 "--refreshed-at", "2027-01-01T00:00:00+00:00"]) == 0
+    s = store.read_metric_store(spark, f"{run}/store")
+    expected = jobs.refresh_metric_store(spark, sf_small)
+    assert _without_status(s) == _without_status(expected)
