@@ -7,9 +7,10 @@ used for positions and shares run over a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.formatting import percent_text, short_label, thousands, whole_dollars
 from ledgerlake.functions.money import money_percent
 from ledgerlake.functions.reference_sql import cents, pct
 from ledgerlake.plans.metrics import (
@@ -61,43 +62,24 @@ def dashboard_series(
     ).orderBy("series", "position")
 
 
-def _strip_zeros(text: Column) -> Column:
-    return F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
-
-
 def format_report(top: DataFrame) -> DataFrame:
     """A text report of top products: truncated names, separators, dollars, percents.
 
     Names longer than 18 characters are cut to 18 plus ``...``; units get
     comma separators; revenue is rounded half up to whole dollars with the
     sign before ``$``; the share of the listed revenue is rounded to 2 places
-    without trailing zeros.
+    without trailing zeros. The share's total is a window over the listed
+    rows, at most the top-n.
     """
-    name = F.col("product_name")
-    label = F.when(name.isNull(), F.lit("")).when(
-        F.char_length(name) <= 18, name
-    ).otherwise(F.concat(F.substring(name, 1, 18), F.lit("...")))
-    units = F.coalesce(F.format_number(F.col("units_sold"), 0), F.lit("0"))
-    dollars = F.round(F.col("revenue").cast("decimal(38,2)"), 0)
-    revenue = F.when(F.col("revenue").isNull(), F.lit("$0")).otherwise(
-        F.concat(
-            F.when(dollars < 0, F.lit("-")).otherwise(F.lit("")),
-            F.lit("$"),
-            F.format_number(F.abs(dollars), 0),
-        )
-    )
     total = F.sum(F.col("revenue").cast("decimal(38,2)")).over(Window.partitionBy(F.lit(1)))
-    share = money_percent(F.col("revenue").cast("decimal(38,2)"), total).cast("decimal(38,2)")
-    share_text = F.when(
-        total.isNull() | (total == 0) | share.isNull(), F.lit("0%")
-    ).otherwise(F.concat(_strip_zeros(share.cast("string")), F.lit("%")))
+    share = F.when(total != 0, money_percent(F.col("revenue").cast("decimal(38,2)"), total))
     return top.select(
         F.col("metric_key").cast("int").alias("rank"),
-        label.alias("product_label"),
+        short_label(F.col("product_name")).alias("product_label"),
         "category",
-        units.alias("units_text"),
-        revenue.alias("revenue_text"),
-        share_text.alias("share_text"),
+        thousands(F.col("units_sold")).alias("units_text"),
+        whole_dollars(F.col("revenue")).alias("revenue_text"),
+        percent_text(share).alias("share_text"),
     ).orderBy("rank")
 
 

@@ -261,3 +261,24 @@ def test_command_line_nightly_run(spark, sf_small):
     s = store.read_metric_store(spark, f"{run}/store")
     expected = jobs.refresh_metric_store(spark, sf_small)
     assert _without_status(s) == _without_status(expected)
+
+
+def test_display_formats(spark):
+    from ledgerlake.functions import formatting as fmt
+
+    df = spark.createDataFrame(
+        [(1234.5, 1234567, 12.5, "abcdefghijklmnopqrstu", dt.datetime(2027, 1, 1, 13, 5)),
+         (None, None, None, None, None),
+         (-0.4, 0, 10.0, "short", dt.datetime(2027, 1, 1, 0, 0))],
+        "amount DOUBLE, n BIGINT, pct DOUBLE, name STRING, ts TIMESTAMP",
+    )
+    rows = df.select(
+        fmt.whole_dollars(F.col("amount")).alias("d"),
+        fmt.thousands(F.col("n")).alias("t"),
+        fmt.percent_text(F.col("pct")).alias("p"),
+        fmt.short_label(F.col("name")).alias("l"),
+        fmt.medium_datetime(F.col("ts")).alias("m"),
+    ).collect()
+    assert tuple(rows[0]) == ("$1,235", "1,234,567", "12.5%", "abcdefghijklmnopqr...", "Jan 1, 2027, 1:05 PM")
+    assert tuple(rows[1]) == ("$0", "0", "0%", "", "N/A")
+    assert tuple(rows[2]) == ("$0", "0", "10%", "short", "Jan 1, 2027, 12:00 AM")
