@@ -31,7 +31,8 @@ from ledgerlake.plans import (
     store,
     upserts,
 )
-from ledgerlake.schemas import RAW_TABLES
+from ledgerlake.operators.state import key_range_widths
+from ledgerlake.schemas import RAW_KEYS, RAW_TABLES
 from ledgerlake.sources import fact_store, lake
 from ledgerlake.sources import raw as raw_io
 from ledgerlake.streaming import bronze, daily_sales, summary
@@ -552,7 +553,10 @@ def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4)
     """Build the fact through ``batches`` landing-time batches; return the final fact."""
     raw = raw_tables(spark, source).by_name()
     buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, t) for t in RAW_TABLES])
-    refresher = incremental.IncrementalFact(spark, session.new_run_dir(spark, "incremental"), buckets)
+    widths = key_range_widths(raw, RAW_KEYS, buckets)
+    refresher = incremental.IncrementalFact(
+        spark, session.new_run_dir(spark, "incremental"), buckets, range_widths=widths
+    )
     for cutoff in incremental.landing_cutoffs(raw, batches):
         refresher.run_until(raw, cutoff)
     return refresher.fact()
@@ -561,8 +565,10 @@ def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4)
 def upsert_latest_orders(spark: SparkSession, source: str, days_per_commit: int = 31) -> DataFrame:
     """Merge every landing day of raw orders into a current-orders table; return it."""
     buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, "raw_orders")])
-    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "current_orders"), buckets)
-    table.catch_up(raw_io.read_raw_table(spark, source, "raw_orders"), days_per_commit)
+    raw_orders = raw_io.read_raw_table(spark, source, "raw_orders")
+    width = key_range_widths({"raw_orders": raw_orders}, RAW_KEYS, buckets)["raw_orders"]
+    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "current_orders"), buckets, width)
+    table.catch_up(raw_orders, days_per_commit)
     return table.read()
 
 

@@ -27,10 +27,12 @@ from ledgerlake.schemas import RAW_SCHEMAS
 class CurrentOrders:
     """The current-orders table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, range_width: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = CurrentVersions(spark, f"{self.root}/current_orders", "order_id", RAW_SCHEMAS["raw_orders"], buckets)
+        self.table = CurrentVersions(
+            spark, f"{self.root}/current_orders", "order_id", RAW_SCHEMAS["raw_orders"], buckets, range_width=range_width
+        )
         self.marker = f"{self.root}/_last_day"
 
     def last_day(self) -> dt.date | None:

@@ -131,3 +131,31 @@ def test_moved_order_empties_its_old_month(spark):
     assert {(r.order_id, r.order_year, r.order_month) for r in after} == {(1, 2026, 3)}
     assert refresher.fact().where("order_year = 2026 AND order_month IN (1, 2)").count() == 0
     assert_same_rows(after, duck_rows(src, FACT_SALES_SQL))
+
+
+def test_range_layout_gives_the_same_state_and_fact(spark, sf_small):
+    from ledgerlake.operators.state import key_range_widths
+    from ledgerlake.schemas import RAW_KEYS
+
+    raw = jobs.raw_tables(spark, sf_small).by_name()
+    widths = key_range_widths(raw, RAW_KEYS, 6)
+    refresher = incremental.IncrementalFact(spark, session.new_run_dir(spark, "inc"), 6, range_widths=widths)
+    for c in incremental.landing_cutoffs(raw, 3):
+        refresher.run_until(raw, c)
+    assert_same_rows(refresher.fact().collect(), duck_rows(sf_small, FACT_SALES_SQL))
+    # The layout is recorded: a new handle on the same state ignores other widths.
+    again = incremental.IncrementalFact(spark, refresher.root, 6, range_widths={t: 1 for t in widths})
+    assert again.states["raw_orders"]._layout_now() == ("range", widths["raw_orders"])
+
+
+def test_range_layout_touches_few_buckets_for_recent_keys(spark, sf_small):
+    from ledgerlake.operators.state import key_range_widths
+    from ledgerlake.schemas import RAW_KEYS
+
+    raw = read_raw_table(spark, sf_small, "raw_orders")
+    width = key_range_widths({"raw_orders": raw}, RAW_KEYS, 16)["raw_orders"]
+    table = CurrentVersions(spark, session.new_run_dir(spark, "cv"), "order_id", RAW_SCHEMAS["raw_orders"], 16, range_width=width)
+    table.merge(raw)
+    newest = raw.orderBy(raw.order_id.desc()).limit(20)
+    touched = newest.select(table.bucket().alias("b")).distinct().count()
+    assert touched <= 2
