@@ -43,6 +43,7 @@ DEFAULT_REFRESH_TIME = _dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc
 
 
 def raw_tables(spark: SparkSession, source: str) -> raw_io.RawTables:
+    """The six raw Parquet tables of a source folder."""
     return raw_io.read_raw_tables(spark, source)
 
 
@@ -77,18 +78,22 @@ def build_fact_sales(spark: SparkSession, source: str, target: str | None = None
 
 
 def read_fact_partitioned(spark: SparkSession, source: str) -> DataFrame:
+    """The written fact read back with partition discovery, in documented column order and types."""
     return curated_fact(spark, source)
 
 
 def fact_row_count(spark: SparkSession, source: str) -> DataFrame:
+    """Number of rows of the curated fact."""
     return metrics.fact_row_count(curated_fact(spark, source))
 
 
 def fact_partition_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Lines, orders and revenue per written year-month partition, to validate a fact write."""
     return metrics.fact_partition_counts(curated_fact(spark, source))
 
 
 def raw_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Row count of each raw table, repeats and NULL rows included."""
     return raw_io.raw_row_counts(raw_tables(spark, source))
 
 
@@ -103,43 +108,53 @@ def preview_table(spark: SparkSession, source: str, table: str = "raw_orders", n
 
 
 def clean_customers(spark: SparkSession, source: str) -> DataFrame:
+    """One current, typed row per customer."""
     return cleaning.clean_customers(raw_io.read_raw_table(spark, source, "raw_customers"))
 
 
 def clean_products(spark: SparkSession, source: str) -> DataFrame:
+    """One current row per product; names and categories kept exactly."""
     return cleaning.clean_products(raw_io.read_raw_table(spark, source, "raw_products"))
 
 
 def clean_orders(spark: SparkSession, source: str) -> DataFrame:
+    """One current, typed row per order, orders without a customer kept."""
     return cleaning.clean_orders(raw_io.read_raw_table(spark, source, "raw_orders"))
 
 
 def clean_order_items(spark: SparkSession, source: str) -> DataFrame:
+    """Current line versions with a positive quantity."""
     return cleaning.clean_order_items(raw_io.read_raw_table(spark, source, "raw_order_items"))
 
 
 def clean_payments(spark: SparkSession, source: str) -> DataFrame:
+    """One current, normalised row per payment."""
     return cleaning.clean_payments(raw_io.read_raw_table(spark, source, "raw_payments"))
 
 
 def clean_refunds(spark: SparkSession, source: str) -> DataFrame:
+    """One current, typed row per refund."""
     return cleaning.clean_refunds(raw_io.read_raw_table(spark, source, "raw_refunds"))
 
 
 def payments_by_order(spark: SparkSession, source: str) -> DataFrame:
+    """Payments rolled up per order: method, status, amount and paid/refunded flags."""
     return rollups.payments_by_order(clean_payments(spark, source))
 
 
 def refunds_by_order(spark: SparkSession, source: str) -> DataFrame:
+    """Refunds rolled up per order: total amount, a reason and the latest date."""
     return rollups.refunds_by_order(clean_refunds(spark, source))
 
 
 def order_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Amount due per order over all its current lines, floored at zero."""
     lines = cleaning.latest_order_items(raw_io.read_raw_table(spark, source, "raw_order_items"))
     return rollups.order_totals(lines)
 
 
 def refunded_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Refunded payments of existing orders with the order date."""
     return rollups.refunded_payments(clean_payments(spark, source), clean_orders(spark, source))
 
 
@@ -149,50 +164,62 @@ def refunded_payments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def summary_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Headline KPIs: revenue, distinct orders, average order value, refunded share of lines."""
     return metrics.summary_metrics(curated_fact(spark, source))
 
 
 def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Recognized revenue per year-month, oldest first."""
     return metrics.monthly_revenue(curated_fact(spark, source))
 
 
 def revenue_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Recognized revenue per category, highest first."""
     return metrics.revenue_by_category(curated_fact(spark, source))
 
 
 def refund_rate_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Refunded share of lines per category, highest first."""
     return metrics.refund_rate_by_category(curated_fact(spark, source))
 
 
 def refund_rate_by_region(spark: SparkSession, source: str) -> DataFrame:
+    """Refunded share of lines per order region."""
     return metrics.refund_rate_by_region(curated_fact(spark, source))
 
 
 def orders_by_region(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct orders and revenue per order region, highest revenue first."""
     return metrics.orders_by_region(curated_fact(spark, source))
 
 
 def revenue_by_state(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct orders and revenue per customer state, highest revenue first."""
     return metrics.revenue_by_state(curated_fact(spark, source))
 
 
 def daily_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Recognized revenue per order date, oldest first."""
     return metrics.daily_revenue(curated_fact(spark, source))
 
 
 def revenue_by_month_of_year(spark: SparkSession, source: str, year: int = 2026) -> DataFrame:
+    """Revenue per month of one year, reading only that year's partitions."""
     return metrics.revenue_by_month_of_year(curated_fact(spark, source), year)
 
 
 def top_products(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
+    """The n best-earning (name, category) products with units and a rank key."""
     return metrics.top_products(curated_fact(spark, source), n)
 
 
 def refund_overview(spark: SparkSession, source: str) -> DataFrame:
+    """Per-category refund rates rolled up to one weighted rate."""
     return metrics.refund_overview(metrics.refund_rate_by_category(curated_fact(spark, source)))
 
 
 def highest_refund_category(spark: SparkSession, source: str) -> DataFrame:
+    """The category with the highest refund rate, or N/A."""
     return metrics.highest_refund_category(
         metrics.refund_rate_by_category(curated_fact(spark, source))
     )
@@ -204,15 +231,18 @@ def highest_refund_category(spark: SparkSession, source: str) -> DataFrame:
 
 
 def raw_schema_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Table, position, name and SQL type of every raw column, as stored."""
     return lake.raw_schema_catalog(spark, source)
 
 
 def land_raw_csv(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Land every raw table as header-first CSV and report what reads back."""
     root = root or session.new_run_dir(spark, "raw_zone")
     return lake.land_raw_csv(raw_tables(spark, source).by_name(), root)
 
 
 def register_lake_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Register raw tables and the partitioned fact in a raw and a curated database."""
     warehouse = f"{session.work_root(spark)}/warehouse"
     return lake.register_lake_tables(spark, source, written_fact_path(spark, source), warehouse)
 
@@ -265,6 +295,7 @@ def written_store_path(spark: SparkSession, source: str) -> str:
 
 
 def metric_store(spark: SparkSession, source: str) -> DataFrame:
+    """The metric store refreshed from this source's fact."""
     return store.read_metric_store(spark, written_store_path(spark, source))
 
 
@@ -286,18 +317,22 @@ def replace_metric_group(spark: SparkSession, source: str) -> DataFrame:
 
 
 def get_metric_item(spark: SparkSession, source: str) -> DataFrame:
+    """The summary item of the store with typed attributes."""
     return store.get_metric_item(metric_store(spark, source), "summary", "latest")
 
 
 def get_metric_group(spark: SparkSession, source: str) -> DataFrame:
+    """Every monthly-revenue item of the store with typed attributes, by key."""
     return store.get_metric_group(metric_store(spark, source), "monthly_revenue")
 
 
 def export_metrics_json(spark: SparkSession, source: str) -> DataFrame:
+    """One JSON document per metric group, as a dashboard API serves it."""
     return store.export_metrics_json(metric_store(spark, source))
 
 
 def metric_store_consistency_check(spark: SparkSession, source: str) -> DataFrame:
+    """Stored breakdowns checked against the stored summary."""
     return store.consistency_checks(metric_store(spark, source))
 
 
@@ -323,6 +358,7 @@ def nightly_refresh(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dashboard_series(spark: SparkSession, source: str) -> DataFrame:
+    """The dashboard's five series as (series, position, label, value) rows in display order."""
     fact = curated_fact(spark, source)
     return reports.dashboard_series(
         metrics.monthly_revenue(fact),
@@ -334,6 +370,7 @@ def dashboard_series(spark: SparkSession, source: str) -> DataFrame:
 
 
 def format_report(spark: SparkSession, source: str) -> DataFrame:
+    """The top products as display text: short names, separators, dollars, percents."""
     return reports.format_report(metrics.top_products(curated_fact(spark, source), 10))
 
 
@@ -343,100 +380,124 @@ def format_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer with quintile scores."""
     return customers.customer_rfm(curated_fact(spark, source))
 
 
 def top_customers(spark: SparkSession, source: str) -> DataFrame:
+    """The hundred customers with the most revenue."""
     return customers.top_customers(curated_fact(spark, source), 100)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Customers of each first-order month who order again k months later."""
     return customers.cohort_retention(curated_fact(spark, source))
 
 
 def new_vs_returning_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's customers and revenue split into first-time and returning."""
     return customers.new_vs_returning_revenue(curated_fact(spark, source))
 
 
 def signup_to_first_order(spark: SparkSession, source: str) -> DataFrame:
+    """Days from signup to first order per customer."""
     return customers.signup_to_first_order(curated_fact(spark, source), clean_customers(spark, source))
 
 
 def average_order_value_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, revenue and revenue per order for each month."""
     return sales.average_order_value_by_month(curated_fact(spark, source))
 
 
 def month_over_month_growth(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly revenue beside the previous calendar month's, with growth."""
     return sales.month_over_month_growth(metrics.monthly_revenue(curated_fact(spark, source)))
 
 
 def revenue_running_total(spark: SparkSession, source: str) -> DataFrame:
+    """Daily revenue with running and year-to-date totals."""
     return sales.revenue_running_total(metrics.daily_revenue(curated_fact(spark, source)))
 
 
 def category_share_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Each category's share of its month's revenue."""
     return sales.category_share_by_month(curated_fact(spark, source))
 
 
 def top_products_per_category(spark: SparkSession, source: str) -> DataFrame:
+    """The three best-selling products by units within each category."""
     return sales.top_products_per_category(curated_fact(spark, source), 3)
 
 
 def basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
+    """How many orders have one, two, three or more lines."""
     return sales.basket_size_distribution(curated_fact(spark, source))
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue, lines and orders for every region x category combination with subtotals."""
     return sales.sales_cube(curated_fact(spark, source))
 
 
 def product_sales_velocity(spark: SparkSession, source: str) -> DataFrame:
+    """Units per product and day with the trailing seven-day total."""
     return sales.product_sales_velocity(curated_fact(spark, source))
 
 
 def daily_revenue_anomalies(spark: SparkSession, source: str) -> DataFrame:
+    """Days whose revenue departs from the previous four weeks by over three deviations."""
     return sales.daily_revenue_anomalies(metrics.daily_revenue(curated_fact(spark, source)))
 
 
 def median_order_value_by_region(spark: SparkSession, source: str) -> DataFrame:
+    """Exact quartiles of order value per region."""
     return sales.median_order_value_by_region(curated_fact(spark, source))
 
 
 def orders_missing_payment(spark: SparkSession, source: str) -> DataFrame:
+    """Completed orders with lines but no paid payment."""
     return sales.orders_missing_payment(curated_fact(spark, source))
 
 
 def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Payments, orders and amounts per payment method and status."""
     return payments.payment_method_mix(clean_payments(spark, source))
 
 
 def refund_reason_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    """Refunds, refunded orders and money per refund reason."""
     return payments.refund_reason_breakdown(clean_refunds(spark, source))
 
 
 def refund_lag_distribution(spark: SparkSession, source: str) -> DataFrame:
+    """Histogram of days from order to refund with cumulative share."""
     return payments.refund_lag_distribution(clean_refunds(spark, source), clean_orders(spark, source))
 
 
 def order_status_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per month and status, including orders without lines."""
     return payments.order_status_by_month(clean_orders(spark, source))
 
 
 def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Amount due against amount paid per order, classified."""
     return payments.payment_reconciliation(
         clean_orders(spark, source), order_totals(spark, source), clean_payments(spark, source)
     )
 
 
 def revenue_by_payment_method(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, lines, paid orders and revenue per payment method of the order."""
     return payments.revenue_by_payment_method(curated_fact(spark, source))
 
 
 def refund_amount_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Refunded money per refund month beside that month's recognized revenue."""
     return payments.refund_amount_by_month(clean_refunds(spark, source), curated_fact(spark, source))
 
 
 def price_deviation_report(spark: SparkSession, source: str) -> DataFrame:
+    """Sale prices against catalog price per product."""
     return payments.price_deviation_report(clean_order_items(spark, source), clean_products(spark, source))
 
 
@@ -446,10 +507,12 @@ def price_deviation_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, source: str) -> DataFrame:
+    """Failing-row counts for every load-validation check of every raw table."""
     return quality.data_quality_report(raw_tables(spark, source).by_name())
 
 
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
+    """Every raw key seen more than once, with row and version counts."""
     return quality.duplicate_key_report(raw_tables(spark, source).by_name())
 
 
@@ -467,6 +530,7 @@ def quarantine_bad_rows(spark: SparkSession, source: str, target: str | None = N
 
 
 def referential_integrity_report(spark: SparkSession, source: str) -> DataFrame:
+    """References that point at nothing, per relation."""
     return quality.referential_integrity_report(
         clean_orders(spark, source),
         clean_order_items(spark, source),
@@ -478,15 +542,18 @@ def referential_integrity_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, source: str) -> DataFrame:
+    """How late order and line rows land, per landing day."""
     raw = raw_tables(spark, source)
     return quality.late_arrival_report(raw.orders, raw.order_items, clean_orders(spark, source))
 
 
 def customer_profile_history(spark: SparkSession, source: str) -> DataFrame:
+    """Dated history of customer profile versions."""
     return history.customer_profile_history(raw_io.read_raw_table(spark, source, "raw_customers"))
 
 
 def product_price_history(spark: SparkSession, source: str) -> DataFrame:
+    """Dated history of catalog prices."""
     return history.product_price_history(raw_io.read_raw_table(spark, source, "raw_products"))
 
 
@@ -496,18 +563,22 @@ def product_price_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def product_copurchase_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """Product pairs bought together in at least five orders, with Jaccard similarity."""
     return baskets.product_copurchase_pairs(curated_fact(spark, source), 5)
 
 
 def frequent_itemsets(spark: SparkSession, source: str) -> DataFrame:
+    """Product sets in at least 0.2% of baskets (FP-growth)."""
     return baskets.frequent_itemsets(curated_fact(spark, source), 0.002)
 
 
 def association_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Rules from the frequent product sets with confidence and lift."""
     return baskets.association_rules(curated_fact(spark, source), 0.002, 0.1)
 
 
 def product_affinity_components(spark: SparkSession, source: str) -> DataFrame:
+    """Connected product clusters of the co-purchase graph without the best seller."""
     return baskets.product_affinity_components(curated_fact(spark, source), 5)
 
 
@@ -517,30 +588,37 @@ def product_affinity_components(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
     return approx.approx_distinct_customers_by_month(curated_fact(spark, source))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per region."""
     return approx.approx_order_value_quantiles(curated_fact(spark, source))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
+    """Products with at least 1% of all fact lines."""
     return approx.approx_heavy_hitter_products(curated_fact(spark, source))
 
 
 def sampled_order_audit(spark: SparkSession, source: str) -> DataFrame:
+    """A stratified 1% sample of orders per region for manual audit."""
     return approx.sampled_order_audit(curated_fact(spark, source), 0.01)
 
 
 def refund_propensity_model(spark: SparkSession, source: str) -> DataFrame:
+    """Refund probability for orders from July 2026 on, learned from earlier orders."""
     return models.refund_propensity_model(curated_fact(spark, source))
 
 
 def category_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Units forecast per category for October to December 2026."""
     return models.category_demand_forecast(curated_fact(spark, source))
 
 
 def customer_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
+    """Customer segments from k-means on recency, frequency and monetary value."""
     return models.customer_segments_kmeans(customers.customer_rfm(curated_fact(spark, source)))
 
 
