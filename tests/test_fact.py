@@ -105,3 +105,23 @@ def test_registered_tables_read_by_name(spark, sf_small):
     assert rows[("retail_curated", "fact_sales")] == jobs.curated_fact(spark, sf_small).count()
     pruned = scan_catalog_table(spark, "retail_curated", "fact_sales").where("order_year = 2026")
     assert "PartitionFilters: [isnotnull(order_year" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fact_write_keeps_few_files_per_month(spark, sf_medium):
+    import os
+
+    from ledgerlake import session
+    from ledgerlake.operators.fact import build_fact
+    from ledgerlake.sources.fact_store import write_fact_partitioned
+
+    target = session.new_run_dir(spark, "test-files")
+    write_fact_partitioned(build_fact(jobs.raw_tables(spark, sf_medium)), target)
+    local = target[len("file:"):] if target.startswith("file:") else target
+    per_folder = {}
+    for root, _dirs, files in os.walk(local):
+        parquet = [f for f in files if f.endswith(".parquet")]
+        if parquet:
+            per_folder[root] = len(parquet)
+    assert len(per_folder) >= 24
+    # Rebalanced on (year, month): a month is written by a few tasks, not by every task.
+    assert max(per_folder.values()) <= 4, per_folder
