@@ -112,8 +112,9 @@ def test_export_documents(spark, sf_small):
     assert not any(".0," in d or ".0}" in d or "E+" in d or "E7" in d for d in raw)
 
 
-def test_consistency_checks_pass(spark, sf_small):
-    rows = jobs.metric_store_consistency_check(spark, sf_small).collect()
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_consistency_checks_pass(spark, sf_small, odd_dir, which):
+    rows = jobs.metric_store_consistency_check(spark, sf_small if which == "small" else odd_dir).collect()
     assert len(rows) == 5 and all(r.passed for r in rows), rows
 
 
