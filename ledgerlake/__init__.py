@@ -10,4 +10,4 @@ Every step is a DataFrame function built from Spark built-ins, so Catalyst
 plans, prunes and pushes filters down, and the work scales with the cluster.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
