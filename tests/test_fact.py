@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_rows
+from comparing import assert_same_rows, duck_rows
 
 from ledgerlake import jobs
 from ledgerlake.operators.fact import FACT_SALES_SQL, over_fact_sql

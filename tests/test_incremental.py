@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_same_rows, duck_rows
+from comparing import assert_same_rows, duck_rows
 
 from ledgerlake import jobs, session
 from ledgerlake.operators.cleaning import CLEAN_ORDERS_SQL
