@@ -103,22 +103,38 @@ def _order(anchor: np.ndarray, content: np.ndarray) -> np.ndarray:
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch], splitters: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """A row per segment with its bucket, or only the sort keys if there are no splitters yet.
+
+    Of equal segments in a batch, two go to their bucket and prove each other
+    repeated. The others are ``settled`` by that and spread over all buckets.
+    """
     for batch in batches:
         data, offsets = arrays.text_bytes(batch.column("text"))
         ids = batch.column("doc_id").to_numpy()
+        found = []
         for lo, hi in arrays.runs(offsets):
-            doc, start, strings, anchor, content = segments(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
-            order = _order(anchor, content)
-            if splitters is None:
-                yield pa.RecordBatch.from_arrays([pa.array(order.view(np.int64))], ["order"])
-                continue
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.searchsorted(splitters, order, side="right").astype(np.int32)),
-                    pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(ids[lo + doc]), pa.array(start), pa.array(strings.astype(np.int32)),
-                ],
-                ["bucket", "anchor", "content", "doc_id", "start", "strings"],
-            )
+            doc, *rest = segments(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
+            found.append((ids[lo + doc], *rest))
+        if not found:
+            continue
+        doc, start, strings, anchor, content = (np.concatenate(c) for c in zip(*found))
+        order = _order(anchor, content)
+        if splitters is None:
+            yield pa.RecordBatch.from_arrays([pa.array(order.view(np.int64))], ["order"])
+            continue
+        by = np.lexsort((content, anchor))
+        same = np.zeros(len(by), bool)
+        same[1:] = (anchor[by][1:] == anchor[by][:-1]) & (content[by][1:] == content[by][:-1])
+        settled = np.zeros(len(by), bool)
+        settled[by[2:]] = same[2:] & same[1:-1]
+        bucket = np.where(settled, np.arange(len(by)) % (len(splitters) + 1), np.searchsorted(splitters, order, side="right"))
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(bucket.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
+                pa.array(doc), pa.array(start), pa.array(strings.astype(np.int32)), pa.array(settled),
+            ],
+            ["bucket", "anchor", "content", "doc_id", "start", "strings", "settled"],
+        )
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +155,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     for batch in batches:
+        settled = batch.column("settled").to_numpy(zero_copy_only=False)
+        if settled.any():
+            yield out(batch, np.flatnonzero(settled), True)
+            batch = batch.take(pa.array(np.flatnonzero(~settled)))
         if not batch.num_rows:
             continue
         rows = pa.concat_batches([held, batch]) if held else batch
@@ -277,7 +297,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sorted_by = ["bucket", "anchor", "content"]
     path = new_run_dir(spark, "repeats")
     texts.mapInArrow(
-        lambda b: _segment_rows(b, splitters), "bucket int, anchor bigint, content bigint, doc_id bigint, start bigint, strings int"
+        lambda b: _segment_rows(b, splitters), "bucket int, anchor bigint, content bigint, doc_id bigint, start bigint, strings int, settled boolean"
     ).repartition("bucket").sortWithinPartitions(*sorted_by).mapInArrow(
         _neighbours, "doc_id bigint, start bigint, strings int, anchor bigint, repeated boolean, single boolean"
     ).write.parquet(path)
