@@ -37,6 +37,8 @@ BREAK = b"\r\n\r\n"
 MARK = b"WARC/"
 #: Payloads of fewer bytes are stored each time they occur.
 REVISIT_BYTES = 1000
+#: At most so many repeated digests are broadcast, some 50 MB; more are joined by a shuffle.
+SENT_DIGESTS = 500_000
 #: Records leave a task in batches of about this many bytes.
 BATCH_BYTES = 8 << 20
 
@@ -52,6 +54,7 @@ def write_archives(pages: DataFrame, path: str, written_at: dt.datetime | None =
     out; a page without a url has its record id as its address. A page
     without a page_id gets a record without a number.
     """
+    work_root(pages.sparkSession)
     stamp = (written_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col("html").cast("string"), F.lit(""))
     page = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string").alias("url"), body.alias("body"))
@@ -59,8 +62,10 @@ def write_archives(pages: DataFrame, path: str, written_at: dt.datetime | None =
     repeated = (
         page.where(F.octet_length("body") >= revisit_bytes)
         .groupBy("digest").agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
+        .select("digest", "latest").checkpoint()
     )
-    page = page.join(repeated.select("digest", "latest"), "digest", "left")
+    # Pages stay where they are if the repeated digests are few enough to be sent to them.
+    page = page.join(F.broadcast(repeated) if repeated.count() <= SENT_DIGESTS else repeated, "digest", "left")
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     revisit = F.coalesce(F.col("latest") != F.coalesce("page_id", F.col("latest") - 1), F.lit(False))
     url = F.coalesce(F.regexp_replace("url", r"[\x00-\x1F\x7F]", ""), F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
