@@ -57,11 +57,10 @@ def balance(sizes: DataFrame, targets: DataFrame, most_repeats: int) -> DataFram
     """
     spark = sizes.sparkSession
     state = {r.source_key: [r.target, 0.0] for r in targets.where("target > 0").collect()}
-    schema = "source_key string, multiplier double"
     while state:
-        multipliers = spark.createDataFrame([(s, m) for s, (_, m) in state.items()], schema)
-        tilted = F.col("size").cast("decimal(20,0)") * F.exp("multiplier").cast("decimal(18,12)")
-        sums = sizes.join(F.broadcast(multipliers), "source_key").groupBy("source_key").agg(F.sum(tilted).cast("double").alias("words"))
+        multiplier = F.element_at(F.create_map(*(F.lit(x) for s, (_, m) in state.items() for x in (s, m))), F.col("source_key"))
+        tilted = F.col("size").cast("decimal(20,0)") * F.exp(multiplier).cast("decimal(18,12)")
+        sums = sizes.where(multiplier.isNotNull()).groupBy("source_key").agg(F.sum(tilted).cast("double").alias("words"))
         worst = 0.0
         for row in sums.collect():
             target, multiplier = state[row.source_key]
@@ -70,7 +69,7 @@ def balance(sizes: DataFrame, targets: DataFrame, most_repeats: int) -> DataFram
             state[row.source_key][1] = multiplier + max(-1.0, min(1.0, (target - row.words) / row.words))
         if worst < TOLERANCE:
             break
-    rates = spark.createDataFrame([(s, m) for s, (_, m) in state.items()], schema)
+    rates = spark.createDataFrame([(s, m) for s, (_, m) in state.items()], "source_key string, multiplier double")
     rate = F.least(F.round(F.exp("multiplier") * UNIT).cast("bigint"), F.lit(most_repeats * UNIT))
     return targets.join(rates, "source_key", "left").select("source_key", F.coalesce(rate, F.lit(0)).alias("rate"))
 
