@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Byte texts are hashed in runs of whole documents of about this many bytes, which keeps arrays in the CPU's cache.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 #: Most documents in a run; their number shares 64 bits with a hash when sets are made distinct by sorting.
 RUN_DOCS = 4096
 #: Hash bits that remain beside a document's number.
