@@ -131,8 +131,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     left = upto[1:][doc] - np.arange(len(h))  # words from here to the document's end
     total = np.zeros(len(h), np.uint64)
     for k in range(size):
+        upto_k = max(0, len(h) - k)
         part = h[k:] * _PLACE[k]
-        total[: len(h) - k] += np.where(left[: len(h) - k] > k, part, np.uint64(0))
+        total[:upto_k] += np.where(left[:upto_k] > k, part, np.uint64(0))
     whole = (count[doc] < size) & (left == count[doc])
     keep = (left >= size) | whole
     total = mix(total + np.minimum(left, size).astype(np.uint64))

@@ -197,9 +197,10 @@ def _candidate_links(sets: DataFrame, threshold: float, trees: int) -> DataFrame
     while True:
         large = nodes.groupBy("node", "parent_size").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SMALL_NODE)
         large = large.select("node", "size").checkpoint()
+        # By a hash of the key: Spark drops a repartition by the join's own key, and may then read the join's rows in parts.
         found = (
             nodes.join(large, "node", "left_anti").select("node", "doc_id", "sketch")
-            .repartition("node").sortWithinPartitions("node").mapInArrow(compare, "src bigint, dst bigint")
+            .repartition(F.xxhash64("node")).sortWithinPartitions("node").mapInArrow(compare, "src bigint, dst bigint")
         )
         links = found if links is None else links.unionByName(found)
         if large.isEmpty():

@@ -309,7 +309,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     pieces = texts.join(wanted, "doc_id").mapInArrow(_fetch, "anchor bigint, doc_id bigint, start bigint, single boolean, piece binary")
     crowded = ends.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TOGETHER).select("anchor").checkpoint()
     pieces = pieces.checkpoint()
-    compared = pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    # By a hash of the key: Spark drops a repartition by the join's own key, and may then read the join's rows in parts.
+    compared = pieces.join(crowded, "anchor", "left_anti").repartition(F.xxhash64("anchor")).sortWithinPartitions("anchor").mapInArrow(
         _compare_segments, "doc_id bigint, start bigint, strings int"
     )
     dealt = pieces.join(crowded, "anchor").mapInArrow(_deal_strings, "first bigint, second bigint, doc_id bigint, start bigint")
