@@ -30,6 +30,8 @@ BUCKET_BITS = 20
 #: Bounds of the training sample: labelled texts of either class, and bytes of a text that is used for training.
 SAMPLE_PER_CLASS = 4000
 SAMPLE_BYTES = 20_000
+#: Standard errors by which an n-gram's share of texts must differ between the classes; chance alone rarely gets there.
+CLEAR = 4.0
 #: N-grams with a vector, their dimensions, and passes over the sample.
 FEATURES = 2048
 DIMENSIONS = 8
@@ -98,10 +100,11 @@ def train(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, weight: np.n
         buckets = [b for _, b in _ngrams(data[lo:hi])]
         if buckets:
             seen[label, np.unique(np.concatenate(buckets))] += 1
-    rate = seen / np.array([[(~toxic).sum()], [toxic.sum()]])
-    apart = (rate[1] - rate[0]) / np.sqrt(rate.sum(axis=0) / 2 + 0.002)
-    order = np.argsort(-np.abs(apart), kind="stable")[:FEATURES]
-    chosen = order[seen[:, order].sum(axis=0) >= 3]
+    texts = np.array([[(~toxic).sum()], [toxic.sum()]])
+    rate, overall = seen / texts, seen.sum(axis=0) / len(toxic)
+    apart = np.abs(rate[1] - rate[0]) / np.sqrt(np.maximum(overall * (1 - overall), 1e-9) * (1 / texts).sum())
+    order = np.argsort(-apart, kind="stable")[:FEATURES]
+    chosen = order[(apart[order] >= CLEAR) & (seen[:, order].sum(axis=0) >= 3)]
     x = _frequencies(data, offsets, chosen)
 
     rng = np.random.default_rng(1)
