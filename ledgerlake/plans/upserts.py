@@ -4,8 +4,8 @@ The table keeps, per order id, the raw row that is current; its typed view
 equals the cleaned orders. A batch is the rows landed on one UTC day; a
 merge inserts new orders and replaces an order only when the incoming
 version is newer (or equal and first by the remaining columns). Merging is
-idempotent, and a progress marker records the last merged day, so a rerun
-resumes after it. A backfill may merge several consecutive pending days in
+idempotent, and a progress marker records the last merged day. A rerun takes
+that day again and goes on. A backfill may merge several consecutive pending days in
 one commit; because the merge keeps the current version of the union, that
 gives the same table as merging them one by one.
 """
@@ -48,7 +48,7 @@ class CurrentOrders:
         session.write_marker(self.spark, self.marker, max(days).isoformat())
 
     def catch_up(self, raw_orders: DataFrame, days_per_commit: int = 1) -> None:
-        """Merge every landing day after the recorded one, oldest first."""
+        """Merge the last recorded day again, since rows may have landed on it later, and every day after it."""
         last = self.last_day()
         landed = raw_orders.select(utc_date(F.col("landed_at")).alias("d")).distinct()
         if last is not None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from comparing import assert_same_rows, duck_rows
 
 from ledgerlake import jobs, session
@@ -159,3 +161,13 @@ def test_range_layout_touches_few_buckets_for_recent_keys(spark, sf_small):
     newest = raw.orderBy(raw.order_id.desc()).limit(20)
     touched = newest.select(table.bucket().alias("b")).distinct().count()
     assert touched <= 2
+
+
+def test_rows_that_land_later_on_the_last_merged_day_are_merged(spark, sf_small):
+    raw = read_raw_table(spark, sf_small, "raw_orders")
+    last = raw.agg(F.max("landed_at")).first()[0]
+    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "upsert"), buckets=4)
+    table.catch_up(raw.where(F.col("landed_at") < F.lit(last)), 1000)
+    assert table.last_day() is not None
+    table.catch_up(raw, 1000)
+    assert_same_rows(table.read().collect(), duck_rows(sf_small, CLEAN_ORDERS_SQL))
