@@ -98,10 +98,18 @@ def raw_row_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def preview_table(spark: SparkSession, source: str, table: str = "raw_orders", n: int = 10) -> DataFrame:
-    """Any ``n`` rows of a raw table, for inspection."""
+    """Any ``n`` rows of a raw table, or the newest ``n`` lines of ``fact_sales``, for inspection."""
+    if table == "fact_sales":
+        newest = (F.desc_nulls_last("order_date"), F.asc("order_item_id"))
+        return curated_fact(spark, source).orderBy(*newest).limit(n)
     return raw_io.read_raw_table(spark, source, table).limit(n)
 
 
+def preview_fact(spark: SparkSession, source: str) -> DataFrame:
+    """The newest ten lines of the curated fact."""
+    return preview_table(spark, source, "fact_sales")
+
+
 # ---------------------------------------------------------------------------
 # Cleaning and rollups
 # ---------------------------------------------------------------------------

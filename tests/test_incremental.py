@@ -171,3 +171,9 @@ def test_rows_that_land_later_on_the_last_merged_day_are_merged(spark, sf_small)
     assert table.last_day() is not None
     table.catch_up(raw, 1000)
     assert_same_rows(table.read().collect(), duck_rows(sf_small, CLEAN_ORDERS_SQL))
+
+
+def test_fact_preview_shows_the_newest_lines(spark, sf_small):
+    rows = [tuple(r) for r in jobs.preview_fact(spark, sf_small).collect()]
+    fact = duck_rows(sf_small, f"SELECT order_item_id FROM ({FACT_SALES_SQL}) ORDER BY order_date DESC NULLS LAST, order_item_id LIMIT 10")
+    assert [r[1] for r in rows] == [r[0] for r in fact]
