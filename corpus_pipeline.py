@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, ids) of every document, checked by decoding them again."""
+    """(doc_id, n_tokens, ids) of every document; ``tokens.decode_tokens`` gives the texts back."""
     vocabulary = tokens.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return tokens.encode_texts(docs, vocabulary).select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
 
