@@ -635,25 +635,31 @@ def customer_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4) -> DataFrame:
-    """Build the fact through ``batches`` landing-time batches; return the final fact."""
+# Each of these jobs keeps its tables and its progress under ``root``. Called again
+# with the same folder, it goes on from there; without one, it starts afresh.
+
+
+def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4, root: str | None = None) -> DataFrame:
+    """Bring the fact up to date through ``batches`` landing-time batches; return it."""
     raw = raw_tables(spark, source).by_name()
     buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, t) for t in RAW_TABLES])
     widths = key_range_widths(raw, RAW_KEYS, buckets)
     refresher = incremental.IncrementalFact(
-        spark, session.new_run_dir(spark, "incremental"), buckets, range_widths=widths
+        spark, root or session.new_run_dir(spark, "incremental"), buckets, range_widths=widths
     )
     for cutoff in incremental.landing_cutoffs(raw, batches):
         refresher.run_until(raw, cutoff)
     return refresher.fact()
 
 
-def upsert_latest_orders(spark: SparkSession, source: str, days_per_commit: int = 31) -> DataFrame:
+def upsert_latest_orders(
+    spark: SparkSession, source: str, days_per_commit: int = 31, root: str | None = None
+) -> DataFrame:
     """Merge every landing day of raw orders into a current-orders table; return it."""
     buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, "raw_orders")])
     raw_orders = raw_io.read_raw_table(spark, source, "raw_orders")
     width = key_range_widths({"raw_orders": raw_orders}, RAW_KEYS, buckets)["raw_orders"]
-    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "current_orders"), buckets, width)
+    table = upserts.CurrentOrders(spark, root or session.new_run_dir(spark, "current_orders"), buckets, width)
     table.catch_up(raw_orders, days_per_commit)
     return table.read()
 
@@ -663,25 +669,25 @@ def upsert_latest_orders(spark: SparkSession, source: str, days_per_commit: int
 # ---------------------------------------------------------------------------
 
 
-def stream_bronze_order_items(spark: SparkSession, source: str) -> DataFrame:
+def stream_bronze_order_items(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Stream raw order lines into a bronze table until caught up; return the table."""
-    run = session.new_run_dir(spark, "bronze")
+    run = root or session.new_run_dir(spark, "bronze")
     bronze.ingest_bronze_order_items(spark, source, f"{run}/bronze_order_items", f"{run}/_checkpoint")
     return bronze.read_bronze(spark, f"{run}/bronze_order_items")
 
 
-def stream_daily_sales_late_aware(spark: SparkSession, source: str) -> DataFrame:
-    """Stream raw order lines into per-date units with late lines apart; return the result."""
-    run = session.new_run_dir(spark, "daily_sales_stream")
+def stream_daily_sales_late_aware(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Stream raw orders and their lines into per-date units with late lines apart; return the result."""
+    run = root or session.new_run_dir(spark, "daily_sales_stream")
     buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, "raw_order_items")])
     job = daily_sales.DailySalesStream(spark, source, run, buckets)
     job.run(f"{run}/_checkpoint")
     return job.result()
 
 
-def stream_summary_metrics(spark: SparkSession, source: str) -> DataFrame:
+def stream_summary_metrics(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Stream all six raw tables into an incrementally kept fact and KPI row; return the row."""
-    run = session.new_run_dir(spark, "summary_stream")
+    run = root or session.new_run_dir(spark, "summary_stream")
     buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, t) for t in RAW_TABLES])
     job = summary.SummaryStream(spark, source, run, buckets)
     job.run(f"{run}/_checkpoint")

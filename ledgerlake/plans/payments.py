@@ -111,9 +111,11 @@ def payment_reconciliation(orders: DataFrame, totals: DataFrame, payments: DataF
 
 def price_deviation_report(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per product with a positive catalog price: lines, discounted lines, price range, mean discount."""
+    # Lines are counted per product and price first, so a best seller's lines never meet in one task.
     priced = (
         lines.where(F.col("unit_price").isNotNull())
-        .select("product_id", "unit_price")
+        .groupBy("product_id", "unit_price")
+        .agg(F.count(F.lit(1)).alias("sold"))
         .join(
             products.where(F.col("catalog_price") > 0).select("product_id", "catalog_price"),
             "product_id",
@@ -124,11 +126,11 @@ def price_deviation_report(lines: DataFrame, products: DataFrame) -> DataFrame:
     # discount percentages is 100 * (lines * catalog - sum of prices) / (lines * catalog),
     # computed exactly in cents.
     per = priced.groupBy("product_id", "catalog_price").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count(F.when(F.col("unit_price") < F.col("catalog_price"), 1)).cast("bigint").alias("discounted_lines"),
+        F.sum("sold").alias("lines"),
+        F.sum(F.when(F.col("unit_price") < F.col("catalog_price"), F.col("sold")).otherwise(0)).alias("discounted_lines"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
-        F.sum(to_cents(F.col("unit_price"))).alias("_paid_cents"),
+        F.sum(to_cents(F.col("unit_price")) * F.col("sold")).alias("_paid_cents"),
     )
     listed = to_cents(F.col("catalog_price")) * F.col("lines")
     return per.select(

@@ -43,7 +43,10 @@ class CurrentOrders:
         """Merge the rows landed on ``days`` and record the last of them."""
         if not days:
             return
-        batch = raw_orders.where(utc_date(F.col("landed_at")).isin(days))
+        # The span of landing times is what a scan can skip files by.
+        start, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (min(days), max(days) + dt.timedelta(1)))
+        landed = F.col("landed_at")
+        batch = raw_orders.where((landed >= F.lit(start)) & (landed < F.lit(end)) & utc_date(landed).isin(days))
         self.table.merge(batch)
         session.write_marker(self.spark, self.marker, max(days).isoformat())
 
@@ -52,7 +55,7 @@ class CurrentOrders:
         last = self.last_day()
         landed = raw_orders.select(utc_date(F.col("landed_at")).alias("d")).distinct()
         if last is not None:
-            landed = landed.where(F.col("d") > F.lit(last))
+            landed = landed.where(F.col("d") >= F.lit(last))
         pending = sorted(r.d for r in landed.collect())
         for i in range(0, len(pending), days_per_commit):
             self.merge_days(raw_orders, pending[i : i + days_per_commit])

@@ -48,26 +48,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+#: The newest marker file that this process wrote, by marker.
+_newest_marker: dict[str, str] = {}
+
+
+def _marker_files(fs, jpath) -> list[str]:
+    """The numbered files of a marker, oldest first."""
+    if not fs.exists(jpath):
+        return []
+    return sorted(p for p in (st.getPath().toString() for st in fs.listStatus(jpath)) if p.rsplit("/", 1)[-1].isdigit())
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically enough for progress markers (create, then rename)."""
-    jvm = spark.sparkContext._jvm
+    """Record a small progress text under ``path``.
+
+    Each text is a new file with the next number, written under another name
+    and then renamed, so a stop at any point leaves the last complete one. The
+    file before it is removed afterwards if this process wrote it.
+    """
     jpath, fs = _hadoop_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
+    files = _marker_files(fs, jpath)
+    number = int(files[-1].rsplit("/", 1)[-1]) + 1 if files else 0
+    new, _ = _hadoop_fs(spark, f"{path}/{number:012d}")
+    unfinished, _ = _hadoop_fs(spark, f"{path}/unfinished-{uuid.uuid4().hex[:8]}")
+    out = fs.create(unfinished, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if not fs.rename(unfinished, new):
+        raise OSError(f"{path}: could not put marker {number} in place")
+    old = _newest_marker.get(path)
+    if old:
+        fs.delete(_hadoop_fs(spark, old)[0], False)
+    _newest_marker[path] = new.toString()
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text recorded last under ``path``, or None."""
     jpath, fs = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
+    files = _marker_files(fs, jpath)
+    if not files:
         return None
-    stream = fs.open(jpath)
     jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(_hadoop_fs(spark, files[-1])[0]), "UTF-8"))
     lines = []
     line = reader.readLine()
     while line is not None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.parsing import utc_date
 from ledgerlake.schemas import RAW_SCHEMAS
@@ -23,6 +24,12 @@ TABLE = "raw_order_items"
 PARTITION = "landed_date"
 
 
+def _read_partitioned(spark: SparkSession, bronze_path: str) -> DataFrame:
+    # The schema is declared, since a table without rows yet has no files to infer it from.
+    schema = T.StructType([*RAW_SCHEMAS[TABLE].fields, T.StructField(PARTITION, T.DateType())])
+    return spark.read.schema(schema).parquet(bronze_path)
+
+
 def append_new_rows(batch: DataFrame, bronze_path: str) -> None:
     """Append the batch's distinct rows that the bronze table does not hold yet."""
     spark = batch.sparkSession
@@ -32,10 +39,10 @@ def append_new_rows(batch: DataFrame, bronze_path: str) -> None:
         dates = [r[0] for r in rows.select(PARTITION).distinct().collect()]
         if not dates:
             return
-        existing = spark.read.parquet(bronze_path).where(F.col(PARTITION).isin(dates))
+        existing = _read_partitioned(spark, bronze_path).where(F.col(PARTITION).isin(dates))
         cond = [rows[c].eqNullSafe(existing[c]) for c in columns + [PARTITION]]
         rows = rows.join(existing, cond, "left_anti")
-    rows.write.mode("append").partitionBy(PARTITION).parquet(bronze_path)
+    rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(bronze_path)
 
 
 def ingest_bronze_order_items(
@@ -57,7 +64,8 @@ def ingest_bronze_order_items(
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return spark.read.parquet(bronze_path).select(*RAW_SCHEMAS[TABLE].fieldNames())
+    """The rows ingested so far; none while no batch had any."""
+    return _read_partitioned(spark, bronze_path).drop(PARTITION)
 
 
 # Reference SQL (DuckDB dialect): every distinct raw line row once.

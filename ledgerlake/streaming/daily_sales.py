@@ -1,17 +1,18 @@
 """Streamed line units per order date, with lines that landed late kept apart.
 
 Lines are the current versions of raw order lines with a positive quantity,
-joined to the cleaned orders (a dimension read for every micro-batch) for
-their order date. A line is late when the UTC date it landed is more than
-three days after its order date; late lines are counted, never dropped.
-
-The result is maintained by deltas: for the keys a micro-batch touches, the
-previous current version's contribution is subtracted and the new current
-version's added, so a micro-batch reads only the state rows of its own keys.
-The small per-date result is written as a new version together with the id
-of the micro-batch it includes; the line state is merged afterwards. A
-micro-batch replayed after a stop finds its id recorded, skips the result
-update and only repeats the (idempotent) state merge.
+joined to the current versions of their orders for the order date. A line is
+late when the UTC date it landed is more than three days after its order date;
+late lines are counted, never dropped.
+
+Lines and orders arrive in one stream, in any order. The result is maintained
+by deltas: for the lines that a micro-batch changes, or whose order it gives
+another date, what they contributed before is subtracted and what they
+contribute now is added. A line whose order has not arrived yet contributes
+nothing until it does. The small per-date result is written as a new version
+together with the id of the micro-batch it includes; the state of lines and
+orders is merged afterwards. A micro-batch replayed after a stop finds its id
+recorded, skips the result update and only repeats the (idempotent) merges.
 """
 
 from __future__ import annotations
@@ -24,15 +25,15 @@ from ledgerlake.functions.parsing import utc_date
 from ledgerlake.operators.cleaning import (
     CLEAN_ORDER_ITEMS_SQL,
     CLEAN_ORDERS_SQL,
-    clean_orders,
     filter_positive_quantity,
+    type_orders,
 )
 from ledgerlake.operators.dedup import latest_per_key
 from ledgerlake.operators.state import CurrentVersions
 from ledgerlake.schemas import RAW_SCHEMAS
-from ledgerlake.sources.raw import read_raw_table
-from ledgerlake.streaming.sources import raw_stream
+from ledgerlake.streaming.sources import raw_streams, split_wide_batch
 
+TABLES = ("raw_order_items", "raw_orders")
 LATE_AFTER_DAYS = 3
 RESULT_SCHEMA = "order_date DATE, lines BIGINT, units BIGINT, late_lines BIGINT, late_units BIGINT"
 
@@ -45,6 +46,9 @@ class DailySalesStream:
         self.lines = CurrentVersions(
             spark, f"{self.root}/state/raw_order_items", "order_item_id", RAW_SCHEMAS["raw_order_items"], buckets
         )
+        self.orders = CurrentVersions(
+            spark, f"{self.root}/state/raw_orders", "order_id", RAW_SCHEMAS["raw_orders"], buckets
+        )
         self.marker = f"{self.root}/_result"
 
     def _recorded(self) -> tuple[int, str | None]:
@@ -62,7 +66,7 @@ class DailySalesStream:
 
     def _contributions(self, lines: DataFrame, orders: DataFrame, sign: int) -> DataFrame:
         dated = filter_positive_quantity(lines).join(
-            orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date"), "order_id", "inner"
+            type_orders(orders).where(F.col("order_date").isNotNull()).select("order_id", "order_date"), "order_id", "inner"
         )
         late = F.datediff(utc_date(F.col("landed_at")), F.col("order_date")) > LATE_AFTER_DAYS
         return dated.select(
@@ -74,17 +78,29 @@ class DailySalesStream:
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.apply(*split_wide_batch(batch, TABLES).values(), batch_id)
+        finally:
+            batch.unpersist()
+
+    def _redated(self, orders: DataFrame) -> DataFrame:
+        """Ids of the orders that ``orders`` gives another date than they had, new ones included."""
+        before = self.orders.lookup(orders)
+        now = type_orders(latest_per_key(before.unionByName(orders), "order_id")).select("order_id", "order_date")
+        old = type_orders(before).select("order_id", F.col("order_date").alias("old_date"))
+        return now.join(old, "order_id", "left").where(~F.col("order_date").eqNullSafe(F.col("old_date"))).select("order_id")
+
+    def apply(self, lines: DataFrame, orders: DataFrame, batch_id: int) -> None:
+        """Count newly landed raw ``lines`` and ``orders``, once for every ``batch_id``."""
         recorded, _ = self._recorded()
-        batch = batch.select(*RAW_SCHEMAS["raw_order_items"].fieldNames())
         if batch_id > recorded:
-            before = self.lines.lookup(batch.select("order_item_id"))
-            after = latest_per_key(before.unionByName(batch), "order_item_id")
-            # Only the orders of changed lines matter; filtering raw orders by id
-            # before deduplicating them keeps each order's versions intact.
-            touched = before.select("order_id").unionByName(after.select("order_id")).distinct()
-            raw_orders = read_raw_table(self.spark, self.source, "raw_orders")
-            orders = clean_orders(raw_orders.join(touched, "order_id", "left_semi"))
-            delta = self._contributions(before, orders, -1).unionByName(self._contributions(after, orders, 1))
+            moved = self.lines.read().join(self._redated(orders), "order_id", "left_semi")
+            before = self.lines.lookup(lines.select("order_item_id").unionByName(moved.select("order_item_id")))
+            after = latest_per_key(before.unionByName(lines), "order_item_id")
+            orders_before = self.orders.lookup(before.select("order_id").unionByName(after.select("order_id")))
+            orders_after = latest_per_key(orders_before.unionByName(orders), "order_id")
+            delta = self._contributions(before, orders_before, -1).unionByName(self._contributions(after, orders_after, 1))
             updated = (
                 self.result()
                 .unionByName(delta)
@@ -95,11 +111,12 @@ class DailySalesStream:
             target = f"{self.root}/result/batch={batch_id}"
             updated.coalesce(1).write.mode("overwrite").parquet(target)
             session.write_marker(self.spark, self.marker, f"{batch_id}\t{target}")
-        self.lines.merge(batch)
+        self.lines.merge(lines)
+        self.orders.merge(orders)
 
     def run(self, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
         query = (
-            raw_stream(self.spark, self.source, "raw_order_items", max_files_per_trigger)
+            raw_streams(self.spark, self.source, TABLES, max_files_per_trigger)
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)

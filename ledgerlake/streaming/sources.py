@@ -8,6 +8,8 @@ file stream source watches a folder pattern.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +46,18 @@ def wide_column(table: str, column: str) -> str:
     return f"{table}__{column}"
 
 
-def all_raw_streams(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The six raw tables as one stream of wide rows tagged with their table name.
+def raw_streams(
+    spark: SparkSession, source: str, tables: Sequence[str] = RAW_TABLES, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Several raw tables as one stream of wide rows tagged with their table name.
 
     Each row fills only its own table's columns (named ``<table>__<column>``),
     so every value keeps its declared type; :func:`split_wide_batch` turns a
     micro-batch back into one DataFrame per table.
     """
-    wide = [(t, f) for t in RAW_TABLES for f in RAW_SCHEMAS[t].fields]
+    wide = [(t, f) for t in tables for f in RAW_SCHEMAS[t].fields]
     out = None
-    for table in RAW_TABLES:
+    for table in tables:
         s = raw_stream(spark, source, table, max_files_per_trigger)
         cols = [F.lit(table).alias("table_name")]
         for t, f in wide:
@@ -64,11 +68,11 @@ def all_raw_streams(spark: SparkSession, source: str, max_files_per_trigger: int
     return out
 
 
-def split_wide_batch(batch: DataFrame) -> dict[str, DataFrame]:
-    """One DataFrame per raw table from a micro-batch of :func:`all_raw_streams`."""
+def split_wide_batch(batch: DataFrame, tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
+    """One DataFrame per raw table from a micro-batch of :func:`raw_streams`."""
     return {
         t: batch.where(F.col("table_name") == t).select(
             *[F.col(wide_column(t, f.name)).alias(f.name) for f in RAW_SCHEMAS[t].fields]
         )
-        for t in RAW_TABLES
+        for t in tables
     }

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.incremental import IncrementalFact
-from ledgerlake.streaming.sources import all_raw_streams, split_wide_batch
+from ledgerlake.streaming.sources import raw_streams, split_wide_batch
 
 
 class SummaryStream:
@@ -28,12 +28,17 @@ class SummaryStream:
         self.kpi_path = f"{self.root}/summary"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.fact.apply(split_wide_batch(batch), f"stream-{batch_id:012d}")
+        # The batch is read for every table and step; its files only once.
+        batch = batch.persist()
+        try:
+            self.fact.apply(split_wide_batch(batch), f"stream-{batch_id:012d}")
+        finally:
+            batch.unpersist()
         self.fact.summary().coalesce(1).write.mode("overwrite").parquet(self.kpi_path)
 
     def run(self, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
         query = (
-            all_raw_streams(self.spark, self.source, max_files_per_trigger)
+            raw_streams(self.spark, self.source, max_files_per_trigger=max_files_per_trigger)
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)

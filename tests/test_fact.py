@@ -125,3 +125,29 @@ def test_fact_write_keeps_few_files_per_month(spark, sf_medium):
     assert len(per_folder) >= 24
     # Rebalanced on (year, month): a month is written by a few tasks, not by every task.
     assert max(per_folder.values()) <= 4, per_folder
+
+
+def test_best_seller_is_split_in_the_product_join(spark, sf_medium):
+    from ledgerlake.operators.fact import build_fact
+
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        fact = build_fact(jobs.raw_tables(spark, sf_medium))
+        fact.collect()
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    split = [line for line in plan.split("Initial Plan")[0].splitlines() if "SortMergeJoin(skew=true)" in line]
+    assert any("product_id" in line for line in split)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from comparing import assert_same_rows, duck_rows
@@ -163,14 +165,59 @@ def test_range_layout_touches_few_buckets_for_recent_keys(spark, sf_small):
     assert touched <= 2
 
 
-def test_rows_that_land_later_on_the_last_merged_day_are_merged(spark, sf_small):
-    raw = read_raw_table(spark, sf_small, "raw_orders")
-    last = raw.agg(F.max("landed_at")).first()[0]
-    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "upsert"), buckets=4)
-    table.catch_up(raw.where(F.col("landed_at") < F.lit(last)), 1000)
-    assert table.last_day() is not None
-    table.catch_up(raw, 1000)
-    assert_same_rows(table.read().collect(), duck_rows(sf_small, CLEAN_ORDERS_SQL))
+def test_rows_that_land_later_on_the_last_merged_day_are_merged(spark):
+    # Made-up rows: a new order and a changed status land in the evening of a day merged at noon.
+    at = lambda hour: dt.datetime(2026, 1, 5, hour, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, "7", "2026-01-05", "pending", "north", at(9)),
+        (1, "7", "2026-01-05", "completed", "north", at(20)),
+        (2, "8", "2026-01-05", "pending", "south", at(21)),
+    ]
+    raw = spark.createDataFrame(rows, RAW_SCHEMAS["raw_orders"])
+    table = upserts.CurrentOrders(spark, session.new_run_dir(spark, "upsert"), buckets=2)
+    table.catch_up(raw.where(F.col("landed_at") < F.lit(at(12))))
+    assert [r.order_status for r in table.read().collect()] == ["pending"]
+    table.catch_up(raw)
+    assert {r.order_id: r.order_status for r in table.read().collect()} == {1: "completed", 2: "pending"}
+
+
+@pytest.mark.parametrize("stop_at", [2, 7, 8])  # amid the tables of current versions, at the fact, at the cutoff
+def test_a_stop_at_any_switch_loses_nothing(spark, sf_small, monkeypatch, stop_at):
+    raw = jobs.raw_tables(spark, sf_small).by_name()
+    cuts = incremental.landing_cutoffs(raw, 2)
+    root = session.new_run_dir(spark, "inc")
+    incremental.IncrementalFact(spark, root, buckets=2).run_until(raw, cuts[0])
+    write, calls = session.write_marker, itertools.count(1)
+
+    def stopping(*args):
+        if next(calls) >= stop_at:
+            raise KeyboardInterrupt
+        write(*args)
+
+    with monkeypatch.context() as m:
+        m.setattr(session, "write_marker", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.IncrementalFact(spark, root, buckets=2).run_until(raw, cuts[1])
+    again = incremental.IncrementalFact(spark, root, buckets=2)
+    assert again.fact().count() > 0
+    assert again.run_until(raw, cuts[1])
+    assert_same_rows(again.fact().collect(), duck_rows(sf_small, FACT_SALES_SQL))
+
+
+def test_a_new_price_touches_no_orders(spark, sf_small):
+    raw = jobs.raw_tables(spark, sf_small).by_name()
+    refresher = incremental.IncrementalFact(spark, session.new_run_dir(spark, "inc"), buckets=2)
+    refresher.run_until(raw, incremental.landing_cutoffs(raw, 1)[0])
+    later = refresher.states["raw_products"].read().withColumns({"price": F.col("price") + 1, "landed_at": F.lit(dt.datetime(2030, 1, 1))})
+    batch = {t: df.limit(0) for t, df in raw.items()}
+    assert refresher.affected_orders(batch | {"raw_products": later}).count() == 0
+    assert refresher.affected_orders(batch | {"raw_products": later.withColumn("category", F.lit("new"))}).count() > 0
+
+
+def test_job_goes_on_where_it_stopped(spark, sf_small):
+    root = session.new_run_dir(spark, "bronze")
+    first = jobs.stream_bronze_order_items(spark, sf_small, root).count()
+    assert jobs.stream_bronze_order_items(spark, sf_small, root).count() == first
 
 
 def test_fact_preview_shows_the_newest_lines(spark, sf_small):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from comparing import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ledgerlake import jobs, session
 from ledgerlake.operators.fact import over_fact_sql
 from ledgerlake.plans.incremental import landing_cutoffs
 from ledgerlake.plans.metrics import SUMMARY_METRICS_SQL
-from ledgerlake.schemas import RAW_TABLES
+from ledgerlake.schemas import RAW_SCHEMAS, RAW_TABLES
 from ledgerlake.streaming import bronze, daily_sales, summary
 
 
@@ -44,11 +46,12 @@ def test_daily_sales_stream_matches_batch_result(spark, sf_small):
     cuts = landing_cutoffs({"raw_order_items": raw["raw_order_items"]}, 3)
     run = session.new_run_dir(spark, "test-daily")
     landing = f"{run}/landing"
-    raw["raw_orders"].write.parquet(f"{landing}/raw_orders.parquet")
-    _land(spark, sf_small, landing, ["raw_order_items"], cuts, 1)
+    _land(spark, sf_small, landing, daily_sales.TABLES, cuts, 1)
     job = daily_sales.DailySalesStream(spark, landing, run)
     job.run(f"{run}/cp", max_files_per_trigger=1)
-    _land(spark, sf_small, landing, ["raw_order_items"], cuts[1:], 2)
+    # Everything lands once more with the rest, and orders beyond the lines' last landing time too.
+    latest = landing_cutoffs(raw, 1)
+    _land(spark, sf_small, landing, daily_sales.TABLES, [*cuts[1:], *latest], 3)
     job = daily_sales.DailySalesStream(spark, landing, run)
     job.run(f"{run}/cp", max_files_per_trigger=1)
     assert_same_rows(job.result().collect(), duck_rows(sf_small, daily_sales.DAILY_SALES_LATE_AWARE_SQL))
@@ -57,13 +60,41 @@ def test_daily_sales_stream_matches_batch_result(spark, sf_small):
 def test_daily_sales_replayed_batch_changes_nothing(spark, sf_small):
     run = session.new_run_dir(spark, "test-daily")
     job = daily_sales.DailySalesStream(spark, sf_small, run)
-    items = jobs.raw_tables(spark, sf_small).order_items
-    job.process(items, 0)
+    raw = jobs.raw_tables(spark, sf_small)
+    job.apply(raw.order_items, raw.orders, 0)
     first = sorted(job.result().collect())
-    job.process(items, 0)
+    assert first
+    job.apply(raw.order_items, raw.orders, 0)
     assert sorted(job.result().collect()) == first
 
 
+def test_daily_sales_count_lines_whose_order_arrives_or_changes_later(spark):
+    # Made-up rows: the order lands after its line, and then moves to another date.
+    day = lambda d: dt.datetime(2026, 1, d)
+    lines = spark.createDataFrame([(100, 1, 50, 2, 10.0, day(5))], RAW_SCHEMAS["raw_order_items"])
+    order = lambda date, landed: spark.createDataFrame([(1, "7", date, "paid", "north", day(landed))], RAW_SCHEMAS["raw_orders"])
+    run = session.new_run_dir(spark, "test-daily")
+    steps = [
+        (lines, order("2026-01-05", 5).limit(0), []),
+        (lines.limit(0), order("2026-01-05", 6), [(dt.date(2026, 1, 5), 1, 2, 0, 0)]),
+        (lines.limit(0), order("2026-01-01", 7), [(dt.date(2026, 1, 1), 1, 2, 1, 2)]),
+        (lines, order("2026-01-03", 6), [(dt.date(2026, 1, 1), 1, 2, 1, 2)]),
+    ]
+    for batch_id, (new_lines, new_orders, expected) in enumerate(steps):
+        job = daily_sales.DailySalesStream(spark, "unused", run, buckets=2)
+        job.apply(new_lines, new_orders, batch_id)
+        assert [tuple(r) for r in job.result().collect()] == expected
+
+
+def test_bronze_accepts_an_empty_first_batch(spark, sf_small):
+    path = f"{session.new_run_dir(spark, 'test-bronze')}/bronze"
+    items = jobs.raw_tables(spark, sf_small).order_items
+    bronze.append_new_rows(items.limit(0), path)
+    assert bronze.read_bronze(spark, path).count() == 0
+    bronze.append_new_rows(items, path)
+    assert_same_rows(bronze.read_bronze(spark, path).collect(), duck_rows(sf_small, bronze.BRONZE_ORDER_ITEMS_SQL))
+
+
 def test_summary_stream_ends_equal_to_batch_summary(spark, sf_small):
     raw = jobs.raw_tables(spark, sf_small).by_name()
     cuts = landing_cutoffs(raw, 2)
