@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept, and all but the
 last return documents. ``run`` writes every stage to the shared work folder as
 Parquet, so a lost executor never costs more than the stage at hand.
+
+Documents without text pass all filters. Exact repeats of a row's doc_id and
+text count as copies and go; different texts under one doc_id all stay, as do
+those without a doc_id unless they repeat each other exactly.
 """
 
 from __future__ import annotations
@@ -13,17 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import mixing, near_texts, secrets, tokens, toxicity
-from ledgerlake.session import new_run_dir
+from ledgerlake.session import new_run_dir, work_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
-    return toxicity.score_toxicity(docs, model).where(F.col("score") < toxicity.TOXIC).select(*docs.columns)
+    return toxicity.score_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < toxicity.TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose shingles are alike by 0.8 or more: the one with the smallest doc_id."""
+    work_root(spark)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")).checkpoint()
+    if not repeated.isEmpty():
+        is_repeated = F.col("doc_id").eqNullSafe(F.col("_id"))
+        once = docs.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+        docs = docs.join(repeated, is_repeated, "left_anti").unionByName(once)
     groups = near_texts.near_text_groups(docs.select("doc_id", "text"), threshold=0.8)
     return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -36,8 +46,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as many times as the mix of sources takes it; copies share a doc_id."""
-    copies = mixing.mix_sources(docs.select("doc_id", "text", "source")).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    mix = mixing.mix_sources(docs.select("doc_id", "text", "source"))
+    # Rows that share a doc_id, or have none, are taken equally often.
+    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -142,11 +142,14 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 
 def redact_secrets(docs: DataFrame, scanned: DataFrame, instead: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret that ``scanned`` holds for its doc_id replaced; other texts and columns stay as they are."""
+    """``docs`` with every secret that ``scanned`` holds for its doc_id replaced; other texts and columns stay as they are.
+
+    Documents without a doc_id count as one: each loses the secrets found in any of them.
+    """
     secrets = scanned.where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("value").alias("_secrets"))
     clean = F.array_join(F.transform(_pieces(F.col("text")), lambda p: F.when(F.array_contains("_secrets", p), instead).otherwise(p)), "")
     return (
-        docs.join(secrets, F.col("doc_id") == F.col("_doc"), "left")
+        docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
         .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
         .select(*docs.columns)
     )

@@ -153,20 +153,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     return train(*arrays.text_bytes(sample.column("text")), toxic, stands_for[toxic])
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score``, the probability that its whole text is toxic; other columns stay. NULL counts as empty."""
-    kept = [f for f in docs.schema.fields if f.name != "score"]
+def score_toxicity(docs: DataFrame, model: Model, into: str = "score") -> DataFrame:
+    """``docs`` with the probability that its whole text is toxic in the column ``into``; others stay. NULL counts as empty."""
+    kept = [f for f in docs.schema.fields if f.name != into]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = arrays.text_bytes(batch.column("text"))
             scores = [model.score(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]) for lo, hi in arrays.runs(offsets)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in kept), pa.array(np.concatenate([np.zeros(0), *scores]))], [*(f.name for f in kept), "score"]
+                [*(batch.column(f.name) for f in kept), pa.array(np.concatenate([np.zeros(0), *scores]))], [*(f.name for f in kept), into]
             )
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(score, f"{schema}, score double")
+    return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(score, f"{schema}, `{into}` double")
 
 
 def toxic_documents(spark: SparkSession, source: str) -> DataFrame:
