@@ -10,6 +10,10 @@ Commands:
   order; the store is refreshed only after the fact write has finished.
 * ``incremental --source S --root R --cutoff ISO``: apply the raw rows landed
   up to the cutoff to the incrementally kept fact under R.
+* ``upsert-orders``, ``stream-order-items``, ``stream-daily-sales`` and
+  ``stream-summary``, each ``--source S --root R``: take what landed since the
+  last run with R into the current orders, the bronze order lines, the sales
+  per day, or the fact with its headline figures.
 """
 
 from __future__ import annotations
@@ -20,14 +24,25 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from ledgerlake import jobs
 from ledgerlake.operators.fact import build_fact
+from ledgerlake.operators.state import key_range_widths
 from ledgerlake.plans import incremental, store
-from ledgerlake.schemas import RAW_TABLES
+from ledgerlake.schemas import RAW_KEYS, RAW_TABLES
 from ledgerlake.session import buckets_for
 from ledgerlake.sources.fact_store import read_fact_partitioned, write_fact_partitioned
 from ledgerlake.sources.raw import raw_table_path, read_raw_tables
 
 
+#: Commands that go on from what their root folder holds.
+CATCH_UP = {
+    "upsert-orders": jobs.upsert_latest_orders,
+    "stream-order-items": jobs.stream_bronze_order_items,
+    "stream-daily-sales": jobs.stream_daily_sales_late_aware,
+    "stream-summary": jobs.stream_summary_metrics,
+}
+
+
 def _time(text: str | None) -> dt.datetime:
     if text is None:
         return dt.datetime.now(dt.timezone.utc)
@@ -59,6 +74,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--source", required=True)
     p.add_argument("--root", required=True)
     p.add_argument("--cutoff", required=True)
+    for command in CATCH_UP:
+        p = sub.add_parser(command)
+        p.add_argument("--source", required=True)
+        p.add_argument("--root", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerlake-{args.command}").getOrCreate()
@@ -71,8 +90,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "incremental":
         raw = read_raw_tables(spark, args.source).by_name()
         buckets = buckets_for(spark, [raw_table_path(args.source, t) for t in RAW_TABLES])
-        refresher = incremental.IncrementalFact(spark, args.root, buckets)
+        refresher = incremental.IncrementalFact(spark, args.root, buckets, range_widths=key_range_widths(raw, RAW_KEYS, buckets))
         refresher.run_until(raw, _time(args.cutoff))
+    if args.command in CATCH_UP:
+        CATCH_UP[args.command](spark, args.source, root=args.root)
     return 0
 
 

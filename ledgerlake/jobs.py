@@ -297,7 +297,8 @@ def written_store_path(spark: SparkSession, source: str) -> str:
     target = _store_location(spark, source)
     marker = f"{target}/_REFRESHED"
     if session.read_marker(spark, marker) is None:
-        store.refresh_metric_store(curated_fact(spark, source), target, DEFAULT_REFRESH_TIME)
+        config = store.RefreshConfig(curated_path=written_fact_path(spark, source), metric_store_path=target)
+        store.refresh_metric_store(curated_fact(spark, source), target, DEFAULT_REFRESH_TIME, config)
         session.write_marker(spark, marker, DEFAULT_REFRESH_TIME.isoformat())
     return target
 
@@ -329,6 +330,13 @@ def get_metric_item(spark: SparkSession, source: str) -> DataFrame:
     return store.get_metric_item(metric_store(spark, source), "summary", "latest")
 
 
+def refresh_status(spark: SparkSession, source: str) -> DataFrame:
+    """The record of the store's last refresh: databases, tables and locations it used, and that it finished."""
+    return store.get_metric_item(metric_store(spark, source), "pipeline_status", "latest").select(
+        "metric_key", "raw_database", "curated_database", "curated_table", "metric_table", "curated_path", "metric_store_path", "status"
+    )
+
+
 def get_metric_group(spark: SparkSession, source: str) -> DataFrame:
     """Every monthly-revenue item of the store with typed attributes, by key."""
     return store.get_metric_group(metric_store(spark, source), "monthly_revenue")
@@ -392,6 +400,11 @@ def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_rfm(curated_fact(spark, source))
 
 
+def customer_identity_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Customer ids of one person, found by shared email addresses."""
+    return customers.customer_identity_groups(raw_io.read_raw_table(spark, source, "raw_customers"))
+
+
 def top_customers(spark: SparkSession, source: str) -> DataFrame:
     """The hundred customers with the most revenue."""
     return customers.top_customers(curated_fact(spark, source), 100)
@@ -504,6 +517,16 @@ def refund_amount_by_month(spark: SparkSession, source: str) -> DataFrame:
     return payments.refund_amount_by_month(clean_refunds(spark, source), curated_fact(spark, source))
 
 
+def refund_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Refunds against money received, per refunded order."""
+    return payments.refund_reconciliation(clean_payments(spark, source), clean_refunds(spark, source))
+
+
+def failed_payment_recovery(spark: SparkSession, source: str) -> DataFrame:
+    """Orders whose first payment failed, and what later attempts recovered."""
+    return payments.failed_payment_recovery(clean_payments(spark, source))
+
+
 def price_deviation_report(spark: SparkSession, source: str) -> DataFrame:
     """Sale prices against catalog price per product."""
     return payments.price_deviation_report(clean_order_items(spark, source), clean_products(spark, source))
@@ -627,7 +650,7 @@ def category_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
     """Customer segments from k-means on recency, frequency and monetary value."""
-    return models.customer_segments_kmeans(customers.customer_rfm(curated_fact(spark, source)))
+    return models.customer_segments_kmeans(customers.customer_activity(curated_fact(spark, source)))
 
 
 # ---------------------------------------------------------------------------

@@ -285,3 +285,94 @@ SELECT r.month, refunds, refunded_orders, CAST(ref AS DOUBLE) AS refund_amount,
        CASE WHEN rev <> 0 THEN {pct(cents('ref'), cents('rev'))} END AS refund_share_percent
 FROM r LEFT JOIN e USING (month) ORDER BY r.month
 """
+
+
+def refund_reconciliation(payments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Money received and given back per order that has a refund or a refunded payment.
+
+    Refunded payments count as received, since the money came in first. Finds
+    orders refunded too much, and orders marked refunded without any refund.
+    """
+    status, nothing = F.col("payment_status"), F.lit(0).cast(FINE)
+    received = payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum(F.when(status.isin("paid", "refunded"), F.col("payment_amount").cast(FINE))).alias("_in"),
+        F.coalesce(F.bool_or(status == "refunded"), F.lit(False)).alias("_marked"),
+    )
+    returned = refunds.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum(F.col("refund_amount").cast(FINE)).alias("_out"), F.lit(True).alias("_refunded")
+    )
+    both = received.join(returned, "order_id", "full").where(F.col("_marked") | F.col("_refunded")).select(
+        "order_id", F.round(F.coalesce("_in", nothing), 2).alias("_in"), F.round(F.coalesce("_out", nothing), 2).alias("_out")
+    )
+    return both.select(
+        "order_id",
+        F.col("_in").cast("double").alias("received_amount"),
+        F.col("_out").cast("double").alias("refunded_amount"),
+        (F.col("_in") - F.col("_out")).cast("double").alias("kept_amount"),
+        F.when(F.col("_out") <= 0, "not_refunded")
+        .when(F.col("_out") > F.col("_in"), "over_refunded")
+        .when(F.col("_out") == F.col("_in"), "full")
+        .otherwise("partial")
+        .alias("refund_status"),
+    )
+
+
+def failed_payment_recovery(payments: DataFrame) -> DataFrame:
+    """Per method of a failed first attempt: how many orders a later attempt paid, and the money recovered or lost.
+
+    An order's first and first paid attempts are minima over (landed_at,
+    payment_id), so they combine before the shuffle and need no window.
+    """
+    attempt = F.struct("landed_at", "payment_id", "payment_method", "payment_status", "payment_amount")
+    failed = (
+        payments.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min(attempt).alias("first"),
+            F.min(F.when(F.col("payment_status") == "paid", attempt)).alias("paid"),
+            F.count(F.lit(1)).alias("attempts"),
+        )
+        .where(F.col("first.payment_status") == "failed")
+    )
+    recovered = F.col("paid").isNotNull()
+    money = lambda c: to_double(F.coalesce(F.sum(c.cast(FINE)), F.lit(0).cast(FINE)))
+    per = failed.groupBy(F.col("first.payment_method").alias("payment_method")).agg(
+        F.count(F.lit(1)).alias("failed_orders"),
+        F.count_if(F.col("attempts") > 1).alias("retried_orders"),
+        F.count_if(recovered).alias("recovered_orders"),
+        money(F.col("paid.payment_amount")).alias("recovered_amount"),
+        money(F.when(~recovered, F.col("first.payment_amount"))).alias("lost_amount"),
+    )
+    return per.select(
+        "payment_method", "failed_orders", "retried_orders", "recovered_orders",
+        percent(F.col("recovered_orders"), F.col("failed_orders")).alias("recovery_percent"),
+        "recovered_amount", "lost_amount",
+    ).orderBy(F.asc_nulls_last("payment_method"))
+
+
+REFUND_RECONCILIATION_SQL = f"""
+WITH p AS (SELECT order_id, bool_or(payment_status = 'refunded') AS marked,
+                  sum(CASE WHEN payment_status IN ('paid', 'refunded') THEN CAST(payment_amount AS DECIMAL(38,6)) END) AS received
+           FROM ({CLEAN_PAYMENTS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id),
+r AS (SELECT order_id, true AS has_refund, sum(CAST(refund_amount AS DECIMAL(38,6))) AS refunded
+      FROM ({CLEAN_REFUNDS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id),
+b AS (SELECT order_id, round(COALESCE(received, 0), 2) AS a, round(COALESCE(refunded, 0), 2) AS b
+      FROM p FULL JOIN r USING (order_id) WHERE COALESCE(marked, false) OR COALESCE(has_refund, false))
+SELECT order_id, CAST(a AS DOUBLE) AS received_amount, CAST(b AS DOUBLE) AS refunded_amount, CAST(a - b AS DOUBLE) AS kept_amount,
+       CASE WHEN b <= 0 THEN 'not_refunded' WHEN b > a THEN 'over_refunded' WHEN b = a THEN 'full' ELSE 'partial' END AS refund_status
+FROM b
+"""
+
+FAILED_PAYMENT_RECOVERY_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at, payment_id) AS n
+           FROM ({CLEAN_PAYMENTS_SQL}) WHERE order_id IS NOT NULL),
+f AS (SELECT order_id, payment_method, payment_amount FROM a WHERE n = 1 AND payment_status = 'failed'),
+l AS (SELECT order_id, count(*) AS further, min(CASE WHEN payment_status = 'paid' THEN n END) AS paid_n FROM a WHERE n > 1 GROUP BY order_id),
+o AS (SELECT f.*, l.further, l.paid_n, p.payment_amount AS paid_amount
+      FROM f LEFT JOIN l USING (order_id) LEFT JOIN a p ON p.order_id = f.order_id AND p.n = l.paid_n)
+SELECT payment_method, count(*) AS failed_orders, count(further) AS retried_orders, count(paid_n) AS recovered_orders,
+       {pct('count(paid_n)', 'count(*)')} AS recovery_percent,
+       CAST(round(COALESCE(sum(CAST(paid_amount AS DECIMAL(38,6))), 0), 2) AS DOUBLE) AS recovered_amount,
+       CAST(round(COALESCE(sum(CASE WHEN paid_n IS NULL THEN CAST(payment_amount AS DECIMAL(38,6)) END), 0), 2) AS DOUBLE) AS lost_amount
+FROM o GROUP BY payment_method ORDER BY payment_method NULLS LAST
+"""

@@ -32,7 +32,7 @@ class RefreshConfig:
     raw_database: str = "retail_raw"
     curated_database: str = "retail_curated"
     curated_table: str = "fact_sales"
-    metric_table: str = "metric_store"
+    metric_table: str = "retail_analytics_metrics"
     curated_path: str = "fact_sales/"
     metric_store_path: str = "metric_store/"
     status: str = "metrics_loaded"

@@ -146,6 +146,6 @@ def total_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def buckets_for(spark: SparkSession, paths: list[str], bytes_per_bucket: int = 1 << 30) -> int:
-    """A hash-bucket count that keeps about ``bytes_per_bucket`` of state per bucket (8 to 4096)."""
+    """A hash-bucket count that keeps about ``bytes_per_bucket`` of state per bucket, at least 8."""
     want = -(-total_bytes(spark, paths) // bytes_per_bucket)
-    return int(min(4096, max(8, want)))
+    return int(max(8, want))

@@ -19,11 +19,11 @@ def fact(spark, sf_medium):
     return jobs.curated_fact(spark, sf_medium)
 
 
-def test_count_strictly_less_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "TARGET_VALUES_PER_RANGE", 7)
+@pytest.mark.parametrize("ranges", [None, 7, 2000])
+def test_count_strictly_less_matches_brute_force(spark, ranges):
     values = [5.0, 1.0, 1.0, None, 3.5, 3.5, 3.5, 9.0, 0.0, -2.0] + [float(i % 13) for i in range(60)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id INT, v DOUBLE")
-    got = {r.id: (r.less, r.n) for r in ranking.count_strictly_less(df, "v", "less", "n").collect()}
+    got = {r.id: (r.less, r.n) for r in ranking.count_strictly_less(df, "v", "less", "n", ranges).collect()}
     present = [v for v in values if v is not None]
     for i, v in enumerate(values):
         if v is None:
