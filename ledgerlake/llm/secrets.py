@@ -6,7 +6,7 @@ decides from a candidate's length, its changes between kinds of characters, how
 much of it dictionary words cover, the path it is part of and the words beside
 it. The forest learns from labelled findings. Where nobody has labelled any,
 ``label_by_rule`` gives labels to those whose own form or neighbours are beyond
-doubt, and the forest extends these to the rest.
+doubt. These keep their labels, and the forest extends them to the rest.
 
 All of it is DataFrame functions and Spark ML. Texts are cut at their
 candidates in one pass, so the cost grows with their length only.
@@ -30,7 +30,7 @@ SECRET_WORDS = r"passw|passphrase|secret|token|api.?key|access.?key|private.?key
 OTHER_WORDS = r"sha|md5|commit|checksum|digest|uuid|guid|hash|example|sample|dummy|phone|call|card|order|isbn|http|www"
 #: Forms that providers give to their keys.
 KEY_FORMS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_(live|test)_[A-Za-z0-9]{16,}$"
-#: Bounds of the dictionary and of the labelled findings that the forest learns from.
+#: Bounds of the dictionary and of the values of either label that the forest learns from.
 DICTIONARY_WORDS = 500
 TRAINING_FINDINGS = 20_000
 TREES, DEPTH = 40, 8
@@ -107,27 +107,33 @@ def train_forest(labelled: DataFrame, words: list[str]) -> PipelineModel | float
     """A random forest from findings with a ``label`` of 0 or 1.
 
     With labels of one kind only, this label stands for all; without any, 1:
-    what nobody told apart stays a finding. At most TRAINING_FINDINGS findings
-    are learned from, chosen by a hash of their value.
+    what nobody told apart stays a finding. Each value counts once per label,
+    however often it occurs. At most TRAINING_FINDINGS values of either label
+    are learned from, chosen by a hash, and both labels weigh the same: secrets
+    are rare among look-alikes.
     """
-    rows = with_features(labelled.where(F.col("label").isin(0, 1)), words).select(*FEATURES, F.col("label").cast("double"), F.xxhash64("value").alias("_order"))
-    sample = rows.orderBy("_order", *FEATURES).limit(TRAINING_FINDINGS).drop("_order").checkpoint()
-    kinds = [r.label for r in sample.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return kinds[0] if kinds else 1.0
+    values = labelled.where(F.col("label").isin(0, 1)).groupBy(F.col("label").cast("double"), "value").agg(F.min(F.struct("before", "after")).alias("beside"))
+    values = values.select("label", "value", "beside.*").checkpoint()
+    order = (F.xxhash64("value"), F.col("value"))
+    picked = [values.where(F.col("label") == label).orderBy(*order).limit(TRAINING_FINDINGS) for label in (0, 1)]
+    sample = with_features(picked[0].unionByName(picked[1]), words).select(*FEATURES, "label").checkpoint()
+    size = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    if len(size) < 2:
+        return next(iter(size), 1.0)
+    sample = sample.withColumn("weight", F.when(F.col("label") == 1, size[0.0] / size[1.0]).otherwise(1.0))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1, featuresCol="features", labelCol="label").fit(assembler.transform(sample))
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1, featuresCol="features", labelCol="label", weightCol="weight").fit(assembler.transform(sample))
     return PipelineModel([assembler, forest])
 
 
 def score_findings(findings: DataFrame, forest: PipelineModel | float, words: list[str]) -> DataFrame:
-    """``findings`` with ``probability`` and ``is_secret``."""
+    """``findings`` with ``probability`` and ``is_secret``; the forest decides only where ``label_by_rule`` is in doubt."""
     if isinstance(forest, float):
         scored = findings.withColumn("probability", F.lit(forest))
     else:
         scored = forest.transform(with_features(findings, words)).withColumn("probability", vector_to_array("probability")[1])
-        scored = scored.select(*findings.columns, "probability")
-    return scored.withColumn("is_secret", F.col("probability") >= SECRET)
+    certain = label_by_rule(scored).withColumn("probability", F.coalesce(F.col("label").cast("double"), "probability"))
+    return certain.select(*findings.columns, "probability").withColumn("is_secret", F.col("probability") >= SECRET)
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
