@@ -1,7 +1,8 @@
 """Find secrets in texts, and tell them from look-alikes with a random forest.
 
-Candidates are long runs of key characters with a digit among them. Most are
-no secrets but numbers, addresses, identifiers or checksums, so a random forest
+Candidates are values assigned to a word such as "password", passwords in URLs,
+and long runs of key characters, dots between them included, with a digit among
+them. Most are no secrets but numbers, addresses, identifiers or checksums, so a random forest
 decides from a candidate's length, its changes between kinds of characters, how
 much of it dictionary words cover, the path it is part of and the words beside
 it. The forest learns from labelled findings. Where nobody has labelled any,
@@ -21,15 +22,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: What a candidate looks like: at least 16 key characters, one of the first 200 a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}+[0-9])[A-Za-z0-9+/_-]{16,}+"
 #: Characters kept from before and after a candidate.
-BESIDE = 48
+BESIDE = 80
 #: Words beside a candidate that speak for a secret, and for something else.
-SECRET_WORDS = r"passw|passphrase|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer"
+SECRET_WORDS = r"passw|passphrase|secret(?!ar)|token(?!i[sz])|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz]))|bearer"
 OTHER_WORDS = r"sha|md5|commit|checksum|digest|uuid|guid|hash|example|sample|dummy|phone|call|card|order|isbn|http|www"
+#: A name with a secret word in it, up to the sign that assigns a value to it; a type may stand between them.
+NAME = rf"(?i:{SECRET_WORDS})[A-Za-z0-9_-]{{0,40}}[\\\"'\])]{{0,3}}(?:: ?[A-Za-z]{{1,10}})?[ \t]{{0,8}}[:=]"
+#: What may stand between that sign and the value.
+OPENING = r"[=>]?[ \t]{0,8}(?:(?i:bearer|basic|token)[ \t]{1,3})?(?:\\?[\"'`])?"
+#: A value in quotes reaches to the closing one, any other to the next space, quote, tag or URL parameter, without closing punctuation.
+VALUE = (
+    r"(?<=\\\")[^\"\\\n]++(?=\\\")|(?<=\")(?:[^\"\\\n]|\\.)++(?=\")|(?<=')(?:[^'\\\n]|\\.)++(?=')|(?<=`)[^`\n]++(?=`)"
+    r"|(?:[^\s\"'`&<\\.,;:)\]}]|\\(?![\"'n])|&(?![A-Za-z_]\w*+=)|<(?!/?[A-Za-z])|[.,;:)\]}]++(?![\s\"'`<\\]|\z))++"
+)
+#: At least 16 key characters with a digit among them; single dots join them.
+KEY = r"[A-Za-z0-9+/_-]"
+TOKEN = (
+    rf"(?<!{KEY})(?<!{KEY}\.)(?=[A-Za-z+/_-]*+(?:\.(?={KEY})[A-Za-z+/_-]*+)*+[0-9])(?={KEY}(?:\.?{KEY}){{15}})"
+    rf"{KEY}++(?:\.{KEY}++)*+"
+)
+#: All candidates: groups 2, 4 and 5 hold them, groups 1 and 3 what leads to them.
+CANDIDATE = rf"([:=](?<={NAME})(?!//){OPENING})({VALUE})|(://[^\s/:@\"<>]*+:)([^\s/\"<>]+(?=@))|({TOKEN})"
 #: Forms that providers give to their keys.
-KEY_FORMS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_(live|test)_[A-Za-z0-9]{16,}$"
+KEY_FORMS = r"^eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*$|^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_(live|test)_[A-Za-z0-9]{16,}$"
 #: Bounds of the dictionary and of the values of either label that the forest learns from.
 DICTIONARY_WORDS = 500
 TRAINING_FINDINGS = 20_000
@@ -37,14 +53,14 @@ TREES, DEPTH = 40, 8
 #: A candidate is a secret from this probability on.
 SECRET = 0.5
 
-FEATURES = ("length", "changes", "digits", "capitals", "vowels", "covered", "slashes", "in_path", "assigned", "quoted", "secret_word", "other_word")
+FEATURES = ("length", "changes", "digits", "capitals", "vowels", "covered", "slashes", "in_path", "assigned", "named", "quoted", "spaces", "secret_word", "other_word")
 
 
 def _pieces(text: Column) -> Column:
     """The text cut at its candidates: they are every second piece."""
     mark = "\x01"
     plain = F.translate(F.coalesce(text.cast("string"), F.lit("")), mark, " ")
-    return F.split(F.regexp_replace(plain, f"({CANDIDATE})", f"{mark}$1{mark}"), mark, -1)
+    return F.split(F.regexp_replace(plain, CANDIDATE, f"$1$3{mark}$2$4$5{mark}"), mark, -1)
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -67,10 +83,31 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 def label_by_rule(findings: DataFrame) -> DataFrame:
     """``findings`` with ``label``: 1 for certain secrets, 0 for certain look-alikes, NULL for all others."""
-    before = F.lower("before")
-    assigned = before.rlike(rf"({SECRET_WORDS})[a-z_]*\W{{0,4}}$") & F.col("value").rlike("[A-Za-z]")
-    harmless = F.col("value").rlike(r"^[0-9+/_-]*$") | before.rlike(rf"({OTHER_WORDS})\W{{0,4}}$|[./@]$") | F.lower("value").rlike(r"example|x{4}|(.)\1{7}")
-    return findings.withColumn("label", F.when(harmless, 0).when(F.col("value").rlike(KEY_FORMS) | assigned, 1))
+    value, before, after = F.col("value"), F.lower("before"), F.col("after")
+    named, quoted = before.rlike(f"{NAME}{OPENING}$"), before.rlike("[\"'`]$")
+    placeholder = F.lower("value").rlike(r"example|x{4}|(.)\1{7}") | F.lower("value").rlike(
+        r"^(true|false|null|none|nil|undefined|str|string|int|bool|bytes)$|^(\$?\{.*|\$[a-z_]+|%[a-z]|<.*>)$|^([^a-z0-9])\3*$"
+    )
+    in_url = before.rlike(r"://[^\s/:@]*:$") & after.startswith("@")
+    number = value.rlike(r"^[0-9+/_.,-]*$")
+    other = before.rlike(rf"({OTHER_WORDS})\W{{0,4}}$")
+    # A variable, a call, a word of a sentence, or a whole sentence.
+    code = value.rlike(rf"(?i)^[a-z_.]*({SECRET_WORDS})[a-z_.]*$|^[a-z_]+(\.[a-z_]+)+$|^[a-z_][\w.]*[(\[]$") | (value.rlike(r"^[A-Za-z_][\w.]*[(\[]") & after.rlike(r"^[)\]]"))
+    word = value.rlike("^[A-Za-z][a-z-]{0,14}$") & before.rlike(r":\s+$") & after.rlike(r"^[.,;]?\s+[A-Za-z]")
+    sentence = value.rlike(r"(\s\S+){3}") & value.rlike(r"[a-z][.,;:!?](\s|$)")
+    like_a_key = ~value.rlike(r"\s") & (quoted | (F.length("value") >= 16) | value.rlike("[A-Za-z].*[0-9]|[0-9].*[A-Za-z]"))
+    of_password = before.rlike(r"pass(w|phrase)[a-z0-9_-]*\W*$")
+    return findings.withColumn(
+        "label",
+        F.when(placeholder, 0)
+        .when(value.rlike(KEY_FORMS) | in_url, 1)
+        .when(other | (number & ~(named & of_password)), 0)
+        .when(named & ((~quoted & (code | word)) | sentence), 0)
+        .when(named & (like_a_key | number), 1)
+        .when(named, None)
+        .when(before.rlike("[./@]$") | value.rlike(r"^//|(?i)\.(com|org|net|edu|gov|io|html?|php|jpe?g|png|gif|pdf|js|css|py|txt|json|xml|csv|gz|zip)(/|$)"), 0)
+        .when(before.rlike(rf"({SECRET_WORDS})[a-z_]*\W{{0,4}}$") & value.rlike("[A-Za-z]"), 1),
+    )
 
 
 def dictionary(findings: DataFrame) -> list[str]:
@@ -96,6 +133,8 @@ def with_features(findings: DataFrame, words: list[str]) -> DataFrame:
         "slashes": share("[/]"),
         "in_path": before.rlike(r"[/.@]$") | F.col("after").rlike(r"^[.@/][a-z]"),
         "assigned": before.rlike(r"[=:]\s?[\"']?$"),
+        "named": before.rlike(f"{NAME}{OPENING}$"),
+        "spaces": share(r"\s"),
         "quoted": before.rlike(r"[\"']$"),
         "secret_word": before.rlike(SECRET_WORDS),
         "other_word": before.rlike(OTHER_WORDS),
@@ -153,7 +192,7 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, instead: str = "[secret]
     Documents without a doc_id count as one: each loses the secrets found in any of them.
     """
     secrets = scanned.where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("value").alias("_secrets"))
-    clean = F.array_join(F.transform(_pieces(F.col("text")), lambda p: F.when(F.array_contains("_secrets", p), instead).otherwise(p)), "")
+    clean = F.array_join(F.transform(_pieces(F.col("text")), lambda p, i: F.when((i % 2 == 1) & F.array_contains("_secrets", p), instead).otherwise(p)), "")
     return (
         docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
         .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
@@ -162,9 +201,9 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, instead: str = "[secret]
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Every candidate in the documents under ``source`` with its verdict; values appear as a digest and their first characters."""
+    """Every candidate in the documents under ``source`` with its verdict; values appear as a digest and at most a quarter of their characters."""
     found = scan_secrets(spark.read.parquet(f"{source}/documents.parquet"))
     return found.select(
-        "doc_id", "number", F.left("value", F.lit(4)).alias("starts_with"), F.length("value").alias("n_chars"),
+        "doc_id", "number", F.left("value", F.least(F.lit(4), F.length("value") / 4).cast("int")).alias("starts_with"), F.length("value").alias("n_chars"),
         F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"), F.round("probability", 6).alias("probability"), "is_secret",
     )
