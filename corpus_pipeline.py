@@ -5,8 +5,8 @@ last return documents. ``run`` writes every stage to the shared work folder as
 Parquet, so a lost executor never costs more than the stage at hand.
 
 Documents without text pass all filters. Exact repeats of a row's doc_id and
-text count as copies and go; different texts under one doc_id all stay, as do
-those without a doc_id unless they repeat each other exactly.
+text count as copies and go. Different texts under one doc_id, or without any,
+are documents of their own: each goes only if it is a near copy itself.
 """
 
 from __future__ import annotations
@@ -27,15 +27,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose shingles are alike by 0.8 or more: the one with the smallest doc_id."""
+    """One document of each group whose shingles are alike by 0.8 or more: the one with the smallest doc_id, if any has one."""
     work_root(spark)
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")).checkpoint()
-    if not repeated.isEmpty():
-        is_repeated = F.col("doc_id").eqNullSafe(F.col("_id"))
-        once = docs.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-        docs = docs.join(repeated, is_repeated, "left_anti").unionByName(once)
-    groups = near_texts.near_text_groups(docs.select("doc_id", "text"), threshold=0.8)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", F.col("doc_id"))
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_id")).checkpoint()
+    if not unclear.isEmpty():
+        is_unclear = F.col("doc_id").eqNullSafe(F.col("_id"))
+        once = docs.join(unclear, is_unclear, "left_semi").dropDuplicates(["doc_id", "text"])
+        rows = docs.join(unclear, is_unclear, "left_anti").unionByName(once)
+        # Every row gets a key in the order of the doc_ids. Written once, as another run could number the rows differently.
+        path = new_run_dir(spark, "keys")
+        rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn("_key", F.monotonically_increasing_id()).write.parquet(path)
+        keyed = spark.read.parquet(path)
+    groups = near_texts.near_text_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), threshold=0.8)
+    return keyed.join(groups.where("NOT kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,16 @@ def test_one_of_each_group_of_copies_stays(spark):
     assert _pairs(got) == _pairs(docs.where("doc_id IS NULL OR doc_id <> 100").distinct())
 
 
+def test_near_copies_go_by_row_and_not_by_doc_id(spark):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choice("aeioubdklmnrst") for _ in range(6)) for _ in range(120)) for _ in range(3)]
+    rows = [(1, texts[0]), (9, texts[0] + " end"), (9, texts[1]), (None, texts[2]), (None, texts[2] + " end"), (None, texts[0] + " other")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "kept") for i, t in rows], SCHEMA)
+    got = _pairs(pipeline.drop_near_duplicates(spark, docs, ""))
+    assert got[:2] == [(1, texts[0]), (9, texts[1])]
+    assert len(got) == 3 and got[2] in rows[3:5]
+
+
 def test_mix_takes_no_row_more_often_than_three_times(spark):
     docs = _documents(spark)
     got = pipeline.mix_sources(spark, docs, "")
