@@ -13,7 +13,7 @@ form one segment of text.
   a whole.
 * Different neighbours with one anchor may still share some strings: these are
   the ends of repeats. Only their bytes are fetched; their strings are sorted by
-  multikey quicksort, two tokens each, and equal neighbours are repeated. At
+  the hashes of their two tokens, and equal neighbours are repeated. At
   the edge of a bucket a segment counts as having such a neighbour. An anchor
   with very many different segments has its strings sorted across all tasks.
 
@@ -198,7 +198,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_strings(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Whether each (first, second) token pair occurs more than once, by multikey quicksort: ties of the first token sort by the second."""
+    """Whether each (first, second) token pair occurs more than once: rows are sorted by the first token, and its ties by the second."""
     order = np.argsort(first)
     tied = np.zeros(len(order) + 1, bool)
     tied[1:-1] = first[order][1:] == first[order][:-1]
