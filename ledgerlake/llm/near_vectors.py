@@ -33,7 +33,7 @@ STEP = 2.0
 #: Unrelated vectors expected in a bucket.
 STRANGERS = 50
 #: Share of the pairs right at the threshold that should meet; closer pairs meet more often.
-RECALL = 0.97
+RECALL = 0.999
 #: Vectors of a bucket compared at once; larger buckets are cut into blocks.
 BLOCK = 1000
 

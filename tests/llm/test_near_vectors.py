@@ -62,3 +62,10 @@ def test_recall_at_the_threshold():
 
 def test_no_vectors(spark):
     assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
+
+
+@pytest.mark.parametrize("vectors", [1_000, 1_000_000, 1_000_000_000])
+def test_plan_misses_at_most_one_link_in_a_thousand(vectors):
+    hashes, tables = near_vectors.table_plan(vectors, 0.9)
+    meets = near_vectors.meeting_chance(np.sqrt(2 - 2 * 0.9)) ** hashes
+    assert (1 - meets) ** tables <= 0.001
