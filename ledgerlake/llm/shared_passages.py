@@ -210,10 +210,11 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
     work_root(docs.sparkSession)
     texts = with_keys(docs.withColumn("text", F.col("text").cast("string")), "text")
     count = bucket_count(texts)
-    wide = texts.select("key", "doc_id", "text")
-    hits = deal(wide.select("key", "text").mapInArrow(lambda b: _index_and_probe(b, count), CELL)).mapInArrow(_hits, "key bigint, block int")
+    # Both joins take the same rows and columns of the texts, so that Spark shuffles these once for both.
+    wide = texts.where("key IS NOT NULL").select("key", "doc_id", "text")
+    hits = deal(texts.select("key", "text").mapInArrow(lambda b: _index_and_probe(b, count), CELL)).mapInArrow(_hits, "key bigint, block int")
     blocks = hits.groupBy("key").agg(F.collect_list("block").alias("blocks"))
-    around = wide.join(blocks, "key").select("key", "text", "blocks")
+    around = wide.join(blocks, "key")
     later = deal(around.mapInArrow(lambda b: _extend(b, count), CELL)).mapInArrow(_later, "key bigint, start int, n int")
     found = later.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("found"))
     return wide.join(found, "key", "left").select("doc_id", "text", "found").mapInArrow(
