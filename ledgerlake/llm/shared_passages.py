@@ -34,7 +34,7 @@ WINDOW = 13
 #: Words of a block: the most for which every window holds a whole one, wherever it starts.
 BLOCK = (WINDOW + 1) // 2
 #: Windows that a task gathers before it sends them.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 
 
 def _rolled(h: np.ndarray, size: int, seed: int) -> np.ndarray:
