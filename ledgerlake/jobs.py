@@ -20,21 +20,27 @@ from ledgerlake.operators import fact as fact_ops
 from ledgerlake.plans import (
     approx,
     baskets,
+    catch_up,
+    changes,
     customers,
     incremental,
     metrics,
     models,
     payments,
+    privacy,
     quality,
+    recommendations,
     reports,
+    restatement,
     sales,
     store,
     upserts,
 )
 from ledgerlake.operators.state import key_range_widths
-from ledgerlake.schemas import RAW_KEYS, RAW_TABLES
+from ledgerlake.schemas import RAW_KEYS, RAW_SCHEMAS, RAW_TABLES
 from ledgerlake.sources import fact_store, lake
 from ledgerlake.sources import raw as raw_io
+from ledgerlake.sources.versions import VersionedPartitions
 from ledgerlake.streaming import bronze, daily_sales, summary
 
 # The refresh time stamped on stored metric items by the jobs below, fixed so
@@ -512,6 +518,12 @@ def revenue_by_payment_method(spark: SparkSession, source: str) -> DataFrame:
     return payments.revenue_by_payment_method(curated_fact(spark, source))
 
 
+def revenue_restatement_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's revenue as it stood when the month closed, beside what it is now."""
+    raw = raw_tables(spark, source)
+    return restatement.revenue_restatement_by_month(raw.orders, raw.order_items, raw.payments)
+
+
 def refund_amount_by_month(spark: SparkSession, source: str) -> DataFrame:
     """Refunded money per refund month beside that month's recognized revenue."""
     return payments.refund_amount_by_month(clean_refunds(spark, source), curated_fact(spark, source))
@@ -583,6 +595,23 @@ def customer_profile_history(spark: SparkSession, source: str) -> DataFrame:
     return history.customer_profile_history(raw_io.read_raw_table(spark, source, "raw_customers"))
 
 
+def anonymize_inactive_customers(
+    spark: SparkSession, source: str, active_since: _dt.date = _dt.date(2026, 1, 1), target: str | None = None
+) -> DataFrame:
+    """Remove names and email addresses of inactive customers from the customer table stored at ``target``; return it.
+
+    The table is first stored from the raw customers if ``target`` has none.
+    Its new content is written whole before it takes the old one's place, and
+    the old files are removed afterwards if this process wrote them.
+    """
+    table = VersionedPartitions(spark, target or session.new_run_dir(spark, "customers"), RAW_SCHEMAS["raw_customers"], [])
+    if not table.exists():
+        table.replace([()], raw_io.read_raw_table(spark, source, "raw_customers"))
+    stored = table.read()
+    table.replace([()], privacy.anonymized_customers(stored, cleaning.clean_customers(stored), clean_orders(spark, source), active_since))
+    return table.read()
+
+
 def product_price_history(spark: SparkSession, source: str) -> DataFrame:
     """Dated history of catalog prices."""
     return history.product_price_history(raw_io.read_raw_table(spark, source, "raw_products"))
@@ -648,6 +677,11 @@ def category_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
     return models.category_demand_forecast(curated_fact(spark, source))
 
 
+def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    """Ten products to offer each customer, learned from orders before July 2026."""
+    return recommendations.product_recommendations(curated_fact(spark, source), _dt.date(2026, 7, 1))
+
+
 def customer_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
     """Customer segments from k-means on recency, frequency and monetary value."""
     return models.customer_segments_kmeans(customers.customer_activity(curated_fact(spark, source)))
@@ -675,6 +709,45 @@ def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4,
     return refresher.fact()
 
 
+def _midnight(year: int, month: int) -> _dt.datetime:
+    return _dt.datetime(year, month, 1, tzinfo=_dt.timezone.utc)
+
+
+def fact_change_feed(
+    spark: SparkSession, source: str, since: _dt.datetime = _midnight(2026, 12), until: _dt.datetime = _midnight(2027, 1)
+) -> DataFrame:
+    """Fact lines that rows landed from ``since`` on and before ``until`` inserted, updated or deleted."""
+    raw = raw_tables(spark, source).by_name()
+    buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, t) for t in RAW_TABLES])
+    kept = incremental.IncrementalFact(
+        spark, session.new_run_dir(spark, "changes"), buckets, range_widths=key_range_widths(raw, RAW_KEYS, buckets), keep_versions=True
+    )
+    snapshots = []
+    for before in (since, until):
+        kept.run_until(raw, before - _dt.timedelta(microseconds=1))
+        snapshots.append(kept.lines.snapshot())
+    return changes.changes_between(kept.lines, *snapshots)
+
+
+def catch_up_once(spark: SparkSession, source: str, root: str, cutoff: _dt.datetime | None = None, refreshed_at: _dt.datetime | None = None) -> catch_up.CatchUp:
+    """One call of the recurring job at ``root``: take what landed since its last run, refresh fact and metrics, log the run."""
+    raw = raw_tables(spark, source).by_name()
+    buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, t) for t in RAW_TABLES])
+    # Only the first run lays the tables out.
+    widths = None if session.path_exists(spark, f"{root}/runs") else key_range_widths(raw, RAW_KEYS, buckets)
+    job = catch_up.CatchUp(spark, root, buckets, widths)
+    job.run(raw, cutoff, refreshed_at)
+    return job
+
+
+def scheduled_catch_up(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Four calls of the recurring job at one place: up to January and July 2026, July again, and all; return its log."""
+    root = root or session.new_run_dir(spark, "catch_up")
+    for cutoff in (_midnight(2026, 1), _midnight(2026, 7), _midnight(2026, 7), None):
+        job = catch_up_once(spark, source, root, cutoff, DEFAULT_REFRESH_TIME)
+    return job.log().select("run", "cutoff", "new_rows", "fact_lines", "total_revenue").orderBy("run")
+
+
 def upsert_latest_orders(
     spark: SparkSession, source: str, days_per_commit: int = 31, root: str | None = None
 ) -> DataFrame:

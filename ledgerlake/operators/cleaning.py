@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import parse_decimal_id, parse_iso_date
 from ledgerlake.operators.dedup import latest_per_key
+from ledgerlake.schemas import RAW_TABLES
 
 
 def type_customers(df: DataFrame) -> DataFrame:
@@ -183,3 +184,8 @@ SELECT refund_id, order_id, {parse_date_sql('refund_date')} AS refund_date, refu
        lower(refund_reason) AS refund_reason, landed_at
 FROM {_latest_sql('raw_refunds', 'refund_id', ['order_id', 'refund_date', 'refund_amount', 'refund_reason'])}
 """
+
+#: Opens a query over the raw tables as they stood before ``time`` (UTC); more common table expressions follow.
+RAW_CLOCK_SQL = "WITH " + "".join(
+    f"{table} AS (SELECT * FROM main.{table} WHERE landed_at < TIMESTAMPTZ '{{time}} 00:00:00+00')," for table in RAW_TABLES
+)

@@ -43,8 +43,22 @@ def version_history(
     )
 
 
+def in_force(raw: DataFrame, key: str) -> DataFrame:
+    """Raw versions with ``valid_from`` and ``valid_to``, the times between which each is the current one of its key.
+
+    At any time exactly those rows hold that a table of current versions would
+    have held: ``valid_from`` (included) is when the version landed, and
+    ``valid_to`` (excluded, NULL if none) when the next one did. Of versions
+    that land together only the current one is returned.
+    """
+    others = [F.col(c).desc_nulls_first() for c in raw.columns if c not in (key, "landed_at")]
+    following = F.lead("landed_at").over(Window.partitionBy(key).orderBy("landed_at", *others))
+    versions = raw.withColumn("valid_from", F.col("landed_at")).withColumn("valid_to", following)
+    return versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+
+
 def customer_profile_history(raw_customers: DataFrame) -> DataFrame:
-    """One row per customer profile version with its validity interval."""
+    """One row per customer profile version with its validity interval; versions that differ only in a date's text count."""
     typed = raw_customers.select(
         "customer_id",
         "customer_name",
@@ -57,7 +71,7 @@ def customer_profile_history(raw_customers: DataFrame) -> DataFrame:
     hist = version_history(
         typed,
         "customer_id",
-        ["customer_name", "email", "state", "signup_date_typed"],
+        ["customer_name", "email", "state", "signup_date", "signup_date_typed"],
         ["customer_name", "email", "state", "signup_date"],
     )
     return hist.select(
@@ -104,9 +118,9 @@ FROM k WINDOW w2 AS (PARTITION BY {key} ORDER BY {order})
 CUSTOMER_PROFILE_HISTORY_SQL = _history_sql(
     "raw_customers",
     "customer_id",
-    {"t_name": "customer_name", "t_email": "email", "t_state": "state", "t_signup": parse_date_sql("signup_date")},
+    {"t_name": "customer_name", "t_email": "email", "t_state": "state", "t_signup": "signup_date"},
     ["customer_name", "email", "state", "signup_date"],
-    ["t_name AS customer_name", "t_email AS email", "t_state AS state", "t_signup AS signup_date"],
+    ["t_name AS customer_name", "t_email AS email", "t_state AS state", f"{parse_date_sql('t_signup')} AS signup_date"],
 )
 
 PRODUCT_PRICE_HISTORY_SQL = _history_sql(

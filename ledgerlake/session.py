@@ -59,6 +59,23 @@ def _marker_files(fs, jpath) -> list[str]:
     return sorted(p for p in (st.getPath().toString() for st in fs.listStatus(jpath)) if p.rsplit("/", 1)[-1].isdigit())
 
 
+def _put_file(spark: SparkSession, path: str, number: int, text: str) -> str:
+    """Write file ``number`` of a folder: complete, or not at all. Fails if it is there."""
+    new, fs = _hadoop_fs(spark, f"{path}/{number:012d}")
+    unfinished, _ = _hadoop_fs(spark, f"{path}/_unfinished-{uuid.uuid4().hex[:8]}")
+    out = fs.create(unfinished, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(new) or not fs.rename(unfinished, new):
+        raise OSError(f"{path}: could not put file {number} in place")
+    return new.toString()
+
+
+def append_record(spark: SparkSession, path: str, number: int, text: str) -> None:
+    """Add record ``number`` to a log kept as one small file per record; earlier ones stay."""
+    _put_file(spark, path, number, text)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Record a small progress text under ``path``.
 
@@ -69,21 +86,15 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     jpath, fs = _hadoop_fs(spark, path)
     files = _marker_files(fs, jpath)
     number = int(files[-1].rsplit("/", 1)[-1]) + 1 if files else 0
-    new, _ = _hadoop_fs(spark, f"{path}/{number:012d}")
-    unfinished, _ = _hadoop_fs(spark, f"{path}/unfinished-{uuid.uuid4().hex[:8]}")
-    out = fs.create(unfinished, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(unfinished, new):
-        raise OSError(f"{path}: could not put marker {number} in place")
+    new = _put_file(spark, path, number, text)
     old = _newest_marker.get(path)
     if old:
         fs.delete(_hadoop_fs(spark, old)[0], False)
-    _newest_marker[path] = new.toString()
+    _newest_marker[path] = new
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text recorded last under ``path``, or None."""
+    """The text recorded last under ``path``, a marker or a log, or None."""
     jpath, fs = _hadoop_fs(spark, path)
     files = _marker_files(fs, jpath)
     if not files:
