@@ -12,8 +12,10 @@ with a probability above 0.99.
 The trees work on short sketches. Documents that they bring together form
 clusters, and only there full shingle sets are compared: each cluster walks
 from document to document over links found on the full sets, so linked
-documents are not compared again, and large clusters are dealt out in pairs of
-blocks. Documents with equal sets are one node of the join from the start.
+documents are not compared again. A large cluster is dealt out in blocks that
+all hold its first document. If that does not join all of it, only what is
+still apart is compared across blocks. Documents with equal sets are one node
+of the join from the start.
 
 Defined results: a document without words (NULL, empty or blank text) has
 ``n_shingles`` 0 and links with nothing; one with fewer than five words has
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import arrays
+from ledgerlake.llm.filters import Members, only_members
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.session import work_root
 
@@ -64,8 +67,11 @@ def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
             )
 
 
-def _plant(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
-    """The first node of every document in each tree, by one minimum hash; the sketch goes on with a byte per function."""
+def _plant(batches: Iterator[pa.RecordBatch], trees: int, shared: Members | None) -> Iterator[pa.RecordBatch]:
+    """The first node of every document in each tree, by one minimum hash, if it may be one of the ``shared`` ones.
+
+    The sketch goes on with a byte per function.
+    """
     for batch in batches:
         n = batch.num_rows
         if not n:
@@ -74,9 +80,8 @@ def _plant(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordB
         short = pa.array([row.tobytes() for row in sketch.astype(np.uint8)], pa.binary())
         for t in range(trees):
             node = arrays.mix(sketch[:, t * FUNCTIONS // trees].astype(np.uint64) + (np.uint64(t + 1) << np.uint64(40)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node.view(np.int64)), batch.column("doc_id"), short], ["node", "doc_id", "sketch"]
-            )
+            rows = pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column("doc_id"), short], ["node", "doc_id", "sketch"])
+            yield rows.filter(pa.array(shared.has(node))) if shared else rows
 
 
 def _branch(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -191,8 +196,10 @@ def _compare_texts(batches: Iterator[pa.RecordBatch], size: int, threshold: floa
 def _candidate_links(sets: DataFrame, threshold: float, trees: int) -> DataFrame:
     """(src, dst) that connect all documents which the trees bring together with alike sketches."""
     compare = lambda b: _compare_sketches(b, threshold - SKETCH_MARGIN)
-    nodes = sets.mapInArrow(lambda b: _plant(b, trees), "node bigint, doc_id bigint, sketch binary")
-    nodes = nodes.withColumn("parent_size", F.lit(None).cast("bigint"))
+    planted = lambda shared: sets.mapInArrow(lambda b: _plant(b, trees, shared), "node bigint, doc_id bigint, sketch binary")
+    # Most documents are alone in their nodes. Those sketches need not be moved.
+    shared = Members(planted(None).groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "node")
+    nodes = planted(shared).withColumn("parent_size", F.lit(None).cast("bigint")).checkpoint()
     links: DataFrame | None = None
     while True:
         large = nodes.groupBy("node", "parent_size").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SMALL_NODE)
@@ -216,6 +223,36 @@ def _candidate_links(sets: DataFrame, threshold: float, trees: int) -> DataFrame
         )
 
 
+def _compared(texts: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
+    """(src, dst): links found on full sets, where ``members`` tells which pairs of blocks a document takes part in."""
+    keys = ["cluster", "low", "high"]
+    rows = texts.join(members, "doc_id").select(*keys, "block", "doc_id", "text")
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lambda b: _compare_texts(b, size, threshold), "src bigint, dst bigint")
+
+
+def _unsettled(member: DataFrame, links: DataFrame) -> DataFrame:
+    """(cluster, doc_id, low, high, block) for clusters of several blocks that ``links`` do not join yet.
+
+    What is linked need not be compared again. So the documents of a cluster's
+    largest group meet only those outside it, and these meet everything. While
+    they fit in one block, each document is moved once.
+    """
+    linked = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    member = member.select("cluster", "doc_id", "shingles").join(linked, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    parts = member.groupBy("cluster", "part").agg(F.sum("shingles").alias("size"))
+    size = lambda s: F.ceil(s / BLOCK_SHINGLES).cast("int")
+    clusters = parts.groupBy("cluster").agg(
+        F.max_by("part", "size").alias("main"), size(F.max("size")).alias("inner"), size(F.sum("size") - F.max("size")).alias("outer")
+    ).where("outer > 0")
+    spread = F.xxhash64("doc_id")
+    inside = F.col("part") == F.col("main")
+    block = F.when(inside, F.pmod(spread, "inner")).otherwise(F.col("inner") + F.pmod(spread, "outer")).cast("int")
+    met = F.explode(F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1))
+    return member.join(clusters, "cluster").select("cluster", "doc_id", block.alias("block"), met.alias("met")).select(
+        "cluster", "doc_id", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block"
+    )
+
+
 def near_text_groups(docs: DataFrame, threshold: float = 0.85, shingle_words: int = 5, trees: int = 10) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): the group of alike documents that each document belongs to.
 
@@ -239,17 +276,20 @@ def near_text_groups(docs: DataFrame, threshold: float = 0.85, shingle_words: in
         F.col("node").alias("doc_id"), F.col("component").alias("cluster")
     )
     clusters = clusters.join(first, "doc_id").checkpoint()
+    # Only texts within a cluster are moved.
+    texts = only_members(texts, Members(clusters, "doc_id"), "doc_id")
+    compare = lambda members: _compared(texts, members, shingle_words, threshold)
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    member = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = texts.join(member, "doc_id").select("cluster", "doc_id", "text", "block", other.alias("_other")).select(
-        "cluster", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "doc_id", "text"
-    )
-    keys = ["cluster", "low", "high"]
-    confirmed = pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        lambda b: _compare_texts(b, shingle_words, threshold), "src bigint, dst bigint"
-    )
-    groups = connected_components(confirmed).select(F.col("node").alias("first"), "component")
+    member = clusters.join(blocks, "cluster")
+    # Every block compares its documents with each other and with the cluster's first one.
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    meets = F.explode(F.when(F.col("doc_id") == F.col("cluster"), everywhere).otherwise(F.array(own)))
+    links = compare(member.select("cluster", "doc_id", meets.alias("low")).select("*", F.col("low").alias("high"), F.col("low").alias("block"))).checkpoint()
+    across = _unsettled(member.where("blocks > 1"), links).checkpoint()
+    if not across.isEmpty():
+        links = links.unionByName(compare(across))
+    groups = connected_components(links).select(F.col("node").alias("first"), "component")
     shared = profiles.where("n_shingles > 0").join(
         equal.join(groups, "first", "left").select("set_a", "set_b", F.coalesce("component", "first").alias("component")),
         ["set_a", "set_b"],

@@ -65,5 +65,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, limits):
     assert got == {k: (n, c, k == c) for k, (n, c) in _groups(texts).items()}
 
 
+def test_a_chain_of_edits_across_many_blocks(spark, monkeypatch):
+    """Made-up versions of one text: each is alike to the one before, but the last has little in common with the first."""
+    monkeypatch.setattr(near_texts, "BLOCK_SHINGLES", 700)
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(300)]
+    texts = []
+    for version in range(40):
+        at = 7 * version % 290
+        words[at : at + 5] = [f"v{version}-{k}" for k in range(5)]
+        texts.append((rng.randrange(10**6) * 50 + version, " ".join(words)))
+    stranger = [f"s{i}" for i in range(60)] + words[60:]
+    texts.append((7, " ".join(stranger)))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_texts.near_text_groups(docs).collect()}
+    assert got == _groups(texts)
+    assert len({c for _, c in got.values()}) == 2
+
+
 def test_no_documents(spark):
     assert near_texts.near_text_groups(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
