@@ -230,14 +230,14 @@ def _compared(texts: DataFrame, members: DataFrame, size: int, threshold: float)
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lambda b: _compare_texts(b, size, threshold), "src bigint, dst bigint")
 
 
-def _unsettled(member: DataFrame, links: DataFrame) -> DataFrame:
-    """(cluster, doc_id, low, high, block) for clusters of several blocks that ``links`` do not join yet.
+def _unsettled(member: DataFrame, groups: DataFrame) -> DataFrame:
+    """(cluster, doc_id, low, high, block) for clusters of several blocks that are not in one of the ``groups`` yet.
 
     What is linked need not be compared again. So the documents of a cluster's
     largest group meet only those outside it, and these meet everything. While
     they fit in one block, each document is moved once.
     """
-    linked = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    linked = groups.select(F.col("node").alias("doc_id"), "component")
     member = member.select("cluster", "doc_id", "shingles").join(linked, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
     parts = member.groupBy("cluster", "part").agg(F.sum("shingles").alias("size"))
     size = lambda s: F.ceil(s / BLOCK_SHINGLES).cast("int")
@@ -286,10 +286,11 @@ def near_text_groups(docs: DataFrame, threshold: float = 0.85, shingle_words: in
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     meets = F.explode(F.when(F.col("doc_id") == F.col("cluster"), everywhere).otherwise(F.array(own)))
     links = compare(member.select("cluster", "doc_id", meets.alias("low")).select("*", F.col("low").alias("high"), F.col("low").alias("block"))).checkpoint()
-    across = _unsettled(member.where("blocks > 1"), links).checkpoint()
+    groups = connected_components(links)
+    across = _unsettled(member.where("blocks > 1"), groups).checkpoint()
     if not across.isEmpty():
-        links = links.unionByName(compare(across))
-    groups = connected_components(links).select(F.col("node").alias("first"), "component")
+        groups = connected_components(links.unionByName(compare(across)))
+    groups = groups.select(F.col("node").alias("first"), "component")
     shared = profiles.where("n_shingles > 0").join(
         equal.join(groups, "first", "left").select("set_a", "set_b", F.coalesce("component", "first").alias("component")),
         ["set_a", "set_b"],
