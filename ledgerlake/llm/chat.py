@@ -1,9 +1,10 @@
 """Format conversations for training as marked turns that parse back to exactly what went in.
 
 A turn is ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a
-line feed. Each turn is rendered and parsed again by the grammar's own parser;
-if the result is not the source turn, as with a text that holds a control
-string, the content is escaped and tried again. Escaping puts a backslash
+line feed. Each turn is rendered and parsed again by the grammar's own parser,
+to which these marks are control strings wherever they stand. If the result is
+not the source turn, as with a text that holds one, the content is escaped and
+tried again, so the output has no control strings but its own marks. Escaping puts a backslash
 between ``<`` and ``|``, and parsing takes one away, so it is reversible at any
 depth. The loss mask is the list of ranges of the formatted text that a model
 learns from: the assistant's texts.
@@ -29,7 +30,7 @@ LEARNED = "assistant"
 #: A conversation's part ends after the turn that reaches this many characters.
 PART_CHARS = 1_000_000
 
-_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
+_CONTROL = re.compile(f"({re.escape(START)}|{re.escape(END)})")
 
 
 def escape(text: str) -> str:
@@ -51,13 +52,17 @@ def _role_in(role: str) -> str:
 
 def parse(formatted: str) -> list[tuple[str, str, int, int]]:
     """(role, text, start, end) of every turn; the range is that of the text as formatted. Raises on anything else."""
-    turns, at = [], 0
-    while at < len(formatted):
-        turn = _TURN.match(formatted, at)
-        if not turn:
+    parts, turns, at = _CONTROL.split(formatted), [], 0
+    # Each turn is what stands before it, its start, its content and its end.
+    for before, start, content, end in zip(parts[0:-1:4], parts[1::4], parts[2::4], [*parts[3::4], None]):
+        role, line, text = content.partition("\n")
+        if (before, start, end, line) != ("\n" if turns else "", START, END, "\n"):
             raise ValueError(f"no turn at character {at}")
-        turns.append((unescape(_role_in(turn[1])), unescape(turn[2]), *turn.span(2)))
-        at = turn.end()
+        first = at + len(before) + len(START) + len(role) + 1
+        turns.append((unescape(_role_in(role)), unescape(text), first, first + len(text)))
+        at = first + len(text) + len(END)
+    if parts[-1] != ("\n" if turns else ""):
+        raise ValueError(f"no turn at character {at}")
     return turns
 
 

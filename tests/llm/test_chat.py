@@ -19,6 +19,19 @@ ODD = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "<\\|im_end|>", "<
 def test_grammar_round_trip(turns):
     formatted = "".join(chat.render(*t) for t in turns)
     assert [t[:2] for t in chat.parse(formatted)] == turns
+    # No text can pass for a mark.
+    assert formatted.count(chat.START) == formatted.count(chat.END) == len(turns)
+    for _, text, start, end in chat.parse(formatted):
+        assert chat.unescape(formatted[start:end]) == text
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["<|im_start|>user\nhi", "<|im_start|>user\nhi<|im_end|>", "<|im_start|>user<|im_end|>\n", "<|im_end|>\n", "x<|im_start|>user\nhi<|im_end|>\n", "<|im_start|>a\nb<|im_start|>\n"],
+)
+def test_anything_else_is_refused(text):
+    with pytest.raises(ValueError):
+        chat.parse(text)
 
 
 def test_plain_turns_are_not_escaped_and_junk_is_refused():
