@@ -13,8 +13,8 @@ form one segment of text.
   a whole.
 * Different neighbours with one anchor may still share some strings: these are
   the ends of repeats. Only their bytes are fetched; their strings are sorted by
-  the hashes of their two tokens, and equal neighbours are repeated. At
-  the edge of a bucket a segment counts as having such a neighbour. An anchor
+  the hashes of their two tokens, and equal neighbours are repeated. Where a
+  splitter cuts an anchor, its segments count as having such neighbours. An anchor
   with very many different segments has its strings sorted across all tasks.
 
 A text of ``n`` bytes so costs about n / 50 short rows instead of n long ones,
@@ -37,8 +37,8 @@ from ledgerlake.session import new_run_dir
 #: Bytes of a string that may not be repeated, and of the tokens that it is sorted by.
 LENGTH = 200
 TOKEN = LENGTH // 2
-#: Documents whose segments give the splitters, and rows per bucket that these aim at.
-SAMPLED_DOCS = 5000
+#: Text whose segments give the splitters, in bytes, and rows per bucket that these aim at.
+SAMPLED_BYTES = 16 << 20
 BUCKET_ROWS = 200_000
 #: Different segments of one anchor that are compared within one task.
 TOGETHER = 1000
@@ -137,15 +137,19 @@ def _segment_rows(batches: Iterator[pa.RecordBatch], splitters: np.ndarray | Non
         )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Repeated segments (``repeated``), and one of each content whose neighbour has the same anchor (``single``: it occurs once).
 
     Rows come in order of bucket, anchor and content. Only the first row of the
-    last content is kept between batches, however often that content occurs.
+    last content is kept between batches, however often that content occurs. An
+    anchor is dealt to several buckets only if its upper half is that of a
+    splitter between them, so such segments count as having a neighbour.
     """
     names = ["doc_id", "start", "strings", "anchor"]
+    half = (splitters >> np.uint64(32)).astype(np.int64)
+    below, above = np.concatenate(([-1], half)), np.concatenate((half, [-1]))
     held: pa.RecordBatch | None = None
-    held_size, held_linked = 1, True
+    held_size, held_linked = 1, False
 
     def out(rows: pa.RecordBatch, at: np.ndarray, repeated: bool, single: np.ndarray | None = None) -> pa.RecordBatch:
         taken = rows.take(pa.array(at))
@@ -169,14 +173,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = np.diff(np.append(first, len(new)))
         if held:
             size[0] += held_size - 1
-        # A neighbour in another bucket may have the same anchor too.
-        like_last = (anchor[first][1:] == anchor[first][:-1]) | (bucket[first][1:] != bucket[first][:-1])
-        linked = np.concatenate(([held_linked], like_last)) | np.concatenate((like_last, [False]))
+        upper = (anchor[first].view(np.uint64) >> np.uint64(32)).astype(np.int64)
+        cut = (upper == below[bucket[first]]) | (upper == above[bucket[first]])
+        like_last = (anchor[first][1:] == anchor[first][:-1]) & (bucket[first][1:] == bucket[first][:-1])
+        linked = np.concatenate(([held_linked], like_last)) | np.concatenate((like_last, [False])) | cut
         yield out(rows, np.flatnonzero(np.repeat(size > 1, np.diff(np.append(first, len(new))))), True)
         done = np.flatnonzero(linked[:-1])
         yield out(rows, first[done], False, size[done] == 1)
         held, held_size, held_linked = rows.slice(int(first[-1]), 1), int(min(size[-1], 2)), bool(linked[-1])
-    if held:
+    if held and held_linked:
         yield out(held, np.array([0]), False, np.array([held_size == 1]))
 
 
@@ -287,8 +292,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    total = texts.count()
-    share = min(1.0, SAMPLED_DOCS / max(total, 1))
+    total = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    share = min(1.0, SAMPLED_BYTES / max(total, 1))
     sample = texts.sample(fraction=share, seed=5).mapInArrow(lambda b: _segment_rows(b, None), "order bigint").toArrow()
     order = np.sort(sample.column("order").to_numpy().view(np.uint64))
     buckets = max(1, int(len(order) / share / BUCKET_ROWS), min(len(order), int(spark.conf.get("spark.sql.shuffle.partitions"))))
@@ -299,7 +304,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts.mapInArrow(
         lambda b: _segment_rows(b, splitters), "bucket int, anchor bigint, content bigint, doc_id bigint, start bigint, strings int, settled boolean"
     ).repartition("bucket").sortWithinPartitions(*sorted_by).mapInArrow(
-        _neighbours, "doc_id bigint, start bigint, strings int, anchor bigint, repeated boolean, single boolean"
+        lambda b: _neighbours(b, splitters), "doc_id bigint, start bigint, strings int, anchor bigint, repeated boolean, single boolean"
     ).write.parquet(path)
     found = spark.read.parquet(path)
     whole = found.where("repeated").select("doc_id", "start", "strings")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import repeats
@@ -46,5 +48,31 @@ def test_equals_brute_force(spark, monkeypatch, together):
     assert got == want
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_no_neighbour_is_lost_where_buckets_cut_crowded_anchors(seed):
+    rng = np.random.default_rng(seed)
+    # Anchors that share their upper halves, as in a very large corpus, above and below the sign bit.
+    halves = np.array([5, 6, 2**31 + 1], np.uint64)
+    anchors = (rng.choice(halves, 40) << np.uint64(32)) | rng.integers(0, 2**32, 40).astype(np.uint64)
+    anchor = rng.choice(anchors, 120)
+    content = rng.integers(0, 2**63, 60).astype(np.uint64)[rng.integers(0, 60, 120)] * np.uint64(2)
+    order = repeats._order(anchor, content)
+    splitters = np.unique(rng.choice(order, 9))
+    bucket = np.searchsorted(splitters, order, side="right")
+    by = np.lexsort((content.view(np.int64), anchor.view(np.int64), bucket))
+    columns = {
+        "bucket": bucket.astype(np.int32), "anchor": anchor.view(np.int64), "content": content.view(np.int64), "doc_id": np.arange(120),
+        "start": np.zeros(120, np.int64), "strings": np.ones(120, np.int32), "settled": np.zeros(120, bool),
+    }
+    table = pa.table({c: v[by] for c, v in columns.items()})
+    found = [r for b in repeats._neighbours(iter(table.to_batches(max_chunksize=int(rng.integers(1, 50)))), splitters) for r in b.to_pylist()]
+    groups = Counter(zip(anchor.tolist(), content.tolist()))
+    contents = Counter(a for a, _ in groups)
+    compared = {(int(anchor[r["doc_id"]]), int(content[r["doc_id"]])) for r in found if not r["repeated"]}
+    assert compared >= {g for g in groups if contents[g[0]] > 1}
+    repeated = {r["doc_id"] for r in found if r["repeated"]}
+    assert repeated == {i for i, g in enumerate(zip(anchor.tolist(), content.tolist())) if groups[g] > 1}
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
