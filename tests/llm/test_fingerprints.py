@@ -37,6 +37,11 @@ def test_likeness_equals_direct_count(spark):
     for i, (a, b) in enumerate(zip(*counts)):
         assert got[i].edited_likeness == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
         assert (got[i].text_fingerprint == got[i].edited_fingerprint) == ((pairs[i][0] or "") == (pairs[i][1] or ""))
+    # The strings alone tell how alike the texts are, also between rows.
+    stored = [got[i].text_fingerprint for i in range(len(pairs))]
+    for i, near in enumerate(fingerprints.likeness(stored, stored[1:] + stored[:1])):
+        a, b = counts[0][i], counts[0][(i + 1) % len(pairs)]
+        assert near == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
 def test_repeated_paragraphs_count_each():
