@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import arrays
-from ledgerlake.session import new_run_dir
 
 #: Text that one bucket covers, in bytes.
 BUCKET_BYTES = 128 << 20
@@ -80,22 +79,3 @@ def buckets(batches: Iterator[pa.RecordBatch], kinds: list[list[type]]) -> Itera
 def deal(packed: DataFrame) -> DataFrame:
     """Bring the cells of each bucket together, in order."""
     return packed.repartition("bucket").sortWithinPartitions("bucket")
-
-
-def with_keys(docs: DataFrame, *columns: str) -> DataFrame:
-    """``key`` and the given columns of every row; keys are unique and in the order of ``doc_id``.
-
-    The key is the doc_id where all rows have one of their own. Otherwise rows
-    are numbered: rows that share a doc_id follow each other in an order that
-    depends on their columns alone, and those without one come last.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *columns)
-    unclear = rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").limit(1)
-    if unclear.isEmpty():
-        return rows.select(F.col("doc_id").alias("key"), "doc_id", *columns)
-    # Written once, as another run could number the rows differently.
-    path = new_run_dir(spark, "keys")
-    ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(*columns), *columns)
-    ordered.withColumn("key", F.monotonically_increasing_id()).select("key", "doc_id", *columns).write.parquet(path)
-    return spark.read.parquet(path)

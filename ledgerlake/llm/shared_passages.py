@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import arrays
-from ledgerlake.llm.cells import CELL, bucket_count, buckets, cells, deal, with_keys
+from ledgerlake.llm.cells import CELL, bucket_count, buckets, cells, deal
+from ledgerlake.llm.keys import with_keys
 from ledgerlake.session import work_root
 
 #: Words of a passage that may not be repeated.
@@ -208,7 +209,7 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
     each other, so of exact repeats one keeps its words. Every row is returned.
     """
     work_root(docs.sparkSession)
-    texts = with_keys(docs.withColumn("text", F.col("text").cast("string")), "text")
+    texts = with_keys(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")), "key")
     count = bucket_count(texts)
     # Both joins take the same rows and columns of the texts, so that Spark shuffles these once for both.
     wide = texts.where("key IS NOT NULL").select("key", "doc_id", "text")

@@ -52,6 +52,21 @@ def test_mix_takes_no_row_more_often_than_three_times(spark):
     assert any(k[0] is None for k in times)
 
 
+def test_mix_meets_its_targets_without_doc_ids(spark):
+    rows = [(None, "w " * 50, "en", f"s{i % 2}", 100, "kept") for i in range(800)]
+    got = pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "")
+    taken = {r.source: r["count"] for r in got.groupBy("source").count().collect()}
+    assert abs(taken["s0"] - 800 * 5 / 7) < 2 and abs(taken["s1"] - 800 * 2 / 7) < 2
+
+
+def test_columns_with_clashing_names_stay(spark):
+    docs = _documents(spark).limit(30).withColumns({"_key": F.lit("a"), "_copies": F.lit("b"), "_toxicity": F.lit("c")})
+    for stage in (pipeline.drop_near_duplicates, pipeline.mix_sources):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        assert {tuple(r) for r in got.select("_key", "_copies", "_toxicity").collect()} == {("a", "b", "c")}
+
+
 def test_secrets_go_with_and_without_doc_id(spark):
     # Made-up credentials for the test.
     rng = random.Random(6)
