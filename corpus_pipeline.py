@@ -17,19 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import mixing, near_texts, secrets, tokens, toxicity
+from ledgerlake.llm.keys import unused, with_keys
 from ledgerlake.session import new_run_dir, work_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
-    return toxicity.score_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < toxicity.TOXIC).select(*docs.columns)
+    score = unused(docs, "_toxicity")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < toxicity.TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose shingles are alike by 0.8 or more: the one with the smallest doc_id, if any has one."""
     work_root(spark)
-    keyed = docs.withColumn("_key", F.col("doc_id"))
+    key = unused(docs, "_key")
+    keyed = docs.withColumn(key, F.col("doc_id"))
     unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_id")).checkpoint()
     if not unclear.isEmpty():
         is_unclear = F.col("doc_id").eqNullSafe(F.col("_id"))
@@ -37,10 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         rows = docs.join(unclear, is_unclear, "left_anti").unionByName(once)
         # Every row gets a key in the order of the doc_ids. Written once, as another run could number the rows differently.
         path = new_run_dir(spark, "keys")
-        rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn("_key", F.monotonically_increasing_id()).write.parquet(path)
+        rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
         keyed = spark.read.parquet(path)
-    groups = near_texts.near_text_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), threshold=0.8)
-    return keyed.join(groups.where("NOT kept").select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
+    groups = near_texts.near_text_groups(keyed.select(F.col(key).alias("doc_id"), "text"), threshold=0.8)
+    return keyed.join(groups.where("NOT kept").select(F.col("doc_id").alias(key)), key, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +54,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as many times as the mix of sources takes it; copies share a doc_id."""
-    mix = mixing.mix_sources(docs.select("doc_id", "text", "source"))
-    # Rows that share a doc_id, or have none, are taken equally often.
-    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    # Every row counts on its own, also if it shares its doc_id or has none.
+    key, copies = unused(docs, "_key"), unused(docs, "_copies")
+    keyed = with_keys(docs, key)
+    mix = mixing.mix_sources(keyed.select(F.col(key).alias("doc_id"), "text", "source"))
+    taken = keyed.join(mix.where("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").alias(copies)), key)
+    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
