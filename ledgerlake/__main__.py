@@ -8,6 +8,9 @@ Commands:
   seven metric groups from the written fact at T into the store at P.
 * ``nightly --source S --target T --store P [--refreshed-at ISO]``: both, in
   order; the store is refreshed only after the fact write has finished.
+* ``catch-up --source S --root R [--cutoff ISO] [--refreshed-at ISO]``: one run
+  of the recurring job at R: take all rows landed since its last run (and
+  before the cutoff), bring fact and metrics up to date, and log the run.
 * ``incremental --source S --root R --cutoff ISO``: apply the raw rows landed
   up to the cutoff to the incrementally kept fact under R.
 * ``upsert-orders``, ``stream-order-items``, ``stream-daily-sales`` and
@@ -74,6 +77,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--source", required=True)
     p.add_argument("--root", required=True)
     p.add_argument("--cutoff", required=True)
+    p = sub.add_parser("catch-up")
+    p.add_argument("--source", required=True)
+    p.add_argument("--root", required=True)
+    p.add_argument("--cutoff")
+    p.add_argument("--refreshed-at")
     for command in CATCH_UP:
         p = sub.add_parser(command)
         p.add_argument("--source", required=True)
@@ -92,6 +100,9 @@ def main(argv: list[str] | None = None) -> int:
         buckets = buckets_for(spark, [raw_table_path(args.source, t) for t in RAW_TABLES])
         refresher = incremental.IncrementalFact(spark, args.root, buckets, range_widths=key_range_widths(raw, RAW_KEYS, buckets))
         refresher.run_until(raw, _time(args.cutoff))
+    if args.command == "catch-up":
+        cutoff = _time(args.cutoff) if args.cutoff else None
+        jobs.catch_up_once(spark, args.source, args.root, cutoff, _time(args.refreshed_at))
     if args.command in CATCH_UP:
         CATCH_UP[args.command](spark, args.source, root=args.root)
     return 0

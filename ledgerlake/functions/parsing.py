@@ -46,3 +46,8 @@ def is_numeric_text(text: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.to_date(F.convert_timezone(None, F.lit("UTC"), ts))
+
+
+def utc_midnight(date: Column) -> Column:
+    """The instant at which a date begins in UTC, whatever time zone the session shows times in."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86_400)

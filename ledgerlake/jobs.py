@@ -48,6 +48,10 @@ from ledgerlake.streaming import bronze, daily_sales, summary
 DEFAULT_REFRESH_TIME = _dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
+def _midnight(year: int, month: int) -> _dt.datetime:
+    return _dt.datetime(year, month, 1, tzinfo=_dt.timezone.utc)
+
+
 def raw_tables(spark: SparkSession, source: str) -> raw_io.RawTables:
     """The six raw Parquet tables of a source folder."""
     return raw_io.read_raw_tables(spark, source)
@@ -83,6 +87,18 @@ def build_fact_sales(spark: SparkSession, source: str, target: str | None = None
     return fact_store.read_fact_partitioned(spark, target)
 
 
+def fact_before(spark: SparkSession, source: str, time: _dt.datetime) -> DataFrame:
+    """The fact as it would have been built at ``time``, from the rows landed before it."""
+    return fact_ops.build_fact(raw_io.RawTables(*(df.where(F.col("landed_at") < F.lit(time)) for df in raw_tables(spark, source).as_tuple())))
+
+
+def build_point_in_time_fact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the fact with customers, products and prices as they were on each order date; return it read back."""
+    target = target or session.new_run_dir(spark, "point_in_time_fact")
+    fact_store.write_fact_partitioned(fact_ops.build_point_in_time_fact(raw_tables(spark, source)), target)
+    return fact_store.read_fact_partitioned(spark, target, "catalog_price DOUBLE")
+
+
 def read_fact_partitioned(spark: SparkSession, source: str) -> DataFrame:
     """The written fact read back with partition discovery, in documented column order and types."""
     return curated_fact(spark, source)
@@ -411,6 +427,11 @@ def customer_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_identity_groups(raw_io.read_raw_table(spark, source, "raw_customers"))
 
 
+def build_customer_master(spark: SparkSession, source: str) -> DataFrame:
+    """One current record per person, merged from all their customer ids."""
+    return customers.customer_master(raw_io.read_raw_table(spark, source, "raw_customers"), clean_customers(spark, source), curated_fact(spark, source))
+
+
 def top_customers(spark: SparkSession, source: str) -> DataFrame:
     """The hundred customers with the most revenue."""
     return customers.top_customers(curated_fact(spark, source), 100)
@@ -486,6 +507,12 @@ def orders_missing_payment(spark: SparkSession, source: str) -> DataFrame:
     return sales.orders_missing_payment(curated_fact(spark, source))
 
 
+def revenue_change_drivers(spark: SparkSession, source: str) -> DataFrame:
+    """Why each category's revenue changed from the last quarter of 2025 to that of 2026."""
+    quarter = lambda year: (_dt.date(year, 10, 1), _dt.date(year, 12, 31))
+    return sales.revenue_change_drivers(curated_fact(spark, source), quarter(2025), quarter(2026))
+
+
 def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
     """Payments, orders and amounts per payment method and status."""
     return payments.payment_method_mix(clean_payments(spark, source))
@@ -677,6 +704,12 @@ def category_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
     return models.category_demand_forecast(curated_fact(spark, source))
 
 
+def customer_value_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue expected from each customer in the second half of 2026, from what was known before."""
+    known = fact_before(spark, source, _midnight(2026, 7))
+    return models.customer_value_forecast(known, _dt.date(2026, 7, 1), 184, _dt.date(2025, 1, 1))
+
+
 def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
     """Ten products to offer each customer, learned from orders before July 2026."""
     return recommendations.product_recommendations(curated_fact(spark, source), _dt.date(2026, 7, 1))
@@ -709,10 +742,6 @@ def incremental_fact_refresh(spark: SparkSession, source: str, batches: int = 4,
     return refresher.fact()
 
 
-def _midnight(year: int, month: int) -> _dt.datetime:
-    return _dt.datetime(year, month, 1, tzinfo=_dt.timezone.utc)
-
-
 def fact_change_feed(
     spark: SparkSession, source: str, since: _dt.datetime = _midnight(2026, 12), until: _dt.datetime = _midnight(2027, 1)
 ) -> DataFrame:

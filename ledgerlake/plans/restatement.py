@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import CENTS, money_sum
+from ledgerlake.functions.parsing import utc_midnight
 from ledgerlake.operators.cleaning import parse_date_sql, type_order_items, type_orders, type_payments
 from ledgerlake.operators.fact import with_revenue
 from ledgerlake.operators.history import in_force
@@ -37,9 +38,7 @@ def revenue_restatement_by_month(raw_orders: DataFrame, raw_order_items: DataFra
     typed = type_orders(versions.withColumn("landed_at", F.struct("valid_from", "valid_to"))).select(
         "order_id", "order_date", "order_status", "landed_at.valid_from", "landed_at.valid_to"
     )
-    month_end = F.add_months(F.trunc("order_date", "month"), 1)
-    # Midnight in UTC, whatever time zone the session shows times in.
-    midnight = F.timestamp_seconds(F.datediff(month_end, F.lit("1970-01-01").cast("date")).cast("bigint") * 86_400)
+    midnight = utc_midnight(F.add_months(F.trunc("order_date", "month"), 1))
     closing_time = lambda closed, time: F.struct(F.lit(closed).alias("closed"), time.alias("closing"))
     closings = F.explode(F.array(closing_time(True, midnight), closing_time(False, F.lit(NOW).cast("timestamp"))))
     orders = typed.where(F.col("order_date").isNotNull()).select("*", closings.alias("at")).where(_at_close(F.col("at.closing"))).select(

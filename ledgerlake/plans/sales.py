@@ -7,6 +7,8 @@ raw lines, and are partitioned wherever the grain has a natural key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -257,6 +259,37 @@ def orders_missing_payment(fact: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_drivers(fact: DataFrame, old: tuple[dt.date, dt.date], new: tuple[dt.date, dt.date]) -> DataFrame:
+    """Why each category's revenue differs between two periods (first and last day): units, prices, added and dropped products.
+
+    Only lines that earn revenue count. For products sold in both periods the
+    change splits into more or fewer units at the old average price
+    (``volume_effect``) and the new units' other price (``price_effect``). The
+    four effects add up to the change.
+    """
+    within = lambda days: F.col("order_date").between(*map(F.lit, days))
+    period = F.when(within(old), "old").when(within(new), "new")
+    earning = F.col("is_completed_order") & F.col("is_paid_order") & F.col("recognized_revenue").isNotNull()
+    sold = fact.where(earning).withColumn("period", period).where(F.col("period").isNotNull())
+    of = lambda p, value: F.when(F.col("period") == p, value)
+    products = sold.groupBy("category", "product_id").agg(
+        *(F.coalesce(F.sum(of(p, F.col("quantity"))), F.lit(0)).cast("decimal(18,0)").alias(f"{p}_units") for p in ("old", "new")),
+        *(F.coalesce(money_sum(of(p, F.col("recognized_revenue"))), F.lit(0)).cast("decimal(20,2)").alias(f"{p}_revenue") for p in ("old", "new")),
+    )
+    had, has = F.col("old_units") > 0, F.col("new_units") > 0
+    at_old_price = F.col("new_units") * F.col("old_revenue") / F.nullif("old_units", F.lit(0).cast("decimal(18,0)"))
+    effects = {
+        "volume_effect": F.when(had & has, at_old_price - F.col("old_revenue")),
+        "price_effect": F.when(had & has, F.col("new_revenue") - at_old_price),
+        "added_effect": F.when(~had, F.col("new_revenue")),
+        "dropped_effect": F.when(~has, -F.col("old_revenue")),
+    }
+    sums = {"old_revenue": F.col("old_revenue"), "new_revenue": F.col("new_revenue")} | effects
+    return products.groupBy("category").agg(
+        *(to_double(F.coalesce(F.sum(value.cast("decimal(38,10)")), F.lit(0).cast("decimal(38,10)"))).alias(name) for name, value in sums.items())
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over ``fact_sales``; see
 # ``ledgerlake.operators.fact.over_fact_sql``.
@@ -360,3 +393,20 @@ SELECT order_date, daily_revenue, baseline_mean, baseline_stddev,
          AS is_anomaly
 FROM s WHERE n >= 14 ORDER BY order_date
 """
+
+REVENUE_CHANGE_DRIVERS_SQL = """
+WITH p AS (
+  SELECT category, product_id,
+         coalesce(sum(quantity) FILTER (old), 0)::DOUBLE AS ou, coalesce(sum(quantity) FILTER (NOT old), 0)::DOUBLE AS nu,
+         coalesce(sum(recognized_revenue::DECIMAL(38,2)) FILTER (old), 0)::DOUBLE AS o,
+         coalesce(sum(recognized_revenue::DECIMAL(38,2)) FILTER (NOT old), 0)::DOUBLE AS n
+  FROM (SELECT *, order_date < DATE '2026-01-01' AS old FROM fact_sales
+        WHERE is_completed_order AND is_paid_order AND recognized_revenue IS NOT NULL
+          AND (order_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' OR order_date BETWEEN DATE '2026-10-01' AND DATE '2026-12-31'))
+  GROUP BY category, product_id)
+SELECT category, round(sum(o), 2) AS old_revenue, round(sum(n), 2) AS new_revenue,
+       round(coalesce(sum((nu - ou) * o / ou) FILTER (ou > 0 AND nu > 0), 0), 2) AS volume_effect,
+       round(coalesce(sum(n - nu * o / ou) FILTER (ou > 0 AND nu > 0), 0), 2) AS price_effect,
+       round(coalesce(sum(n) FILTER (ou = 0), 0), 2) AS added_effect, round(coalesce(-sum(o) FILTER (nu = 0), 0), 2) AS dropped_effect
+FROM p GROUP BY category
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlake.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMNS, FACT_SCHEMA
+from ledgerlake.schemas import FACT_PARTITION_COLUMNS, FACT_SCHEMA
 
 
 def write_fact_partitioned(fact: DataFrame, target: str) -> str:
@@ -28,13 +29,15 @@ def write_fact_partitioned(fact: DataFrame, target: str) -> str:
     return target
 
 
-def read_fact_partitioned(spark: SparkSession, target: str) -> DataFrame:
+def read_fact_partitioned(spark: SparkSession, target: str, more: str | None = None) -> DataFrame:
     """Read the fact back with partition discovery, in its documented order and types.
 
     The schema is given, so year and month come back as integers although
-    they are folder names, and the default partition reads as NULL.
+    they are folder names, and the default partition reads as NULL. ``more``
+    declares columns that a variant of the fact has at its end.
     """
-    return spark.read.schema(FACT_SCHEMA).parquet(target).select(*FACT_COLUMNS)
+    schema = T.StructType([*FACT_SCHEMA.fields, *(T.StructType.fromDDL(more).fields if more else [])])
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def overwrite_fact_month(fact_month: DataFrame, target: str, year: int, month: int) -> str:
