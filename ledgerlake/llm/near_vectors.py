@@ -30,12 +30,12 @@ from ledgerlake.session import work_root
 
 #: Width of a projection's steps, for unit vectors.
 STEP = 2.0
-#: Unrelated vectors expected in a bucket.
-STRANGERS = 50
+#: Unrelated vectors expected in a bucket. More of them cost comparisons, but save tables, and with them copies of every vector.
+STRANGERS = 500
 #: Share of the pairs right at the threshold that should meet; closer pairs meet more often.
 RECALL = 0.999
 #: Vectors of a bucket compared at once; larger buckets are cut into blocks.
-BLOCK = 1000
+BLOCK = 2000
 
 
 def meeting_chance(distance: float, step: float = STEP) -> float:
@@ -92,24 +92,31 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
         number = (table.column("bucket").to_numpy() >> 32).astype(np.int64)
         second = table.column("block").to_numpy() != table.column("low").to_numpy()
         out: list[list[np.ndarray]] = [[], [], []]
-        for lo, hi in zip(starts, starts[1:]):
-            if hi - lo < 2:
+        vectors = table.column("embedding").combine_chunks()
+        length = vectors.value_lengths().to_numpy()
+        # Vectors of different lengths can meet by chance, but only those of one length are compared.
+        order = np.lexsort((length, np.repeat(np.arange(len(starts) - 1), np.diff(starts))))
+        new = np.ones(len(order) + 1, bool)
+        new[1:-1] = length[order][1:] != length[order][:-1]
+        new[starts] = True
+        edges = np.flatnonzero(new)
+        for at in np.split(order, edges[1:-1]):
+            if len(at) < 2:
                 continue
-            sizes = {len(v) for v in table.column("embedding").slice(lo, hi - lo)}
-            if len(sizes) > 1:  # a chance meeting of vectors that can't be compared
-                continue
-            unit = _units(table.column("embedding").slice(lo, hi - lo))
+            unit = _units(vectors.take(pa.array(at)))
             a, b = np.nonzero(unit @ unit.T >= threshold)
-            other = second[lo:hi]
+            other = second[at]
             keep = (a < b) & ((other[a] != other[b]) if other.any() else True)
-            a, b = a[keep] + lo, b[keep] + lo
-            keep = (keys[a, : number[lo]] != keys[b, : number[lo]]).all(axis=1)
-            links = np.zeros(hi - lo, np.int64)
-            np.add.at(links, a[keep] - lo, copies[b[keep]])
-            np.add.at(links, b[keep] - lo, copies[a[keep]])
-            root = arrays.local_components(hi - lo, a[keep] - lo, b[keep] - lo)
+            a, b = a[keep], b[keep]
+            t = number[at[0]]
+            keep = (keys[at[a], :t] != keys[at[b], :t]).all(axis=1)
+            a, b = a[keep], b[keep]
+            links = np.zeros(len(at), np.int64)
+            np.add.at(links, a, copies[at[b]])
+            np.add.at(links, b, copies[at[a]])
+            root = arrays.local_components(len(at), a, b)
             linked = np.flatnonzero(links)
-            for part, values in zip(out, (vec[lo + linked], vec[lo + root[linked]], links[linked])):
+            for part, values in zip(out, (vec[at[linked]], vec[at[root[linked]]], links[linked])):
                 part.append(values)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([np.zeros(0, np.int64), *part])) for part in out], ["src", "dst", "links"]
@@ -141,9 +148,12 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     distinct = equal.count()
     hashes, tables = table_plan(distinct, threshold)
     one_each = rows.where("fit").join(equal.select("a", "b", F.col("first").alias("vec_id"), "copies"), ["a", "b", "vec_id"])
-    one_each = one_each.select("vec_id", "copies", F.col("embedding").cast("array<float>").alias("embedding"))
+    # Whoever stores single precision gets it back; all cosines are taken in double precision.
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind = "array<float>" if single else "array<double>"
+    one_each = one_each.select("vec_id", "copies", F.col("embedding").cast(kind).alias("embedding"))
     dealt = one_each.dropDuplicates(["vec_id"]).mapInArrow(
-        lambda b: _buckets(b, hashes, tables), "bucket bigint, vec_id bigint, copies bigint, embedding array<float>, keys binary"
+        lambda b: _buckets(b, hashes, tables), f"bucket bigint, vec_id bigint, copies bigint, embedding {kind}, keys binary"
     )
     large = dealt.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
     blocked = dealt.join(large, "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))

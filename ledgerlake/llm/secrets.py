@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.keys import unused
+
 #: Characters kept from before and after a candidate.
 BESIDE = 80
 #: Words beside a candidate that speak for a secret, and for something else.
@@ -165,25 +167,28 @@ def train_forest(labelled: DataFrame, words: list[str]) -> PipelineModel | float
     return PipelineModel([assembler, forest])
 
 
-def score_findings(findings: DataFrame, forest: PipelineModel | float, words: list[str]) -> DataFrame:
-    """``findings`` with ``probability`` and ``is_secret``; the forest decides only where ``label_by_rule`` is in doubt."""
+def score_findings(findings: DataFrame, forest: PipelineModel | float, words: list[str], ruled: bool = False) -> DataFrame:
+    """``findings`` with ``probability`` and ``is_secret``, by the forest; with ``ruled`` only where ``label_by_rule`` is in doubt."""
     if isinstance(forest, float):
         scored = findings.withColumn("probability", F.lit(forest))
     else:
         scored = forest.transform(with_features(findings, words)).withColumn("probability", vector_to_array("probability")[1])
-    certain = label_by_rule(scored).withColumn("probability", F.coalesce(F.col("label").cast("double"), "probability"))
-    return certain.select(*findings.columns, "probability").withColumn("is_secret", F.col("probability") >= SECRET)
+    if ruled:
+        scored = label_by_rule(scored).withColumn("probability", F.coalesce(F.col("label").cast("double"), "probability"))
+    return scored.select(*findings.columns, "probability").withColumn("is_secret", F.col("probability") >= SECRET)
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """(doc_id, number, value, before, after, probability, is_secret) of every candidate in ``docs``.
 
-    ``labelled`` holds findings with a ``label``; without it, findings of
-    ``docs`` itself are labelled by rule.
+    ``labelled`` holds findings with a ``label`` that people gave them; the
+    forest then decides alone. Without it, findings of ``docs`` itself are
+    labelled by rule, and those that a rule is certain of keep its label.
     """
     findings = find_candidates(docs).checkpoint()
     words = dictionary(findings)
-    return score_findings(findings, train_forest(label_by_rule(findings) if labelled is None else labelled, words), words)
+    ruled = labelled is None
+    return score_findings(findings, train_forest(label_by_rule(findings) if ruled else labelled, words), words, ruled)
 
 
 def redact_secrets(docs: DataFrame, scanned: DataFrame, instead: str = "[secret]") -> DataFrame:
@@ -191,11 +196,12 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, instead: str = "[secret]
 
     Documents without a doc_id count as one: each loses the secrets found in any of them.
     """
-    secrets = scanned.where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("value").alias("_secrets"))
-    clean = F.array_join(F.transform(_pieces(F.col("text")), lambda p, i: F.when((i % 2 == 1) & F.array_contains("_secrets", p), instead).otherwise(p)), "")
+    doc, found = unused(docs, "_doc"), unused(docs, "_secrets")
+    secrets = scanned.where("is_secret").groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("value").alias(found))
+    clean = F.array_join(F.transform(_pieces(F.col("text")), lambda p, i: F.when((i % 2 == 1) & F.array_contains(found, p), instead).otherwise(p)), "")
     return (
-        docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-        .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
+        docs.join(secrets, F.col("doc_id").eqNullSafe(F.col(doc)), "left")
+        .withColumn("text", F.when(F.col(found).isNull(), F.col("text")).otherwise(clean))
         .select(*docs.columns)
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import near_vectors
@@ -45,6 +46,27 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert got == _brute(rows, 0.9)
 
 
+def test_vectors_of_two_lengths_in_one_bucket_lose_no_link(spark):
+    rng = np.random.default_rng(4)
+    a, b = rng.standard_normal(8), rng.standard_normal(5)
+    keys = np.zeros(3, np.uint32).tobytes()
+    rows = [(7 + (1 << 32), 0, 0, 0, i, 1, v.tolist(), keys) for i, v in enumerate([a, b, a * 2, b * 3, a * 4, -b])]
+    names = ["bucket", "low", "high", "block", "vec_id", "copies", "embedding", "keys"]
+    table = pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)})
+    # The first table has not seen these pairs, as its keys differ there.
+    table = table.set_column(7, "keys", pa.array([np.array([i, 0, 0], np.uint32).tobytes() for i in range(6)]))
+    got = {r["src"]: (r["dst"], r["links"]) for batch in near_vectors._compare(iter(table.to_batches()), 0.9) for r in batch.to_pylist()}
+    assert got == {0: (0, 2), 2: (0, 2), 4: (0, 2), 1: (1, 1), 3: (1, 1)}
+
+
+def test_double_precision_decides(spark):
+    # The cosine lies between the threshold and the next smaller single-precision number.
+    angle = np.arccos(0.9 + 1e-12)
+    rows = [(1, [1.0, 0.0]), (2, [float(np.cos(angle)), float(np.sin(angle))])]
+    got = near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert [r.n_links for r in got] == [1, 1]
+
+
 def test_recall_at_the_threshold():
     """Of made-up pairs right at the threshold, nearly all share a bucket, as planned for a million vectors."""
     rng = np.random.default_rng(3)
