@@ -32,6 +32,7 @@ from ledgerlake.plans import (
     recommendations,
     reports,
     restatement,
+    retention,
     sales,
     store,
     upserts,
@@ -758,6 +759,22 @@ def fact_change_feed(
     return changes.changes_between(kept.lines, *snapshots)
 
 
+def expire_fact_versions(spark: SparkSession, source: str, days: int = 90) -> DataFrame:
+    """Publish the fact of every month from January 2026 to January 2027, with upkeep each time; return the versions left."""
+    raw = raw_tables(spark, source).by_name()
+    buckets = session.buckets_for(spark, [raw_io.raw_table_path(source, t) for t in RAW_TABLES])
+    kept = incremental.IncrementalFact(
+        spark, session.new_run_dir(spark, "versions"), buckets, range_widths=key_range_widths(raw, RAW_KEYS, buckets), keep_versions=True
+    )
+    published = retention.PublishedVersions(kept.lines)
+    for month in range(13):
+        now = _midnight(2026 + month // 12, month % 12 + 1)
+        kept.run_until(raw, now - _dt.timedelta(microseconds=1))
+        published.publish(now)
+        published.expire(now, days)
+    return published.summary()
+
+
 def catch_up_once(spark: SparkSession, source: str, root: str, cutoff: _dt.datetime | None = None, refreshed_at: _dt.datetime | None = None) -> catch_up.CatchUp:
     """One call of the recurring job at ``root``: take what landed since its last run, refresh fact and metrics, log the run."""
     raw = raw_tables(spark, source).by_name()

@@ -48,7 +48,7 @@ def changes_between(table: VersionedPartitions, old: dict[str, str], new: dict[s
     return changed_lines(table.read_snapshot(only(old, new)), table.read_snapshot(only(new, old)))
 
 
-def _fact_before_sql(time: str) -> str:
+def fact_before_sql(time: str) -> str:
     """The fact over the raw rows that landed before ``time``."""
     return RAW_CLOCK_SQL.format(time=time) + FACT_SALES_SQL.lstrip().removeprefix("WITH")
 
@@ -60,7 +60,7 @@ def _differs_sql(column: str) -> str:
 
 # Reference SQL (DuckDB dialect) over the raw tables: December 2026's changes.
 FACT_CHANGE_FEED_SQL = f"""
-WITH o AS ({_fact_before_sql('2026-12-01')}), n AS ({_fact_before_sql('2027-01-01')}),
+WITH o AS ({fact_before_sql('2026-12-01')}), n AS ({fact_before_sql('2027-01-01')}),
 d AS (
   SELECT coalesce(n.order_item_id, o.order_item_id) AS order_item_id, coalesce(n.order_id, o.order_id) AS order_id,
          CASE WHEN o.order_item_id IS NULL THEN 'insert' WHEN n.order_item_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
