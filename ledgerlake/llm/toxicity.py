@@ -147,10 +147,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     for label in (0, 1):
         some = pool.where(F.col("toxic") == label).orderBy(*order).limit(SAMPLE_PER_CLASS)
         picked = some if picked is None else picked.unionByName(some)
-    sample = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text").toArrow().sort_by("doc_id")
-    toxic = sample.column("toxic").to_numpy()
-    stands_for = np.array([size.get(k, 0) / max(1, (toxic == k).sum()) for k in (0, 1)])
-    return train(*arrays.text_bytes(sample.column("text")), toxic, stands_for[toxic])
+    sample = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if held:
+            table = pa.Table.from_batches(held).sort_by("doc_id")
+            toxic = table.column("toxic").to_numpy()
+            stands_for = np.array([size.get(k, 0) / max(1, (toxic == k).sum()) for k in (0, 1)])
+            model = train(*arrays.text_bytes(table.column("text")), toxic, stands_for[toxic])
+            bucket = np.flatnonzero(model.weights)
+            columns = [np.append(bucket, -1), np.append(model.weights[bucket].astype(np.float64), model.bias)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "weight"])
+
+    # The sample is bounded, so one task can learn from it, and the driver gets the weights only.
+    learned = sample.repartition(1).mapInArrow(learn, "bucket bigint, weight double").toArrow()
+    if not learned.num_rows:
+        return train(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    bucket, weight = (learned.column(c).to_numpy() for c in ("bucket", "weight"))
+    weights = np.zeros(1 << BUCKET_BITS, np.float32)
+    weights[bucket[bucket >= 0]] = weight[bucket >= 0]
+    return Model(weights, float(weight[bucket < 0][0]))
 
 
 def score_toxicity(docs: DataFrame, model: Model, into: str = "score") -> DataFrame:
