@@ -289,7 +289,9 @@ def near_text_groups(docs: DataFrame, threshold: float = 0.85, shingle_words: in
     groups = connected_components(links)
     across = _unsettled(member.where("blocks > 1"), groups).checkpoint()
     if not across.isEmpty():
-        groups = connected_components(links.unionByName(compare(across)))
+        # Each group stands for its links, which spares most of the rounds.
+        joined = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        groups = connected_components(joined.unionByName(compare(across)))
     groups = groups.select(F.col("node").alias("first"), "component")
     shared = profiles.where("n_shingles > 0").join(
         equal.join(groups, "first", "left").select("set_a", "set_b", F.coalesce("component", "first").alias("component")),
