@@ -7,6 +7,7 @@ import itertools
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comparing import assert_same_rows, duck_rows
 
@@ -16,7 +17,9 @@ from ledgerlake.operators.fact import FACT_SALES_SQL
 from ledgerlake.operators.state import CurrentVersions
 from ledgerlake.plans import incremental, upserts
 from ledgerlake.schemas import RAW_SCHEMAS
+from ledgerlake.sources import versions
 from ledgerlake.sources.raw import read_raw_table
+from ledgerlake.sources.versions import VersionedPartitions
 
 
 def t(day: int) -> dt.datetime:
@@ -224,3 +227,20 @@ def test_fact_preview_shows_the_newest_lines(spark, sf_small):
     rows = [tuple(r) for r in jobs.preview_fact(spark, sf_small).collect()]
     fact = duck_rows(sf_small, f"SELECT order_item_id FROM ({FACT_SALES_SQL}) ORDER BY order_date DESC NULLS LAST, order_item_id LIMIT 10")
     assert [r[1] for r in rows] == [r[0] for r in fact]
+
+
+def test_merge_shuffles_only_rows_whose_keys_the_batch_has(spark, monkeypatch):
+    schema = T.StructType.fromDDL("order_id bigint, landed_at timestamp, region string")
+    rows = lambda ids, day, region: spark.createDataFrame([(i, dt.datetime(2026, 1, day), region) for i in ids], schema)
+    table = CurrentVersions(spark, session.new_run_dir(spark, "cv"), "order_id", schema, buckets=1)
+    table.merge(rows([*range(100), None], 1, "north"))
+    kept, stage = [], VersionedPartitions.stage
+    monkeypatch.setattr(VersionedPartitions, "stage", lambda self, content, rest=None: kept.append(rest) or stage(self, content, rest))
+    table.merge(rows([7, 100, None], 2, "south"))
+    assert "Exchange" not in kept[0]._jdf.queryExecution().executedPlan().toString()
+    found = {r.order_id: r.region for r in table.read().collect()}
+    assert table.read().count() == 102 and {i for i, region in found.items() if region == "south"} == {7, 100, None}
+    # Many small files are put together by a shuffle of all rows instead.
+    monkeypatch.setattr(versions, "MANY_FILES", 0)
+    table.merge(rows([8], 3, "east"))
+    assert kept[1] is None and table.read().count() == 102
