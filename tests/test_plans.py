@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerlake import jobs
@@ -54,3 +56,8 @@ def test_fact_scans_are_pruned(spark, sf_small):
 def test_dedup_limits_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.clean_order_items(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_quality_report_keeps_only_fingerprints_of_rows(spark, sf_small):
+    grouped = re.findall(r"HashAggregate\(keys=\[[^\]]*_fp1[^\]]*\], functions=\[([^\]]*)\]", _plan(jobs.data_quality_report(spark, sf_small)))
+    assert grouped and {f.removeprefix("partial_") for f in grouped} == {"count(1)"}
