@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
 from ledgerlake import jobs
+from ledgerlake.plans.recommendations import product_recommendations
 
 BATCH_QUERIES = [
     "clean_customers", "clean_products", "clean_orders", "clean_order_items", "clean_payments",
@@ -61,3 +63,8 @@ def test_dedup_limits_before_the_shuffle(spark, sf_small):
 def test_quality_report_keeps_only_fingerprints_of_rows(spark, sf_small):
     grouped = re.findall(r"HashAggregate\(keys=\[[^\]]*_fp1[^\]]*\], functions=\[([^\]]*)\]", _plan(jobs.data_quality_report(spark, sf_small)))
     assert grouped and {f.removeprefix("partial_") for f in grouped} == {"count(1)"}
+
+
+def test_candidates_for_offers_move_once(spark, sf_small):
+    plan = _plan(product_recommendations(jobs.curated_fact(spark, sf_small), dt.date(2026, 7, 1)))
+    assert plan.split("Union")[0].count("Exchange") == 1
