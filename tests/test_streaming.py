@@ -123,3 +123,16 @@ def test_running_totals_match_batch_summary_for_any_boundaries(spark, sf_small):
     window = {t: df.where(df.landed_at > cuts[1]) for t, df in raw.items()}
     refresher.apply(window, cuts[2].strftime("%Y%m%dT%H%M%S%f"))
     assert_same_rows(refresher.summary().collect(), expected)
+
+
+def test_a_micro_batch_is_kept_table_by_table(spark, sf_small, monkeypatch):
+    job = summary.SummaryStream(spark, sf_small, session.new_run_dir(spark, "test-kept"))
+    kept = {}
+
+    def apply(tables, batch_id):
+        kept.update({t: (rows.columns, rows.storageLevel.useMemory, rows.count()) for t, rows in tables.items()})
+
+    monkeypatch.setattr(job.fact, "apply", apply)
+    job.run(f"{job.root}/_checkpoint")
+    raw = jobs.raw_tables(spark, sf_small).by_name()
+    assert kept == {t: (rows.columns, True, rows.count()) for t, rows in raw.items()}
