@@ -8,6 +8,7 @@ import re
 import pytest
 
 from ledgerlake import jobs
+from ledgerlake.operators import fact as fact_ops
 from ledgerlake.plans.recommendations import product_recommendations
 
 BATCH_QUERIES = [
@@ -68,3 +69,9 @@ def test_quality_report_keeps_only_fingerprints_of_rows(spark, sf_small):
 def test_candidates_for_offers_move_once(spark, sf_small):
     plan = _plan(product_recommendations(jobs.curated_fact(spark, sf_small), dt.date(2026, 7, 1)))
     assert plan.split("Union")[0].count("Exchange") == 1
+
+
+def test_lines_get_their_products_before_their_orders(spark, sf_small):
+    """So what the lines take from their orders is not shuffled for the sake of the products."""
+    joins = re.findall(r"Join \[(\w+)#", _plan(fact_ops.build_fact(jobs.raw_tables(spark, sf_small))))
+    assert joins[:2] == ["order_id", "product_id"]
