@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from ledgerlake import jobs, session
 from ledgerlake.operators import history
 from ledgerlake.plans import changes
@@ -32,6 +34,39 @@ def test_feed_reads_only_partitions_that_changed(spark):
     assert not any("order_month=3" in f for f in feed.inputFiles())
 
 
+def test_an_update_writes_only_rows_of_its_keys(spark, monkeypatch):
+    table = VersionedPartitions(spark, session.new_run_dir(spark, "feed"), FACT_SCHEMA, FACT_PARTITION_COLUMNS, keep_versions=True)
+    frame = lambda *rows: spark.createDataFrame(list(rows), FACT_SCHEMA)
+    written, stage = [], VersionedPartitions.stage
+
+    def counting(self, content, kept=None):
+        staged = stage(self, content, kept)
+        written.append(spark.read.parquet(f"{staged.path}/order_year=*").count())
+        return staged
+
+    monkeypatch.setattr(VersionedPartitions, "stage", counting)
+
+    def update(orders, *rows):
+        before = table.snapshot()
+        keys = spark.createDataFrame([(o,) for o in orders], "order_id bigint")
+        table.update("order_id", keys, F.col("order_id").isNull() | F.col("order_id").isin(*orders), frame(*rows))
+        feed = changes.changes_between(table, before, table.snapshot()).collect()
+        return {r.order_item_id: r.change_type for r in feed}, {r.order_item_id: r.order_month for r in table.read().collect()}
+
+    assert update([], *map(_line, range(1, 9)))[1] == dict.fromkeys(range(1, 9), 1)
+    old = table.snapshot()
+    # Order 10 moves to another month, order 20 loses its line, order 90 is new.
+    now = {1: 2, **dict.fromkeys(range(3, 10), 1)}
+    assert update([10, 20, 90], _line(1, 2), _line(9)) == ({1: "update", 2: "delete", 9: "insert"}, now)
+    assert update([10, 20, 90], _line(1, 2), _line(9)) == ({}, now)
+    assert written == [8, 2, 2]
+    # When most of what is stored is outdated, the table is written anew. Earlier snapshots stay as they were.
+    changed = [_line(i, 3) for i in range(3, 9)]
+    assert update(range(30, 90, 10), *changed) == (dict.fromkeys(range(3, 9), "update"), {1: 2, 9: 1, **dict.fromkeys(range(3, 9), 3)})
+    assert written[3:] == [6, 8] and not any("#" in name for name in table.snapshot())
+    assert table.read_snapshot(old).count() == 8
+
+
 def test_profile_versions_that_differ_only_in_the_text_of_a_date(spark):
     # Made-up profile of one customer.
     at = lambda day: dt.datetime(2026, 1, day)
