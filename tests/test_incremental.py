@@ -244,3 +244,18 @@ def test_merge_shuffles_only_rows_whose_keys_the_batch_has(spark, monkeypatch):
     monkeypatch.setattr(versions, "MANY_FILES", 0)
     table.merge(rows([8], 3, "east"))
     assert kept[1] is None and table.read().count() == 102
+
+
+def test_first_merge_shuffles_only_rows_of_keys_that_landed_again(spark, monkeypatch):
+    schema = T.StructType.fromDDL("order_id bigint, landed_at timestamp, region string")
+    rows = [(i, t(1), "north") for i in [*range(100), None]] + [(7, t(2), "south"), (8, t(1), "north"), (None, t(2), "south")]
+    staged, stage = [], VersionedPartitions.stage
+    monkeypatch.setattr(VersionedPartitions, "stage", lambda self, *parts: staged.append(parts) or stage(self, *parts))
+    for width in (None, 10):
+        table = CurrentVersions(spark, session.new_run_dir(spark, "cv"), "order_id", schema, buckets=3, range_width=width)
+        table.merge(spark.createDataFrame(rows, schema))
+        compared, alone = staged.pop()
+        assert {r.order_id for r in compared.collect()} == {7, 8, None} and alone.count() == 98
+        assert "Exchange" not in alone._jdf.queryExecution().executedPlan().toString()
+        got = [(r.order_id, r.region) for r in table.read().collect()]
+        assert len(got) == 101 and dict(got) == {**dict.fromkeys(range(100), "north"), 7: "south", None: "south"}
